@@ -94,3 +94,33 @@ def address_department_export(
         paths = [f"{base}/delivery_1", f"{base}/delivery_2"]
     export_departments(labelled, paths)
     return labelled.where(F.col("code_department").isNotNull())
+
+
+# ---- the same jobs stated in DuckDB SQL over the raw table -------------------------------
+
+ADDRESS_LABELLING_SQL = """
+SELECT *, substr(lpad(CAST(code_postal AS VARCHAR), 5, '0'), 1, 2) AS code_department,
+       CASE code_source_bano WHEN 'OSM' THEN 'OpenStreeMap' WHEN 'DD' THEN 'OpenData'
+            WHEN 'O+O' THEN 'OpenData OSM' WHEN 'CAD' THEN 'Cadastre'
+            WHEN 'C+O' THEN 'Cadastre OSM' END AS libelle_source
+FROM addresses
+"""
+
+ADDRESS_DEPARTMENT_CODES_SQL = f"""
+SELECT DISTINCT code_department FROM ({ADDRESS_LABELLING_SQL}) WHERE code_department IS NOT NULL
+"""
+
+DEPARTMENT_ADDRESSES_SQL = f"""
+SELECT * FROM ({ADDRESS_LABELLING_SQL}) WHERE code_department = '75'
+"""
+
+DEPARTMENT_EXPORT_COUNTS_SQL = f"""
+SELECT code_department, libelle_source, COUNT(*) AS n
+FROM ({ADDRESS_LABELLING_SQL})
+WHERE code_department IS NOT NULL
+GROUP BY code_department, libelle_source
+"""
+
+ADDRESS_DEPARTMENT_EXPORT_SQL = f"""
+SELECT * FROM ({ADDRESS_LABELLING_SQL}) WHERE code_department IS NOT NULL
+"""

@@ -162,3 +162,71 @@ def invoice_country_net_income(spark: SparkSession, tables_dir: str) -> DataFram
 def invoice_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of appended invoice lines."""
     return row_count(invoice_lines(spark, tables_dir))
+
+
+# ---- the same jobs stated in DuckDB SQL over the raw table -------------------------------
+
+_AMOUNT_SQL = (
+    "ROUND(CAST(TRY_CAST(trim(Quantity) AS DECIMAL(18, 6)) AS DECIMAL(38, 6))"
+    " * CAST(TRY_CAST(trim(UnitPrice) AS DECIMAL(18, 6)) AS DECIMAL(38, 6)), 2)"
+)
+_ENRICHED_SQL = f"""
+SELECT _c0 AS ID_client, InvoiceNo,
+       CASE WHEN regexp_full_match(trim(StockCode), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(StockCode) AS INTEGER) END AS StockCode,
+       Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, file_name,
+       50 AS valeur_constante, concat_ws('|', InvoiceNo, _c0) AS ID_commande,
+       CAST(amount AS DOUBLE) AS total_amount, current_timestamp AS Created_dt,
+       CASE WHEN amount > 15 THEN 3 ELSE 0 END AS reduction_test,
+       CASE WHEN amount BETWEEN 15 AND 20 THEN 3 WHEN amount IS NOT NULL THEN 0 END AS reduction,
+       CAST(amount - CASE WHEN amount BETWEEN 15 AND 20 THEN 3 ELSE 0 END AS DOUBLE) AS net_income
+FROM (SELECT *, {_AMOUNT_SQL} AS amount FROM invoice_lines)
+"""
+
+INVOICE_ENRICHMENT_SQL = _ENRICHED_SQL
+
+INVOICE_NOT_REDUCED_SQL = f"""
+SELECT * FROM ({_ENRICHED_SQL}) WHERE reduction = 0 OR Country IN ('France', 'USA')
+"""
+
+_INVOICE_DAY_SQL = (
+    "CASE WHEN regexp_matches(InvoiceDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ \\t\\n\\r\\f]|$)') "
+    "THEN TRY_CAST(substr(InvoiceDate, 1, 10) AS DATE) END"
+)
+INVOICE_CALENDAR_FEATURES_SQL = f"""
+SELECT _c0, InvoiceNo, StockCode, d AS InvoiceDate,
+       CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN CAST(TRY_STRPTIME(InvoiceDate || '+00:00', '%Y-%m-%d %H:%M:%S%z') AS TIMESTAMPTZ) END
+         AS InvoiceTimeStamp,
+       CAST(d + INTERVAL 2 MONTH AS DATE) AS Invoice_add_month,
+       CAST(d + INTERVAL 30 DAY AS DATE) AS Invoice_add_date,
+       CAST(d - INTERVAL 30 DAY AS DATE) AS Invoice_sub_date,
+       CAST(date_diff('day', d, current_date) AS INTEGER) AS Invoice_datediff,
+       CAST(quarter(d) AS INTEGER) AS InvoiceDateQuarter,
+       CAST(date_diff('day', DATE '1970-01-01', d) AS BIGINT) * 86400 AS Invoice_id,
+       strftime(d, '%d-%m-%Y') AS Invoice_format
+FROM (SELECT *, {_INVOICE_DAY_SQL} AS d FROM invoice_lines)
+"""
+
+DAILY_FILES_UNION_SQL = """
+SELECT * FROM invoice_lines WHERE file_name IN ('2010-12-06.csv', '2011-01-20.csv', '2011-12-08.csv')
+"""
+
+INVOICE_DAILY_NET_INCOME_SQL = f"""
+SELECT file_name, COUNT(*) AS lines,
+       CAST(SUM(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_amount,
+       CAST(SUM(reduction) AS BIGINT) AS reduction,
+       CAST(SUM(CAST(net_income AS DECIMAL(18, 2))) AS DOUBLE) AS net_income
+FROM ({_ENRICHED_SQL})
+GROUP BY file_name
+"""
+
+INVOICE_COUNTRY_NET_INCOME_SQL = f"""
+SELECT Country, COUNT(*) AS lines,
+       CAST(SUM(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_amount,
+       CAST(SUM(CAST(net_income AS DECIMAL(18, 2))) AS DOUBLE) AS net_income
+FROM ({_ENRICHED_SQL})
+GROUP BY Country
+"""
+
+ROW_COUNT_SQL = "SELECT COUNT(*) AS n FROM invoice_lines"

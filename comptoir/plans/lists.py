@@ -44,3 +44,30 @@ def capitalized_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_lists(spark, tables_dir).select(
         "list_id", arrays.capitalized(F.col("names")).alias("capitalized")
     )
+
+
+# ---- the same jobs stated in DuckDB SQL over the raw table -------------------------------
+
+NAMES_ENDING_WITH_SQL = """
+SELECT list_id, list_filter(names, lambda x: ends_with(x, 'n')) AS matches,
+       CAST(len(list_filter(names, lambda x: ends_with(x, 'n'))) AS INTEGER) AS match_count
+FROM word_lists
+"""
+
+SCALED_NUMBERS_SQL = """
+SELECT list_id, list_transform(numbers, lambda x: x * 2) AS scaled FROM word_lists
+"""
+
+STEPPED_RANGE_ABOVE_SQL = """
+SELECT list_id,
+       CAST(list_filter(range(range_start, range_stop, range_step), lambda x: x > 5) AS INTEGER[]) AS above
+FROM word_lists
+"""
+
+# The upper case of 'ß' is two letters ('SS'), so a leading 'ß' stays as it is.
+CAPITALIZED_NAMES_SQL = """
+SELECT list_id,
+       list_transform(names, lambda x: CASE WHEN substr(x, 1, 1) = 'ß' THEN x
+                                       ELSE upper(substr(x, 1, 1)) || substr(x, 2) END) AS capitalized
+FROM word_lists
+"""

@@ -110,3 +110,52 @@ def first_orders(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame
 def orders_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the order table has no rows."""
     return is_empty(orders_table(spark, tables_dir))
+
+
+# ---- the same jobs stated in DuckDB SQL over the raw table -------------------------------
+
+_ORDER_DAY_SQL = "(DATE '1970-01-01' + CAST(floor(epoch(orderdate) / 86400) AS INTEGER))"
+
+ORDER_CALENDAR_FEATURES_SQL = f"""
+SELECT orderid, orderdate, d AS order_day,
+       CAST(d + INTERVAL 2 MONTH AS DATE) AS add_month,
+       CAST(d + INTERVAL 30 DAY AS DATE) AS add_date,
+       CAST(d - INTERVAL 30 DAY AS DATE) AS sub_date,
+       CAST(date_diff('day', d, current_date) AS INTEGER) AS datediff,
+       CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(date_diff('day', DATE '1970-01-01', d) AS BIGINT) * 86400 AS epoch,
+       strftime(d, '%d-%m-%Y') AS day_format
+FROM (SELECT *, {_ORDER_DAY_SQL} AS d FROM shop_orders)
+"""
+
+ORDER_TIME_BUCKETS_SQL = """
+SELECT orderid, orderdate,
+       to_timestamp(floor(epoch(orderdate) / 600) * 600) AS start,
+       to_timestamp(floor(epoch(orderdate) / 600) * 600 + 600) AS "end",
+       strftime(current_date, '%d/%m/%Y') AS date_lecture,
+       current_timestamp AS date_lecture_complete
+FROM shop_orders
+WHERE orderdate IS NOT NULL
+"""
+
+ORDER_REVENUE_BY_QUARTER_SQL = f"""
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       COUNT(*) AS orders,
+       CAST(SUM(CAST(totalprice AS DECIMAL(18, 2))) AS DOUBLE) AS totalprice
+FROM (SELECT *, {_ORDER_DAY_SQL} AS d FROM shop_orders)
+GROUP BY 1, 2
+"""
+
+ORDER_BUCKET_TOTALS_SQL = """
+SELECT to_timestamp(floor(epoch(orderdate) / 600) * 600) AS start,
+       to_timestamp(floor(epoch(orderdate) / 600) * 600 + 600) AS "end",
+       COUNT(*) AS orders,
+       CAST(SUM(CAST(totalprice AS DECIMAL(18, 2))) AS DOUBLE) AS totalprice
+FROM shop_orders
+WHERE orderdate IS NOT NULL
+GROUP BY 1, 2
+"""
+
+FIRST_ROWS_SQL = "SELECT * FROM shop_orders ORDER BY orderid LIMIT 15"
+
+IS_EMPTY_SQL = "SELECT COUNT(*) = 0 AS empty FROM shop_orders"

@@ -49,3 +49,29 @@ def phone_validity_by_customer(spark: SparkSession, tables_dir: str) -> DataFram
         F.count(F.when(~valid, 1)).alias("invalid"),
         F.count(F.when(F.col("phones_numbers").isNull(), 1)).alias("missing"),
     )
+
+
+# ---- the same checks stated in DuckDB SQL over the raw table -----------------------------
+
+_PHONE_VALID_SQL = (
+    "regexp_full_match(regexp_replace(phones_numbers, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),"
+    " '0[0-9]{9}')"
+)
+
+PHONE_NUMBER_CHECK_SQL = f"""
+SELECT contact_id, customerid, phones_numbers, {_PHONE_VALID_SQL} AS test_phone
+FROM phone_contacts
+"""
+
+CUSTOM_VALIDATOR_SQL = f"""
+SELECT contact_id, phones_numbers, {_PHONE_VALID_SQL} AS is_valid FROM phone_contacts
+"""
+
+PHONE_VALIDITY_BY_CUSTOMER_SQL = f"""
+SELECT customerid, COUNT(*) AS contacts,
+       COUNT(*) FILTER (WHERE {_PHONE_VALID_SQL}) AS valid,
+       COUNT(*) FILTER (WHERE NOT {_PHONE_VALID_SQL}) AS invalid,
+       COUNT(*) FILTER (WHERE phones_numbers IS NULL) AS missing
+FROM phone_contacts
+GROUP BY customerid
+"""

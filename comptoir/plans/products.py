@@ -34,3 +34,20 @@ def product_nine_digit_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products whose space-trimmed id is exactly nine digits, or empty."""
     products = read_table(spark, tables_dir, "product_catalog")
     return products.where(exact_digits_or_empty(F.col("PRODUCTID"), 9))
+
+
+# ---- the same checks stated in DuckDB SQL over the raw table -----------------------------
+
+PRODUCT_CODE_CHECKS_SQL = """
+SELECT *, substr(PRODUCTGROUPNAME, 2, 2) AS productGp,
+       CAST(length(PRODUCTGROUPNAME) AS INTEGER) AS productLength,
+       concat_ws('|', PRODUCTID, INSTOCKFLAG) AS concat_prod,
+       lower(PRODUCTGROUPCODE) AS PRODUCTGROUPCODEMIN
+FROM product_catalog
+WHERE NOT regexp_matches(PRODUCTID, '[0-9]{5}')
+"""
+
+PRODUCT_NINE_DIGIT_IDS_SQL = """
+SELECT * FROM product_catalog
+WHERE regexp_full_match(trim(PRODUCTID, ' '), '[0-9]{9}') OR trim(PRODUCTID, ' ') = ''
+"""

@@ -107,3 +107,74 @@ def state_sales_csv_export(spark: SparkSession, tables_dir: str, path: str | Non
 def order_revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order value per state and city from the order headers, each order rounded to units."""
     return ops.order_revenue_by_state_city(read_table(spark, tables_dir, "shop_orders"))
+
+
+# ---- the same reports stated in DuckDB SQL over the raw tables -------------------------
+
+# Order id text read as an integer: optional sign and digits, surrounding spaces allowed.
+_LINE_ORDER_ID_SQL = (
+    "CASE WHEN regexp_full_match(trim(l.orderid), '[+-]?[0-9]+') "
+    "THEN TRY_CAST(trim(l.orderid) AS BIGINT) END"
+)
+# A line's amount: units times total price as exact decimals, rounded half away from zero.
+_LINE_AMOUNT_SQL = (
+    "ROUND(CAST(TRY_CAST(trim(l.numunits) AS DECIMAL(18, 6)) AS DECIMAL(38, 6))"
+    " * CAST(TRY_CAST(trim(l.totalprice) AS DECIMAL(18, 6)) AS DECIMAL(38, 6)), 2)"
+)
+_SALES_FROM_SQL = f"""
+FROM order_lines l
+JOIN shop_orders o ON o.orderid = {_LINE_ORDER_ID_SQL}
+JOIN product_catalog p ON p.PRODUCTID = l.productid
+"""
+
+SALES_LINES_JOINED_SQL = f"""
+SELECT o.orderid, l.productid, l.orderlineid, l.shipdate, l.unitprice, l.numunits, l.totalprice,
+       o.customerid, o.campaignid, o.orderdate, o.city, o.state, o.zipcode, o.paymenttype,
+       o.totalprice AS totalprice_orders, o.numorderlines, o.numunits AS numunits_orders,
+       p.PRODUCTNAME, p.PRODUCTGROUPCODE, p.PRODUCTGROUPNAME, p.INSTOCKFLAG, p.FULLPRICE
+{_SALES_FROM_SQL}
+"""
+
+LINES_JOIN_ORDERS_SQL = f"""
+SELECT o.orderid, l.orderlineid, l.productid, l.shipdate, l.unitprice, l.numunits, l.totalprice,
+       o.customerid, o.campaignid, o.orderdate, o.city, o.state, o.zipcode, o.paymenttype,
+       o.totalprice AS totalprice_orders, o.numorderlines, o.numunits AS numunits_orders
+FROM order_lines l
+JOIN shop_orders o ON o.orderid = {_LINE_ORDER_ID_SQL}
+"""
+
+UNMATCHED_ORDER_LINES_SQL = f"""
+SELECT * FROM (
+  SELECT l.*,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.orderid = {_LINE_ORDER_ID_SQL})
+              THEN 'no_order'
+              WHEN NOT EXISTS (SELECT 1 FROM product_catalog p WHERE p.PRODUCTID = l.productid)
+              THEN 'no_product' END AS reason
+  FROM order_lines l
+) WHERE reason IS NOT NULL
+"""
+
+REVENUE_BY_CITY_SQL = f"""
+SELECT o.state, o.city, CAST(SUM({_LINE_AMOUNT_SQL}) AS DOUBLE) AS commandes_totales
+{_SALES_FROM_SQL}
+GROUP BY o.state, o.city
+"""
+
+STATE_REVENUE_TOTALS_SQL = f"""
+SELECT o.state, CAST(SUM({_LINE_AMOUNT_SQL}) AS DOUBLE) AS ventes_dep
+{_SALES_FROM_SQL}
+GROUP BY o.state
+"""
+
+REVENUE_BY_PRODUCT_GROUP_SQL = f"""
+SELECT p.PRODUCTGROUPNAME, o.state, COUNT(*) AS lines,
+       CAST(SUM({_LINE_AMOUNT_SQL}) AS DOUBLE) AS revenue
+{_SALES_FROM_SQL}
+GROUP BY p.PRODUCTGROUPNAME, o.state
+"""
+
+STATE_SALES_WINDOW_SQL = f"""
+SELECT l.orderlineid, o.zipcode, p.PRODUCTGROUPNAME, o.state,
+       CAST(SUM({_LINE_AMOUNT_SQL}) OVER (PARTITION BY o.state) AS DOUBLE) AS ventes_dep
+{_SALES_FROM_SQL}
+"""

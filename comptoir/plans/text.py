@@ -87,3 +87,71 @@ def word_count_text_export(spark: SparkSession, tables_dir: str, path: str | Non
     lines = ops.counts_as_lines(word_count(spark, tables_dir))
     text_sink(lines, path or run_folder(spark, "word_counts"))
     return lines
+
+
+# ---- the same jobs stated in DuckDB SQL over the raw table -------------------------------
+
+_WORDS_SQL = "list_filter(string_split(value, ' '), lambda x: x <> '')"
+
+SPLIT_WORDS_SQL = f"SELECT line_id, {_WORDS_SQL} AS words FROM text_lines"
+
+EXPLODE_WORDS_SQL = f"SELECT unnest({_WORDS_SQL}) AS texte, 1 AS valeur FROM text_lines"
+
+WORD_COUNT_SQL = f"""
+SELECT texte, COUNT(*) AS valeur FROM (SELECT unnest({_WORDS_SQL}) AS texte FROM text_lines)
+GROUP BY texte
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY valeur DESC, texte) AS INTEGER) AS rank, texte, valeur
+FROM ({WORD_COUNT_SQL})
+ORDER BY valeur DESC, texte
+LIMIT 100
+"""
+
+FREQUENT_WORDS_APPROX_SQL = f"""
+SELECT texte, valeur AS estimate
+FROM ({WORD_COUNT_SQL})
+WHERE valeur >= ceil(0.001 * (SELECT SUM(valeur) FROM ({WORD_COUNT_SQL})))
+"""
+
+TOKEN_CONTAINS_FILTER_SQL = f"""
+SELECT line_id, texte, 1 AS valeur
+FROM (SELECT line_id, unnest({_WORDS_SQL}) AS texte FROM text_lines)
+WHERE contains(texte, 'Banane')
+"""
+
+PREFIX_FILTER_SQL = f"""
+SELECT line_id, token
+FROM (SELECT line_id, unnest({_WORDS_SQL}) AS token FROM text_lines)
+WHERE starts_with(token, 'L')
+"""
+
+LINE_PROFILE_SQL = """
+SELECT line_id, lower(value) AS value_lower, CAST(length(value) AS INTEGER) AS length,
+       contains(value, 'banane') AS has_keyword
+FROM text_lines
+"""
+
+# The full upper case of 'ß' is 'SS'.
+LINE_PROFILE_UPPER_SQL = """
+SELECT line_id, upper(replace(value, 'ß', 'SS')) AS value_upper,
+       contains(value, 'banane') AS has_keyword, CAST(length(value) AS INTEGER) AS length
+FROM text_lines
+"""
+
+TRIMMED_LENGTH_SQL = """
+SELECT line_id,
+       CAST(length(regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS INTEGER)
+         AS trimmed_length
+FROM text_lines
+"""
+
+COMMA_SPACE_TOKENS_EXPORT_SQL = """
+SELECT line_id, unnest(list_filter(string_split_regex(value, '[, ]'), lambda x: x <> '')) AS token
+FROM text_lines
+"""
+
+WORD_COUNT_TEXT_EXPORT_SQL = f"""
+SELECT '(' || texte || ',' || CAST(valeur AS VARCHAR) || ')' AS line FROM ({WORD_COUNT_SQL})
+"""
