@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Reader options that keep text exactly as written and read quoted fields RFC 4180 style.
+# An unquoted empty field is a missing value (null) while a quoted empty field ("") is the
+# empty string; the null marker is set to a character that never occurs in text so that the
+# two stay apart.
 EXACT_TEXT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
+    "nullValue": "\u0000",
     "mode": "PERMISSIVE",
 }
 
