@@ -27,9 +27,14 @@ def exact_decimal(text: Column) -> Column:
     return F.trim(text).try_cast(AMOUNT_TYPE)
 
 
-def whole_number(text: Column) -> Column:
-    """Integer value of text that is an integer with optional surrounding spaces, else null."""
-    return F.trim(text).try_cast("bigint")
+def whole_number(text: Column, kind: str = "bigint") -> Column:
+    """Integer value of text that is an integer with optional surrounding spaces, else null.
+
+    The digits are checked by a pattern first: a failed cast is far more costly than the check,
+    and columns such as stock codes are mostly not numbers.
+    """
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast(kind))
 
 
 def line_amount(quantity: Column, price: Column, scale: int = 2) -> Column:

@@ -20,6 +20,7 @@ from ..functions.numbers import (
     money_sum,
     net_income,
     threshold_discount,
+    whole_number,
 )
 from ..functions.strings import composite_key
 from ..operators.relational import row_count, union_all
@@ -58,7 +59,7 @@ def enrich_invoices(lines: DataFrame, created: Column | None = None) -> DataFram
     return lines.select(
         F.col("_c0").alias("ID_client"),
         "InvoiceNo",
-        F.col("StockCode").try_cast("int").alias("StockCode"),
+        whole_number(F.col("StockCode"), "int").alias("StockCode"),
         "Description",
         "Quantity",
         "InvoiceDate",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import dates
 from ..functions.numbers import cents, money_sum
 from ..operators.relational import first_rows, is_empty
+from ..operators.sales import order_revenue_by_state_city
 from ..sources.tables import read_table
 
 
@@ -102,6 +103,11 @@ def order_bucket_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bucket_totals(orders_table(spark, tables_dir))
 
 
+def order_revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order value per state and city from the order headers, each order rounded to units."""
+    return order_revenue_by_state_city(orders_table(spark, tables_dir))
+
+
 def first_orders(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
     """The ``n`` orders with the smallest order ids, as a preview."""
     return first_rows(orders_table(spark, tables_dir), n, order_by="orderid")
@@ -159,3 +165,10 @@ GROUP BY 1, 2
 FIRST_ROWS_SQL = "SELECT * FROM shop_orders ORDER BY orderid LIMIT 15"
 
 IS_EMPTY_SQL = "SELECT COUNT(*) = 0 AS empty FROM shop_orders"
+
+ORDER_REVENUE_BY_CITY_SQL = """
+SELECT state, city,
+       CAST(SUM(ROUND(numunits * CAST(totalprice AS DECIMAL(18, 2)), 0)) AS DOUBLE) AS commandes_totales
+FROM shop_orders
+GROUP BY state, city
+"""

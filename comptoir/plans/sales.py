@@ -104,11 +104,6 @@ def state_sales_csv_export(spark: SparkSession, tables_dir: str, path: str | Non
     return rows
 
 
-def order_revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order value per state and city from the order headers, each order rounded to units."""
-    return ops.order_revenue_by_state_city(read_table(spark, tables_dir, "shop_orders"))
-
-
 # ---- the same reports stated in DuckDB SQL over the raw tables -------------------------
 
 # Order id text read as an integer: optional sign and digits, surrounding spaces allowed.

@@ -26,6 +26,7 @@ CASES = [
     (orders.order_calendar_features, orders.ORDER_CALENDAR_FEATURES_SQL),
     (orders.order_revenue_by_quarter, orders.ORDER_REVENUE_BY_QUARTER_SQL),
     (orders.order_bucket_totals, orders.ORDER_BUCKET_TOTALS_SQL),
+    (orders.order_revenue_by_city, orders.ORDER_REVENUE_BY_CITY_SQL),
     (orders.first_orders, orders.FIRST_ROWS_SQL),
     (orders.orders_empty, orders.IS_EMPTY_SQL),
     (sales.sales_lines_joined, sales.SALES_LINES_JOINED_SQL),
@@ -59,6 +60,10 @@ CASES = [
     (text.line_profile, text.LINE_PROFILE_SQL),
     (text.line_profile_upper, text.LINE_PROFILE_UPPER_SQL),
     (text.trimmed_length, text.TRIMMED_LENGTH_SQL),
+    (addresses.address_department_export, addresses.ADDRESS_DEPARTMENT_EXPORT_SQL),
+    (text.comma_space_tokens_export, text.COMMA_SPACE_TOKENS_EXPORT_SQL),
+    (text.word_count_text_export, text.WORD_COUNT_TEXT_EXPORT_SQL),
+    (sales.state_sales_csv_export, sales.STATE_SALES_WINDOW_SQL),
 ]
 
 
