@@ -18,8 +18,12 @@ def first_rows(df: DataFrame, n: int = 15, order_by: str | Column | None = None)
 
 
 def is_empty(df: DataFrame) -> DataFrame:
-    """One row, ``empty``: whether ``df`` has no rows. Each task stops at its first row."""
-    return df.limit(1).agg((F.count(F.lit(1)) == 0).alias("empty"))
+    """One row, ``empty``: whether ``df`` has no rows.
+
+    The probe is Spark's ``isEmpty``: it reads one partition first and widens the search only
+    while no row has been found, so a non-empty table costs about one task.
+    """
+    return df.sparkSession.createDataFrame([(df.isEmpty(),)], "empty boolean")
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from ..operators.relational import distinct_non_null
 from ..session import run_folder
 from ..sources.files import csv_scan
 from ..sources.schemas import ADDRESS_SCHEMA
-from ..sources.sinks import publish
+from ..sources.sinks import csv_sink_partitioned, publish
 from ..sources.tables import read_table
 
 LABELLED_SCHEMA = StructType(
@@ -42,7 +42,10 @@ def label_addresses(addresses: DataFrame) -> DataFrame:
 
 def export_departments(labelled: DataFrame, paths: Sequence[str], sep: str = ";") -> None:
     """Write one CSV per department to each of ``paths``; rows without a department are skipped."""
-    publish(labelled, paths, "code_department", folder_column=EXPORT_FOLDER_COLUMN, sep=sep)
+    if len(paths) == 1:
+        csv_sink_partitioned(labelled, paths[0], "code_department", folder_column=EXPORT_FOLDER_COLUMN, sep=sep)
+    else:
+        publish(labelled, paths, "code_department", folder_column=EXPORT_FOLDER_COLUMN, sep=sep)
 
 
 def read_department_export(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:

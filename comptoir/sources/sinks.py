@@ -52,49 +52,60 @@ def csv_sink_partitioned(
     many tasks as it needs ``rows_per_file``-row files, so a key holding a large share of
     the rows is still written in parallel, and a small key gives exactly one file.
     """
-    keyed = df.where(F.col(key).isNotNull()).withColumn(folder_column, F.col(key))
-    sized = _split_keys(keyed, folder_column, rows_per_file)
-    (
-        sized.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**EXACT_TEXT)
-        .option("sep", sep)
-        .option("header", "true")
-        .partitionBy(folder_column)
-        .csv(path)
-    )
+    _write_by_key(_chunked_by_key(df, key, folder_column, rows_per_file), path, folder_column, sep)
+
+
+def publish(
+    df: DataFrame,
+    paths: Sequence[str],
+    key: str,
+    folder_column: str = "department",
+    sep: str = ";",
+    rows_per_file: int = ROWS_PER_EXPORT_FILE,
+) -> None:
+    """Deliver one per-key export (as :func:`csv_sink_partitioned`) to several locations.
+
+    The rows are laid out by key once and persisted (memory, spilling to disk), so each
+    location's write reuses them instead of re-reading and re-shuffling the source; lost
+    cached blocks are recomputed from the source. The cache is released afterwards.
+    """
+    chunked = _chunked_by_key(df, key, folder_column, rows_per_file).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for path in paths:
+            _write_by_key(chunked, path, folder_column, sep)
+    finally:
+        chunked.unpersist()
 
 
-def _split_keys(df: DataFrame, key: str, rows_per_file: int) -> DataFrame:
-    """Repartition so that each task holds one chunk of at most about ``rows_per_file`` rows.
+def _chunked_by_key(df: DataFrame, key: str, folder_column: str, rows_per_file: int) -> DataFrame:
+    """Rows with a non-null key, a folder column copying it, one (key, chunk) per task.
 
-    The per-key counts are one small aggregate (one row per key); each row then gets a chunk
-    number from a hash of its content, and the shuffle puts each (key, chunk) in one task.
+    The per-key counts are one small aggregate (one row per key, at most
+    ``MAX_EXPORT_KEYS``); each row then gets a chunk number from a hash of its content, and
+    the shuffle puts each (key, chunk) in one task.
     """
-    counts = df.groupBy(key).count().limit(MAX_EXPORT_KEYS + 1).collect()
+    keyed = df.where(F.col(key).isNotNull()).withColumn(folder_column, F.col(key))
+    counts = keyed.groupBy(folder_column).count().limit(MAX_EXPORT_KEYS + 1).collect()
     if len(counts) > MAX_EXPORT_KEYS:
         raise ValueError(f"more than {MAX_EXPORT_KEYS} distinct values of {key}: not an export key")
-    chunks = {row[key]: max(1, math.ceil(row["count"] / rows_per_file)) for row in counts}
+    chunks = {row[folder_column]: max(1, math.ceil(row["count"] / rows_per_file)) for row in counts}
     if not chunks:
-        return df
-    total = sum(chunks.values())
+        return keyed
     split = F.create_map(*[F.lit(x) for k, n in chunks.items() for x in (k, n)])
-    chunk = F.pmod(F.xxhash64(*df.columns), split[F.col(key)])
-    return df.repartition(total, F.col(key), chunk)
+    chunk = F.pmod(F.xxhash64(*df.columns), split[F.col(folder_column)])
+    return keyed.repartition(sum(chunks.values()), F.col(folder_column), chunk)
 
 
-def publish(df: DataFrame, paths: Sequence[str], key: str, **options) -> None:
-    """Deliver one per-key export to several locations.
-
-    The rows are persisted (memory, spilling to disk) so that each location's write reuses them
-    instead of re-reading and re-deriving the source; the cache is released afterwards.
-    """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for path in paths:
-            csv_sink_partitioned(cached, path, key, **options)
-    finally:
-        cached.unpersist()
+def _write_by_key(chunked: DataFrame, path: str, folder_column: str, sep: str) -> None:
+    (
+        chunked.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**EXACT_TEXT)
+        .option("sep", sep)
+        .option("header", "true")
+        .partitionBy(folder_column)
+        .csv(path)
+    )
 
 
 def text_sink(lines: DataFrame, path: str, single_file: bool = False) -> None:
