@@ -63,8 +63,7 @@ def state_sales_window(
     """
     totals = revenue_by_state(sales).withColumnRenamed("state", "_total_state")
     if states is not None:
-        n = states.select("state").distinct().limit(max_states + 1).count()
-        if n <= max_states:
+        if states.select("state").distinct().offset(max_states).isEmpty():
             totals = F.broadcast(totals)
     joined = sales.join(totals, sales["state"].eqNullSafe(totals["_total_state"]), "inner")
     return joined.select("orderlineid", "zipcode", "PRODUCTGROUPNAME", "state", "ventes_dep")
