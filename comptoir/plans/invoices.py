@@ -121,6 +121,11 @@ def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "invoice_lines")
 
 
+def enrich_invoice_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Daily invoice CSV files (a folder, wildcard or list) read as text and enriched."""
+    return enrich_invoices(read_invoice_files(spark, paths))
+
+
 def invoice_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every invoice line enriched with amount, discounts, net income and processing stamp."""
     return enrich_invoices(invoice_lines(spark, tables_dir))
