@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numbers import line_amount, money_sum
-from .joins import BROADCAST_MAX_ROWS
+from ..functions.numbers import line_amount, money_sum, whole_number
+from .joins import BROADCAST_MAX_ROWS, bounded_broadcast
 
 
 def sales_amount(df: DataFrame) -> DataFrame:
@@ -50,8 +50,66 @@ def revenue_by_product_group(sales: DataFrame) -> DataFrame:
     )
 
 
+def order_amounts(
+    lines: DataFrame, products: DataFrame, by: tuple[str, ...] = (), max_products: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Per order id (and ``by`` product columns): summed line amounts and matching lines.
+
+    Lines are matched to the (broadcast, size-checked) product catalogue first, so repeated
+    products multiply as in the full join, and summed per order before any shuffle. Joining
+    these per-order sums to the order headers then gives the same totals as joining every
+    line, while the shuffle carries one partial sum per order instead of the line columns.
+    Lines whose order id is not an integer can never match an order and are left out here.
+    """
+    catalogue = bounded_broadcast(products.withColumnRenamed("PRODUCTID", "productid"), max_products)
+    keyed = lines.withColumn("orderid", whole_number(F.col("orderid"))).where(F.col("orderid").isNotNull())
+    return (
+        keyed.join(catalogue, "productid", "inner")
+        .transform(sales_amount)
+        .groupBy("orderid", *by)
+        .agg(F.sum("total_amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
+    )
+
+
+def _orders_by(orders: DataFrame, *columns: str) -> DataFrame:
+    return orders.select("orderid", *columns)
+
+
+def revenue_by_state_city_of(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`revenue_by_state_city` computed from per-order partial sums."""
+    return (
+        order_amounts(lines, products)
+        .join(_orders_by(orders, "state", "city"), "orderid", "inner")
+        .groupBy("state", "city")
+        .agg(money_sum(F.col("amount")).alias("commandes_totales"))
+    )
+
+
+def revenue_by_state_of(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`revenue_by_state` computed from per-order partial sums."""
+    return (
+        order_amounts(lines, products)
+        .join(_orders_by(orders, "state"), "orderid", "inner")
+        .groupBy("state")
+        .agg(money_sum(F.col("amount")).alias("ventes_dep"))
+    )
+
+
+def revenue_by_product_group_of(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`revenue_by_product_group` computed from per-order, per-group partial sums."""
+    return (
+        order_amounts(lines, products, by=("PRODUCTGROUPNAME",))
+        .join(_orders_by(orders, "state"), "orderid", "inner")
+        .groupBy("PRODUCTGROUPNAME", "state")
+        .agg(F.sum("lines").alias("lines"), money_sum(F.col("amount")).alias("revenue"))
+    )
+
+
 def state_sales_window(
-    sales: DataFrame, states: DataFrame | None = None, max_states: int = BROADCAST_MAX_ROWS
+    sales: DataFrame,
+    states: DataFrame | None = None,
+    max_states: int = BROADCAST_MAX_ROWS,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Each sales row with its whole state's revenue, ``ventes_dep`` (not a running total).
 
@@ -60,8 +118,10 @@ def state_sales_window(
     to a single task. ``states``, a table holding every state the rows can have (the order
     headers), bounds the number of totals: when its distinct states fit ``max_states`` the
     totals are broadcast; otherwise the join shuffles and adaptive execution splits skew.
+    ``totals`` may give the per-state totals computed another way (such as from per-order
+    partial sums).
     """
-    totals = revenue_by_state(sales).withColumnRenamed("state", "_total_state")
+    totals = (revenue_by_state(sales) if totals is None else totals).withColumnRenamed("state", "_total_state")
     if states is not None:
         if states.select("state").distinct().offset(max_states).isEmpty():
             totals = F.broadcast(totals)

@@ -67,8 +67,8 @@ def unmatched_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue per state and city of the joined sales rows."""
-    return ops.revenue_by_state_city(sales_rows(spark, tables_dir))
+    """Revenue per state and city of the joined sales rows (summed per order first)."""
+    return ops.revenue_by_state_city_of(*sales_inputs(spark, tables_dir))
 
 
 def revenue_by_city_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,19 +78,20 @@ def revenue_by_city_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def state_revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue per state."""
-    return ops.revenue_by_state(sales_rows(spark, tables_dir))
+    """Revenue per state (summed per order first)."""
+    return ops.revenue_by_state_of(*sales_inputs(spark, tables_dir))
 
 
 def revenue_by_product_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines and revenue per product group and state."""
-    return ops.revenue_by_product_group(sales_rows(spark, tables_dir))
+    """Lines and revenue per product group and state (summed per order and group first)."""
+    return ops.revenue_by_product_group_of(*sales_inputs(spark, tables_dir))
 
 
 def state_sales_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each joined line with its whole state's revenue."""
     lines, orders, products = sales_inputs(spark, tables_dir)
-    return ops.state_sales_window(join_sales(lines, orders, products), states=orders)
+    totals = ops.revenue_by_state_of(lines, orders, products)
+    return ops.state_sales_window(join_sales(lines, orders, products), states=orders, totals=totals)
 
 
 def state_sales_csv_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
