@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 ISO_DAY_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(\s|\z)"
-ISO_SECOND = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+ISO_SECOND = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -23,11 +23,20 @@ def parse_iso_date(text: Column) -> Column:
 
 
 def parse_utc_timestamp(text: Column) -> Column:
-    """Instant of text written 'yyyy-MM-dd HH:mm:ss' in UTC; anything else gives null."""
-    return F.when(
-        text.rlike(ISO_SECOND),
-        F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
+    """Instant of text written 'yyyy-MM-dd HH:mm:ss' in UTC; anything else gives null.
+
+    Once the shape and the ranges of hours, minutes and seconds are checked by the pattern,
+    the instant is counted directly from the day and the three fields, which is cheaper than
+    a formatter and independent of the session time zone. An impossible day gives null.
+    """
+    day = F.substring(text, 1, 10).try_cast("date")
+    seconds = (
+        F.unix_date(day).cast("bigint") * SECONDS_PER_DAY
+        + F.substring(text, 12, 2).cast("int") * 3600
+        + F.substring(text, 15, 2).cast("int") * 60
+        + F.substring(text, 18, 2).cast("int")
     )
+    return F.when(text.rlike(ISO_SECOND), F.timestamp_seconds(seconds))
 
 
 def utc_day(ts: Column) -> Column:
