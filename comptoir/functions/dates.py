@@ -22,6 +22,19 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DAY_PREFIX), F.substring(text, 1, 10).try_cast("date"))
 
 
+def parse_us_date(text: Column) -> Column:
+    """Calendar day of text written 'M/d/yyyy', optionally followed by a time; else null."""
+    return F.when(
+        text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(\s|\z)"),
+        F.try_to_date(F.substring_index(text, " ", 1), "M/d/yyyy"),
+    )
+
+
+def parse_any_day(text: Column) -> Column:
+    """Calendar day of text in either delivered form: ISO 'yyyy-MM-dd' or US 'M/d/yyyy'."""
+    return F.coalesce(parse_iso_date(text), parse_us_date(text))
+
+
 def parse_utc_timestamp(text: Column) -> Column:
     """Instant of text written 'yyyy-MM-dd HH:mm:ss' in UTC; anything else gives null.
 

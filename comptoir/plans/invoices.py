@@ -113,6 +113,28 @@ def totals_by(enriched: DataFrame, key: str, with_reduction: bool) -> DataFrame:
     return enriched.groupBy(key).agg(*aggs)
 
 
+def file_lateness(lines: DataFrame) -> DataFrame:
+    """Per daily file: its day, lines, dated lines, lines delivered late or early, largest lag.
+
+    A line's lag is the file's day minus the line's invoice day (either delivered date form);
+    a late line arrived in a file dated after its invoice.
+    """
+    name = F.col("file_name")
+    file_day = F.when(name.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\.csv\z"), F.substring(name, 1, 10).try_cast("date"))
+    lag = F.datediff(F.col("file_day"), F.col("invoice_day"))
+    return (
+        lines.select("file_name", file_day.alias("file_day"), dates.parse_any_day(F.col("InvoiceDate")).alias("invoice_day"))
+        .groupBy("file_name", "file_day")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count("invoice_day").alias("dated_lines"),
+            F.count(F.when(lag >= 1, 1)).alias("late_lines"),
+            F.count(F.when(lag < 0, 1)).alias("early_lines"),
+            F.max(lag).alias("max_lag_days"),
+        )
+    )
+
+
 # ---- named jobs -------------------------------------------------------------------------
 
 
@@ -165,6 +187,11 @@ def invoice_country_net_income(spark: SparkSession, tables_dir: str) -> DataFram
     return totals_by(invoice_enrichment(spark, tables_dir), "Country", with_reduction=False)
 
 
+def invoice_file_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late invoice lines arrive: per daily file, lines dated before the file's day."""
+    return file_lateness(invoice_lines(spark, tables_dir))
+
+
 def invoice_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of appended invoice lines."""
     return row_count(invoice_lines(spark, tables_dir))
@@ -236,3 +263,21 @@ GROUP BY Country
 """
 
 ROW_COUNT_SQL = "SELECT COUNT(*) AS n FROM invoice_lines"
+
+INVOICE_FILE_LATENESS_SQL = f"""
+SELECT file_name, file_day, COUNT(*) AS lines, COUNT(invoice_day) AS dated_lines,
+       COUNT(*) FILTER (WHERE date_diff('day', invoice_day, file_day) >= 1) AS late_lines,
+       COUNT(*) FILTER (WHERE date_diff('day', invoice_day, file_day) < 0) AS early_lines,
+       CAST(MAX(date_diff('day', invoice_day, file_day)) AS INTEGER) AS max_lag_days
+FROM (
+  SELECT file_name,
+         CASE WHEN regexp_full_match(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\.csv')
+              THEN TRY_CAST(substr(file_name, 1, 10) AS DATE) END AS file_day,
+         COALESCE({_INVOICE_DAY_SQL},
+                  CASE WHEN regexp_matches(InvoiceDate, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}([ \\t\\n\\r\\f]|$)')
+                       THEN CAST(TRY_STRPTIME(split_part(InvoiceDate, ' ', 1), '%m/%d/%Y') AS DATE) END)
+           AS invoice_day
+  FROM invoice_lines
+)
+GROUP BY file_name, file_day
+"""

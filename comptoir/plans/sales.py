@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import sales as ops
 from ..operators.joins import join_lines_orders, join_sales, unmatched_lines
+from ..functions.dates import utc_day
 from ..sources.sinks import csv_sink_single_file
 from ..sources.tables import read_table
 from ..session import run_folder
@@ -66,6 +67,30 @@ def unmatched_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_lines(*sales_inputs(spark, tables_dir))
 
 
+def ship_delays(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per order state: lines, lines without a ship date, lines shipped before their order day,
+    and the longest wait in days between the order's UTC day and the ship date."""
+    ship = F.col("shipdate")
+    ship_day = F.when(ship.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), ship.try_cast("date"))
+    wait = F.datediff(ship_day, utc_day(F.col("orderdate")))
+    return (
+        join_lines_orders(lines, orders)
+        .groupBy("state")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(ship_day.isNull(), 1)).alias("missing_shipdate"),
+            F.count(F.when(wait < 0, 1)).alias("shipped_before_order"),
+            F.max(wait).alias("max_ship_days"),
+        )
+    )
+
+
+def order_ship_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ship-date quality per state: missing dates and lines shipped before they were ordered."""
+    lines, orders, _ = sales_inputs(spark, tables_dir)
+    return ship_delays(lines, orders)
+
+
 def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per state and city of the joined sales rows (summed per order first)."""
     return ops.revenue_by_state_city_of(*sales_inputs(spark, tables_dir))
@@ -169,6 +194,21 @@ SELECT p.PRODUCTGROUPNAME, o.state, COUNT(*) AS lines,
 GROUP BY p.PRODUCTGROUPNAME, o.state
 """
 
+ORDER_SHIP_DELAYS_SQL = f"""
+SELECT state, COUNT(*) AS lines, COUNT(*) FILTER (WHERE ship_day IS NULL) AS missing_shipdate,
+       COUNT(*) FILTER (WHERE date_diff('day', order_day, ship_day) < 0) AS shipped_before_order,
+       CAST(MAX(date_diff('day', order_day, ship_day)) AS INTEGER) AS max_ship_days
+FROM (
+  SELECT o.state,
+         CASE WHEN regexp_full_match(l.shipdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST(l.shipdate AS DATE) END AS ship_day,
+         DATE '1970-01-01' + CAST(floor(epoch(o.orderdate) / 86400) AS INTEGER) AS order_day
+  FROM order_lines l
+  JOIN shop_orders o ON o.orderid = {_LINE_ORDER_ID_SQL}
+)
+GROUP BY state
+"""
+
 STATE_SALES_WINDOW_SQL = f"""
 SELECT l.orderlineid, o.zipcode, p.PRODUCTGROUPNAME, o.state,
        CAST(SUM({_LINE_AMOUNT_SQL}) OVER (PARTITION BY o.state) AS DOUBLE) AS ventes_dep
