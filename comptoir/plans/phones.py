@@ -14,9 +14,20 @@ from ..sources.tables import read_table
 
 
 
-def french_phone_rule(phone: str) -> bool:
-    """The phone rule written in Python: the form a caller's own rule takes."""
-    return re.fullmatch(r"0[0-9]{9}", phone.strip(BLANKS)) is not None
+def _make_phone_rule() -> Callable[[str], bool]:
+    # Built inside a function so the rule is shipped to Python workers by value, with its
+    # pattern, and workers need not import this package.
+    pattern = re.compile(r"0[0-9]{9}")
+    blanks = BLANKS
+
+    def french_phone_rule(phone: str) -> bool:
+        """The phone rule written in Python: the form a caller's own rule takes."""
+        return pattern.fullmatch(phone.strip(blanks)) is not None
+
+    return french_phone_rule
+
+
+french_phone_rule = _make_phone_rule()
 
 
 def phone_number_check(spark: SparkSession, tables_dir: str) -> DataFrame:
