@@ -168,3 +168,24 @@ def test_time_bucket_bounds(spark):
     base = int(dt.datetime(2011, 1, 1, tzinfo=dt.timezone.utc).timestamp())
     # A row without a time has no bucket and is dropped.
     assert [tuple(r) for r in got] == [(base, base + 600), (base + 600, base + 1200)]
+
+
+def test_default_phone_rule_ships_without_the_package(tmp_path):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from comptoir.plans.phones import french_phone_rule
+
+    blob = tmp_path / "rule.pkl"
+    blob.write_bytes(cloudpickle.dumps(french_phone_rule))
+    # A fresh interpreter outside the repository stands in for a Python worker.
+    code = (
+        "import pickle, sys; rule = pickle.loads(open(sys.argv[1], 'rb').read()); "
+        "print(rule(' 0612345678\\n'), rule('+33612345678'))"
+    )
+    env = {"PATH": "/usr/bin:/bin"}
+    out = subprocess.run([sys.executable, "-c", code, str(blob)], cwd=tmp_path, env=env,
+                         capture_output=True, text=True, check=True)
+    assert out.stdout.split() == ["True", "False"]
