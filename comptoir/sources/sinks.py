@@ -25,10 +25,11 @@ MAX_EXPORT_KEYS = 10_000
 def csv_sink_single_file(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
     """Replace ``path`` with a folder holding one headed CSV data file.
 
-    One file means one writing task, so this is for results of bounded size (reports).
+    One file means one writing task, so this is for results of bounded size (reports). The
+    rows are gathered by a shuffle, so everything before the write still runs in parallel.
     """
     (
-        df.coalesce(1)
+        df.repartition(1)
         .write.mode("overwrite")
         .options(**EXACT_TEXT)
         .option("sep", sep)
@@ -113,5 +114,5 @@ def text_sink(lines: DataFrame, path: str, single_file: bool = False) -> None:
 
     Fails when ``path`` already exists, so an earlier export is never replaced by accident.
     """
-    out = lines.coalesce(1) if single_file else lines
+    out = lines.repartition(1) if single_file else lines
     out.write.mode("errorifexists").text(path)
