@@ -43,14 +43,24 @@ def word_count(lines: DataFrame, text: str = "value") -> DataFrame:
 
 
 def tokens_containing(lines: DataFrame, needle: str, text: str = "value", key: str = "line_id") -> DataFrame:
-    """Token occurrences that contain ``needle`` (case-sensitive), with their line's key."""
-    words = word_occurrences(lines, text, keep=(key,))
+    """Token occurrences that contain ``needle`` (case-sensitive), with their line's key.
+
+    Only lines that contain the needle can hold such a token, so other lines are dropped
+    before they are split.
+    """
+    candidates = lines.where(F.col(text).contains(needle))
+    words = word_occurrences(candidates, text, keep=(key,))
     return words.where(F.col("token").contains(needle))
 
 
 def tokens_starting_with(lines: DataFrame, prefix: str, text: str = "value", key: str = "line_id") -> DataFrame:
-    """Token occurrences that start with ``prefix`` (case-sensitive), with their line's key."""
-    words = word_occurrences(lines, text, keep=(key,))
+    """Token occurrences that start with ``prefix`` (case-sensitive), with their line's key.
+
+    Only lines that contain the prefix can hold such a token, so other lines are dropped
+    before they are split.
+    """
+    candidates = lines.where(F.col(text).contains(prefix))
+    words = word_occurrences(candidates, text, keep=(key,))
     return words.where(F.col("token").startswith(prefix))
 
 
