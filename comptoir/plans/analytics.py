@@ -13,6 +13,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ..operators.relational import union_all
@@ -33,23 +34,39 @@ STEPS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def _written(spark: SparkSession, path: str) -> bool:
+    """Whether a committed Parquet table is already at ``path`` (an earlier, interrupted run)."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def sales_analytics_run(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, today: dt.date | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    today: dt.date | None = None,
+    resume: bool = True,
 ) -> DataFrame:
     """Run every step, write each result under ``out_dir``; return ``step``, ``path``, ``rows``.
 
     ``out_dir`` defaults to a new folder under the session's shared folder. ``today`` fixes
-    the processing date of the calendar steps.
+    the processing date of the calendar steps. Rerun with the same ``out_dir`` after a
+    failure, a ``resume`` run keeps the steps already committed and computes the rest; each
+    step's table appears only once its write job has committed.
     """
     out_dir = out_dir or run_folder(spark, "sales_analytics")
     summaries = []
     for step, job in STEPS.items():
         path = f"{out_dir}/{step}"
-        if today is not None and step == "invoice_calendar_features":
-            result = invoices.invoice_calendar_features(spark, tables_dir, today)
-        else:
-            result = job(spark, tables_dir)
-        result.write.mode("overwrite").parquet(path)
+        if not (resume and _written(spark, path)):
+            if today is not None and step == "invoice_calendar_features":
+                result = invoices.invoice_calendar_features(spark, tables_dir, today)
+            else:
+                result = job(spark, tables_dir)
+            result.write.mode("overwrite").parquet(path)
         summaries.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(step).alias("step"), F.lit(path).alias("path"), "rows"

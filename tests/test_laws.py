@@ -105,3 +105,14 @@ def test_top_words_ties_break_by_text(spark):
     counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "texte string, valeur long")
     got = [tuple(r) for r in text_ops.top_words(counts, 3).collect()]
     assert got == [(1, "c", 5), (2, "a", 2), (3, "b", 2)]
+
+
+def test_analytics_run_writes_every_step_and_resumes(spark, scratch):
+    from comptoir.plans import analytics
+
+    folder = tables_dir("sf0.001")
+    first = {r.step: r.rows for r in analytics.sales_analytics_run(spark, folder, scratch).collect()}
+    assert set(first) == set(analytics.STEPS)
+    assert first["revenue_by_city"] == sales.revenue_by_city(spark, folder).count()
+    again = {r.step: r.rows for r in analytics.sales_analytics_run(spark, folder, scratch).collect()}
+    assert again == first
