@@ -1,26 +1,27 @@
-"""Idempotent per-batch tables.
-
-A streaming aggregate that must never drop late rows cannot use a watermark, and Spark's
-file sink only appends. Instead each micro-batch writes its own partial aggregate into the
-partition ``batch_id=<n>`` of a Parquet table, replacing that partition if the batch is
-replayed after a failure. Readers combine the partials; the result is exact whatever order
-the rows arrived in, and no state grows inside the stream.
+"""Running totals kept by a streaming aggregation and stored per micro-batch.
+
+The stream aggregates with Spark's state store (checkpointed, so totals survive a restart)
+in update mode: each micro-batch emits the new running totals of the keys it touched. Those
+rows are written into the partition ``batch_id=<n>`` of a Parquet table, replacing it if the
+batch is replayed after a failure, so the table is updated once per batch and never counts a
+row twice. No watermark is set, so no row is ever dropped as late. The current totals are,
+per key, the row of the latest batch that touched it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch(partials: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Replace the ``batch_id`` partition of ``table_dir`` with ``partials``."""
+def write_batch(rows: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Replace the ``batch_id`` partition of ``table_dir`` with ``rows``."""
     (
-        partials.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
@@ -28,25 +29,26 @@ def write_batch(partials: DataFrame, batch_id: int, table_dir: str) -> None:
     )
 
 
-def batch_writer(aggregate: Callable[[DataFrame], DataFrame], table_dir: str):
-    """A ``foreachBatch`` function that stores ``aggregate(batch)`` as the batch's partition."""
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(aggregate(batch), batch_id, table_dir)
-
-    return store
-
-
-def start(stream: DataFrame, aggregate, table_dir: str, checkpoint_dir: str, available_now: bool = True, name=None):
-    """Start a stream whose batches are stored by :func:`batch_writer`.
+def start(
+    totals: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True, name: str | None = None
+):
+    """Start writing a streaming aggregate's updated totals to ``table_dir`` once per batch.
 
     With ``available_now`` the stream processes every file present and stops; otherwise it
-    keeps polling the folder for new files.
+    keeps polling for new files.
     """
-    writer = stream.writeStream.foreachBatch(batch_writer(aggregate, table_dir)).option(
-        "checkpointLocation", checkpoint_dir
+    writer = (
+        totals.writeStream.outputMode("update")
+        .foreachBatch(lambda rows, batch_id: write_batch(rows, batch_id, table_dir))
+        .option("checkpointLocation", checkpoint_dir)
     )
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def latest(spark: SparkSession, table_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Current totals: for each key, the values written by the latest batch that touched it."""
+    rows = spark.read.parquet(table_dir)
+    return rows.groupBy(*keys).agg(*[F.max_by(v, BATCH_COLUMN).alias(v) for v in values])

@@ -1,7 +1,7 @@
 """Orders and order value per ten-minute bucket, while order files keep arriving.
 
 Rows may arrive in any order and long after their bucket closed; none is dropped as late,
-because each batch stores partial totals that are summed when read.
+because the running totals carry no watermark (one small state entry per bucket).
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from ..sources.schemas import ORDER_SCHEMA
 from . import batches
 
 
-def bucket_partials(orders: DataFrame, size: str = "10 minutes") -> DataFrame:
-    """Per bucket of one batch: order count and exact (decimal) order value."""
+def bucket_totals(orders: DataFrame, size: str = "10 minutes") -> DataFrame:
+    """Per bucket: order count and exact (decimal) order value; rows without a time left out."""
     bucket = dates.time_bucket(F.col("orderdate"), size)
     return (
         orders.where(F.col("orderdate").isNotNull())
@@ -33,14 +33,12 @@ def start_bucket_counts_stream(
     available_now: bool = True,
     file_format: str = "parquet",
 ):
-    """Aggregate every new order file into per-bucket partial totals stored in ``table_dir``."""
+    """Keep per-bucket totals of every new order file; store updated totals once per batch."""
     orders = spark.readStream.schema(ORDER_SCHEMA).format(file_format).load(landing_dir)
-    return batches.start(orders, bucket_partials, table_dir, checkpoint_dir, available_now, "order_buckets")
+    return batches.start(bucket_totals(orders), table_dir, checkpoint_dir, available_now, "order_buckets")
 
 
 def read_bucket_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current totals per bucket: orders and order value (double, null when no price)."""
-    partials = spark.read.parquet(table_dir)
-    return partials.groupBy("start", "end").agg(
-        F.sum("orders").alias("orders"), F.sum("totalprice").cast("double").alias("totalprice")
-    )
+    latest = batches.latest(spark, table_dir, ["start", "end"], ["orders", "totalprice"])
+    return latest.withColumn("totalprice", F.col("totalprice").cast("double"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.text import word_count
 from . import batches
@@ -17,20 +16,18 @@ def start_word_count_stream(
     available_now: bool = True,
     max_files_per_batch: int | None = None,
 ):
-    """Count the words of every new text file and add the counts to ``table_dir``.
+    """Count the words of every new text file; store the updated counts once per batch.
 
-    Each file is read once: the stream's checkpoint records the files already taken, and a
-    batch replayed after a failure replaces its own partial counts instead of adding them
-    twice.
+    The checkpoint records which files were taken and the running counts, so after a restart
+    no file is counted twice or missed.
     """
     reader = spark.readStream.format("text")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    lines = reader.load(landing_dir)
-    return batches.start(lines, word_count, table_dir, checkpoint_dir, available_now, "word_count_stream")
+    counts = word_count(reader.load(landing_dir))
+    return batches.start(counts, table_dir, checkpoint_dir, available_now, "word_count_stream")
 
 
 def read_word_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current totals: ``texte`` and ``valeur`` summed over all stored batches."""
-    partials = spark.read.parquet(table_dir)
-    return partials.groupBy("texte").agg(F.sum("valeur").alias("valeur"))
+    """Current counts: ``texte`` and ``valeur``."""
+    return batches.latest(spark, table_dir, ["texte"], ["valeur"])

@@ -35,9 +35,12 @@ def test_word_counts_survive_a_restart(spark, scratch):
     run(words.start_word_count_stream(spark, landing, table, ckpt))
     run(words.start_word_count_stream(spark, landing, table, ckpt))
     assert counts(words.read_word_counts(spark, table)) == {"la": 2, "banane": 1, "Banane": 1, "la\tbanane": 1}
+    # Each batch stores the new totals of the words it touched, and only those.
+    stored = spark.read.parquet(table).collect()
+    assert sorted(r.texte for r in stored if r.batch_id == max(s.batch_id for s in stored)) == ["Banane", "la\tbanane"]
 
 
-def test_replayed_batch_replaces_its_own_counts(spark, scratch):
+def test_replayed_batch_replaces_its_own_rows(spark, scratch):
     lines = spark.createDataFrame([("a b a",)], "value string")
     batches.write_batch(word_count(lines), 0, scratch)
     batches.write_batch(word_count(lines), 0, scratch)
