@@ -41,6 +41,21 @@ def distinct_non_null(df: DataFrame, column: str) -> DataFrame:
     return df.select(column).where(F.col(column).isNotNull()).distinct()
 
 
+def constant_column(df: DataFrame, name: str, value=50) -> DataFrame:
+    """Add a column holding the same literal on every row."""
+    return df.withColumn(name, F.lit(value))
+
+
+def keep_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is not null."""
+    return df.where(F.col(column).isNotNull())
+
+
+def keep_equal(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows whose ``column`` equals ``value``."""
+    return df.where(F.col(column) == F.lit(value))
+
+
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename columns, for instance to keep two tables' columns apart before a join."""
     return df.withColumnsRenamed(mapping)

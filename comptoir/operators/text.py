@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from ..functions.strings import comma_space_tokens, space_tokens
 
 
-def split_words(lines: DataFrame, text: str = "value") -> DataFrame:
-    """Add ``words``: the array of space-separated tokens of each line."""
-    return lines.withColumn("words", space_tokens(F.col(text)))
+def split_words(lines: DataFrame, text: str = "value", lower: bool = False) -> DataFrame:
+    """Add ``words``: the array of space-separated tokens of each line (lower-cased if asked)."""
+    value = F.lower(F.col(text)) if lower else F.col(text)
+    return lines.withColumn("words", space_tokens(value))
 
 
 def word_occurrences(lines: DataFrame, text: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.addresses import department_code, source_label
-from ..operators.relational import distinct_non_null
+from ..operators.relational import distinct_non_null, keep_equal, keep_not_null
 from ..session import run_folder
 from ..sources.files import csv_scan
 from ..sources.schemas import ADDRESS_SCHEMA
@@ -71,7 +71,7 @@ def address_department_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def department_addresses(spark: SparkSession, tables_dir: str, department: str = "75") -> DataFrame:
     """The labelled addresses of one department."""
-    return address_labelling(spark, tables_dir).where(F.col("code_department") == department)
+    return keep_equal(address_labelling(spark, tables_dir), "code_department", department)
 
 
 def department_export_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def address_department_export(
         base = run_folder(spark, "addresses")
         paths = [f"{base}/delivery_1", f"{base}/delivery_2"]
     export_departments(labelled, paths)
-    return labelled.where(F.col("code_department").isNotNull())
+    return keep_not_null(labelled, "code_department")
 
 
 # ---- the same jobs stated in DuckDB SQL over the raw table -------------------------------
