@@ -56,15 +56,26 @@ def unmatched_lines(
     """Order lines that the sales joins drop, with ``reason`` 'no_order' or 'no_product'.
 
     One pass over the lines: each is looked up in the distinct order ids and the distinct
-    product ids, so repeated order or product rows never multiply a line.
+    product ids, so repeated order or product rows never multiply a line. Lines whose order
+    id is not an integer cannot match; rather than sending all of them to the one task that
+    would receive a null key, they get a key from a hash of the line, flagged so that it
+    never equals a real order id, which spreads them over all tasks.
     """
-    order_ids = orders.select(F.col("orderid").alias("_order_key")).distinct()
+    order_ids = orders.select(
+        F.lit(True).alias("_valid_key"), F.col("orderid").alias("_order_key"), F.lit(True).alias("_has_order")
+    ).distinct()
     product_ids = bounded_broadcast(
         products.select(F.col("PRODUCTID").alias("_product_key")).distinct(), max_products
     )
+    key = whole_number(F.col("orderid"))
     flagged = (
-        lines.withColumn("_order_key", whole_number(F.col("orderid")))
-        .join(order_ids.withColumn("_has_order", F.lit(True)), "_order_key", "left")
+        lines.withColumns(
+            {
+                "_valid_key": key.isNotNull(),
+                "_order_key": F.coalesce(key, F.xxhash64(*lines.columns)),
+            }
+        )
+        .join(order_ids, ["_valid_key", "_order_key"], "left")
         .join(
             product_ids.withColumn("_has_product", F.lit(True)),
             F.col("productid") == F.col("_product_key"),

@@ -65,3 +65,24 @@ def test_timestamp_text_must_be_a_real_time(spark):
          ("2011-01-05 10:00",), ("2011-01-05T10:00:00",), (None,)], "t string")
     got = [r[0] for r in df.select(F.unix_seconds(dates.parse_utc_timestamp(F.col("t")))).collect()]
     assert got == [1294271999, None, None, None, None, None, None]
+
+
+def test_lines_without_integer_order_id_are_reported(spark):
+    from comptoir.operators.joins import unmatched_lines
+
+    # Made-up lines: a third carry an order id that is not a number.
+    lines = spark.createDataFrame(
+        [(str(i), "x" if i % 3 == 0 else str(i % 5), "p1" if i % 4 else "p9", None, "1.00", "1", "1.00") for i in range(60)],
+        "orderlineid string, orderid string, productid string, shipdate string, unitprice string, numunits string, totalprice string",
+    )
+    orders = spark.createDataFrame([(1,), (2,), (3,), (2,)], "orderid long")
+    products = spark.createDataFrame([("p1",), ("p1",)], "PRODUCTID string")
+    got = {r.orderlineid: r.reason for r in unmatched_lines(lines, orders, products).collect()}
+    want = {}
+    for i in range(60):
+        key = None if i % 3 == 0 else i % 5
+        if key not in (1, 2, 3):
+            want[str(i)] = "no_order"
+        elif i % 4 == 0:
+            want[str(i)] = "no_product"
+    assert got == want
