@@ -28,12 +28,6 @@ from ..sources.files import csv_scan
 from ..sources.schemas import INVOICE_FILE_SCHEMA
 from ..sources.tables import read_table
 
-ENRICHED_COLUMNS = [
-    "ID_client", "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
-    "CustomerID", "Country", "file_name", "valeur_constante", "ID_commande", "total_amount",
-    "Created_dt", "reduction_test", "reduction", "net_income",
-]
-
 
 def read_invoice_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Daily invoice CSVs (a folder, a wildcard or a list of files) as one text table.
