@@ -7,7 +7,6 @@ do not concentrate rows in one task.
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -115,19 +114,18 @@ def counts_as_lines(counts: DataFrame) -> DataFrame:
 def frequent_words(lines: DataFrame, support: float = 0.001, error: float = 0.0001, text: str = "value") -> DataFrame:
     """Tokens whose share of all token occurrences is at least ``support``, with their counts.
 
-    Two passes in bounded memory. The first keeps, per task, a fixed number of counters
-    (Spark's frequent-items summary, a Misra-Gries style sketch of ``1 / (support - error)``
-    counters that never misses a token above that share) and merges them into a candidate
-    list of bounded length. The second counts only those candidates, so state never grows
-    with the vocabulary. Estimates are exact counts of the candidates; tokens below
-    ``support`` are filtered out.
+    Two passes in bounded memory, planned as one query. The first keeps, per task, a fixed
+    number of counters (Spark's frequent-items summary, a Misra-Gries style sketch of
+    ``1 / (support - error)`` counters that never misses a token above that share) and merges
+    them into a candidate list of bounded length, which is broadcast. The second counts only
+    those candidates, so state never grows with the vocabulary. Estimates are exact counts of
+    the candidates; the share test against the total number of occurrences (a scalar
+    subquery) is done in integers, so a token at exactly ``support`` is kept.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
     words = word_occurrences(lines, text).select("token")
-    total = lines.agg(F.sum(F.size(space_tokens(F.col(text))))).first()[0] or 0
-    if total == 0:
-        return lines.sparkSession.createDataFrame([], "texte string, estimate bigint")
+    total = lines.agg(F.sum(F.size(space_tokens(F.col(text))))).scalar()
     candidates = words.stat.freqItems(["token"], support - error).select(
         F.explode("token_freqItems").alias("token")
     )
@@ -136,7 +134,7 @@ def frequent_words(lines: DataFrame, support: float = 0.001, error: float = 0.00
         .groupBy("token")
         .agg(F.count(F.lit(1)).alias("estimate"))
     )
-    threshold = math.ceil(Fraction(str(support)) * total)
-    return counted.where(F.col("estimate") >= F.lit(threshold)).select(
+    share = Fraction(str(support))
+    return counted.where(F.col("estimate") * share.denominator >= total * share.numerator).select(
         F.col("token").alias("texte"), "estimate"
     )

@@ -116,3 +116,8 @@ def test_analytics_run_writes_every_step_and_resumes(spark, scratch):
     assert first["revenue_by_city"] == sales.revenue_by_city(spark, folder).count()
     again = {r.step: r.rows for r in analytics.sales_analytics_run(spark, folder, scratch).collect()}
     assert again == first
+
+
+def test_frequent_words_of_no_text(spark):
+    lines = spark.createDataFrame([(1, ""), (2, "   ")], "line_id long, value string")
+    assert text_ops.frequent_words(lines).count() == 0
