@@ -20,10 +20,11 @@ def first_rows(df: DataFrame, n: int = 15, order_by: str | Column | None = None)
 def is_empty(df: DataFrame) -> DataFrame:
     """One row, ``empty``: whether ``df`` has no rows.
 
-    The probe is Spark's ``isEmpty``: it reads one partition first and widens the search only
-    while no row has been found, so a non-empty table costs about one task.
+    Planned as an EXISTS subquery, which Spark runs as a one-row limit: it reads one partition
+    first and widens the search only while no row has been found, so a non-empty table costs
+    about one task and no column is read.
     """
-    return df.sparkSession.createDataFrame([(df.isEmpty(),)], "empty boolean")
+    return df.sparkSession.range(1).select((~df.exists()).alias("empty"))
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
