@@ -129,6 +129,17 @@ def file_lateness(lines: DataFrame) -> DataFrame:
     )
 
 
+def country_variants(lines: DataFrame) -> DataFrame:
+    """Lines per written country, grouped under a key that ignores case, dots and blanks.
+
+    'France', 'france' and 'France ' share the key 'france'; 'USA', 'USA ' and 'U.S.A.' share
+    'usa'. The report shows which spellings reach the files and how often, before any of them
+    is merged.
+    """
+    key = F.lower(F.regexp_replace(F.col("Country"), r"[. \t\n\r\f]", ""))
+    return lines.groupBy(key.alias("country_key"), "Country").agg(F.count(F.lit(1)).alias("lines"))
+
+
 # ---- named jobs -------------------------------------------------------------------------
 
 
@@ -186,6 +197,11 @@ def invoice_file_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_lateness(invoice_lines(spark, tables_dir))
 
 
+def invoice_country_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The written variants of each country in the invoice files, with their line counts."""
+    return country_variants(invoice_lines(spark, tables_dir))
+
+
 def invoice_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of appended invoice lines."""
     return row_count(invoice_lines(spark, tables_dir))
@@ -258,6 +274,12 @@ GROUP BY Country
 
 ROW_COUNT_SQL = "SELECT COUNT(*) AS n FROM invoice_lines"
 
+INVOICE_COUNTRY_VARIANTS_SQL = """
+SELECT lower(regexp_replace(Country, '[. \t\n\r\f]', '', 'g')) AS country_key, Country, COUNT(*) AS lines
+FROM invoice_lines
+GROUP BY 1, 2
+"""
+
 INVOICE_FILE_LATENESS_SQL = f"""
 SELECT file_name, file_day, COUNT(*) AS lines, COUNT(invoice_day) AS dated_lines,
        COUNT(*) FILTER (WHERE date_diff('day', invoice_day, file_day) >= 1) AS late_lines,

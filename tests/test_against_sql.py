@@ -23,6 +23,7 @@ CASES = [
     (invoices.invoice_country_net_income, invoices.INVOICE_COUNTRY_NET_INCOME_SQL),
     (invoices.invoice_row_count, invoices.ROW_COUNT_SQL),
     (invoices.invoice_file_lateness, invoices.INVOICE_FILE_LATENESS_SQL),
+    (invoices.invoice_country_variants, invoices.INVOICE_COUNTRY_VARIANTS_SQL),
     (sales.order_ship_delays, sales.ORDER_SHIP_DELAYS_SQL),
     (orders.order_time_buckets, orders.ORDER_TIME_BUCKETS_SQL),
     (orders.order_calendar_features, orders.ORDER_CALENDAR_FEATURES_SQL),
