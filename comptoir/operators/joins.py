@@ -23,6 +23,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if fits else df
 
 
+def product_catalogue(products: DataFrame, max_products: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The catalogue keyed by ``productid`` for joining lines, broadcast when its size allows.
+
+    ``max_products=None`` takes ``products`` as given, for a caller that already decided (for
+    instance by passing a catalogue checked once and shared by several joins).
+    """
+    catalogue = products.withColumnRenamed("PRODUCTID", "productid")
+    return catalogue if max_products is None else bounded_broadcast(catalogue, max_products)
+
+
 def join_lines_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Inner join of order lines to order headers on the order id.
 
@@ -39,15 +49,14 @@ def join_lines_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def join_sales(
-    lines: DataFrame, orders: DataFrame, products: DataFrame, max_products: int = BROADCAST_MAX_ROWS
+    lines: DataFrame, orders: DataFrame, products: DataFrame, max_products: int | None = BROADCAST_MAX_ROWS
 ) -> DataFrame:
     """Order lines joined to their order and their product (exact text match on the id).
 
     Every matching (line, order, product) combination is a row, so repeated rows multiply.
     The product catalogue is a small dimension: it is broadcast when its size check passes.
     """
-    catalogue = bounded_broadcast(products.withColumnRenamed("PRODUCTID", "productid"), max_products)
-    return join_lines_orders(lines, orders).join(catalogue, "productid", "inner")
+    return join_lines_orders(lines, orders).join(product_catalogue(products, max_products), "productid", "inner")
 
 
 def unmatched_lines(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import line_amount, money_sum, whole_number
-from .joins import BROADCAST_MAX_ROWS, bounded_broadcast
+from .joins import BROADCAST_MAX_ROWS, product_catalogue
 
 
 def sales_amount(df: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def revenue_by_product_group(sales: DataFrame) -> DataFrame:
 
 
 def order_amounts(
-    lines: DataFrame, products: DataFrame, by: tuple[str, ...] = (), max_products: int = BROADCAST_MAX_ROWS
+    lines: DataFrame, products: DataFrame, by: tuple[str, ...] = (), max_products: int | None = BROADCAST_MAX_ROWS
 ) -> DataFrame:
     """Per order id (and ``by`` product columns): summed line amounts and matching lines.
 
@@ -61,7 +61,7 @@ def order_amounts(
     line, while the shuffle carries one partial sum per order instead of the line columns.
     Lines whose order id is not an integer can never match an order and are left out here.
     """
-    catalogue = bounded_broadcast(products.withColumnRenamed("PRODUCTID", "productid"), max_products)
+    catalogue = product_catalogue(products, max_products)
     keyed = lines.withColumn("orderid", whole_number(F.col("orderid"))).where(F.col("orderid").isNotNull())
     return (
         keyed.join(catalogue, "productid", "inner")
@@ -85,10 +85,12 @@ def revenue_by_state_city_of(lines: DataFrame, orders: DataFrame, products: Data
     )
 
 
-def revenue_by_state_of(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def revenue_by_state_of(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, max_products: int | None = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """:func:`revenue_by_state` computed from per-order partial sums."""
     return (
-        order_amounts(lines, products)
+        order_amounts(lines, products, max_products=max_products)
         .join(_orders_by(orders, "state"), "orderid", "inner")
         .groupBy("state")
         .agg(money_sum(F.col("amount")).alias("ventes_dep"))

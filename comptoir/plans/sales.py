@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sales as ops
-from ..operators.joins import join_lines_orders, join_sales, unmatched_lines
+from ..operators.joins import bounded_broadcast, join_lines_orders, join_sales, unmatched_lines
 from ..functions.dates import utc_day
 from ..sources.sinks import csv_sink_single_file
 from ..sources.tables import read_table
@@ -115,8 +115,10 @@ def revenue_by_product_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 def state_sales_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each joined line with its whole state's revenue."""
     lines, orders, products = sales_inputs(spark, tables_dir)
-    totals = ops.revenue_by_state_of(lines, orders, products)
-    return ops.state_sales_window(join_sales(lines, orders, products), states=orders, totals=totals)
+    products = bounded_broadcast(products)  # checked once, shared by both joins below
+    totals = ops.revenue_by_state_of(lines, orders, products, max_products=None)
+    rows = join_sales(lines, orders, products, max_products=None)
+    return ops.state_sales_window(rows, states=orders, totals=totals)
 
 
 def state_sales_csv_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
