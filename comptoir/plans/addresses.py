@@ -49,10 +49,14 @@ def export_departments(labelled: DataFrame, paths: Sequence[str], sep: str = ";"
 
 
 def read_department_export(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """All rows of a per-department export, read back with their declared types."""
+    """All rows of a per-department export, read back with their declared types.
+
+    Quoted values may span lines, so each export file is parsed as a whole (one task per
+    file; files are bounded by the export's rows per file).
+    """
     return csv_scan(
         spark, f"{path.rstrip('/')}/{EXPORT_FOLDER_COLUMN}=*", sep=sep, header=True,
-        schema=LABELLED_SCHEMA, recursiveFileLookup="true",
+        schema=LABELLED_SCHEMA, recursiveFileLookup="true", multiLine="true",
     )
 
 

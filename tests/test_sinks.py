@@ -89,3 +89,18 @@ def test_inventory_skips_bookkeeping_and_empty_files(spark, scratch):
             fh.write(body)
     got = {os.path.relpath(r.path.replace("file:", ""), scratch): r.length for r in files.file_inventory(spark, scratch).collect()}
     assert got == {"a/x.csv": 1, "a/b/y.csv": 2}
+
+
+def test_export_keeps_awkward_text(spark, scratch):
+    from comptoir.sources.schemas import ADDRESS_SCHEMA
+
+    # Made-up addresses with separators, quotes, blanks and a line break inside values.
+    rows = [
+        ("75001_0000000001", "2 bis", ' Rue "du" Bac; Nord ', 75001, "PARIS", "OSM", "48.1", "2.3"),
+        ("75001_0000000002", None, "Quai\nde Seine", 75001, "Paris", "C+O ", None, ""),
+        ("01400_0000000003", "", "Allée d'Été  ", 1400, "Châtillon", None, "46.1", "4.9"),
+    ]
+    labelled = addresses.label_addresses(spark.createDataFrame(rows, ADDRESS_SCHEMA))
+    addresses.export_departments(labelled, [scratch])
+    back = addresses.read_department_export(spark, scratch)
+    assert as_bag(back.collect()) == as_bag(labelled.collect())
