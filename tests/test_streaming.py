@@ -78,3 +78,27 @@ def test_invoice_files_ingested_once(spark, scratch):
     assert [(r.file_name, r.total_amount, r.reduction, r.Description) for r in rows] == [
         ("2010-12-01.csv", 15.3, 3, "LIGHT"), ("2010-12-02.csv", 15.0, 3, "WARMER, RED")]
     assert rows[0].Created_dt != rows[1].Created_dt
+
+
+def test_batch_failing_after_its_write_is_replayed_once(spark, scratch, monkeypatch):
+    landing, table, ckpt = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt"
+    write(f"{landing}/a.txt", "x y x\n")
+    real_write = batches.write_batch
+
+    def write_then_fail(rows, batch_id, table_dir):
+        real_write(rows, batch_id, table_dir)
+        raise RuntimeError("made-up failure after the batch was written")
+
+    monkeypatch.setattr(batches, "write_batch", write_then_fail)
+    query = words.start_word_count_stream(spark, landing, table, ckpt)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert query.exception() is not None
+    monkeypatch.setattr(batches, "write_batch", real_write)
+    # The restarted stream replays the uncommitted batch; its rows replace the first attempt's.
+    run(words.start_word_count_stream(spark, landing, table, ckpt))
+    write(f"{landing}/b.txt", "x z\n")
+    run(words.start_word_count_stream(spark, landing, table, ckpt))
+    assert counts(words.read_word_counts(spark, table)) == {"x": 3, "y": 1, "z": 1}
