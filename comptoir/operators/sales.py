@@ -1,9 +1,14 @@
-"""Revenue aggregates over joined sales rows.
+"""Revenue aggregates over sales rows.
 
 A row's amount is the line's ``numunits`` times the line's ``totalprice``, both parsed as exact
 decimals, rounded half away from zero to cents. Aggregates group with partial (map-side)
 aggregation, so a state holding a third of all lines still costs one small row per task
 before the shuffle.
+
+Two forms exist. The ``revenue_by_*(sales)`` functions aggregate rows already joined to
+orders and products. The ``*_of(lines, orders, products)`` functions first sum line amounts
+per order, next to the lines, and only then join the order headers: the same totals, with
+one partial sum per order crossing the network instead of every line.
 """
 
 from __future__ import annotations
