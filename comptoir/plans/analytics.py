@@ -5,6 +5,10 @@ per city (as DataFrame code and as SQL), put state totals on each line, bucket o
 derive invoice calendar features, check product codes and phone numbers. Each result is
 written as a Parquet table under one run folder; the returned table lists the steps with
 their row counts, read back from what was written.
+
+The joined sales rows are written once and the revenue steps read that table, so the joins
+(the expensive shuffles) run once per program, and each later step starts from committed
+files rather than from the whole lineage.
 """
 
 from __future__ import annotations
@@ -12,26 +16,27 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import sales as sales_ops
 from ..operators.relational import union_all
 from ..session import run_folder
 from . import invoices, orders, phones, products, sales
 
-STEPS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "invoice_enrichment": invoices.invoice_enrichment,
-    "invoice_not_reduced": invoices.invoice_not_reduced,
-    "sales_lines_joined": sales.sales_lines_joined,
-    "revenue_by_city": sales.revenue_by_city,
-    "revenue_by_city_sql": sales.revenue_by_city_sql,
-    "state_sales_window": sales.state_sales_window,
-    "order_time_buckets": orders.order_time_buckets,
-    "invoice_calendar_features": invoices.invoice_calendar_features,
-    "product_code_checks": products.product_code_checks,
-    "phone_number_check": phones.phone_number_check,
-}
+STEPS = [
+    "invoice_enrichment",
+    "invoice_not_reduced",
+    "sales_lines_joined",
+    "revenue_by_city",
+    "revenue_by_city_sql",
+    "state_sales_window",
+    "order_time_buckets",
+    "invoice_calendar_features",
+    "product_code_checks",
+    "phone_number_check",
+]
 
 
 def _written(spark: SparkSession, path: str) -> bool:
@@ -43,6 +48,34 @@ def _written(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _jobs(spark: SparkSession, tables_dir: str, out_dir: str, today) -> dict[str, Callable[[], DataFrame]]:
+    joined = f"{out_dir}/sales_lines_joined"
+
+    def from_joined() -> DataFrame:
+        return spark.read.parquet(joined)
+
+    def revenue_sql() -> DataFrame:
+        from_joined().createOrReplaceTempView(sales.SALES_VIEW)
+        return spark.sql(sales.REVENUE_BY_CITY_VIEW_SQL)
+
+    def state_window() -> DataFrame:
+        rows = from_joined()
+        return sales_ops.state_sales_window(rows, states=rows)
+
+    return {
+        "invoice_enrichment": lambda: invoices.invoice_enrichment(spark, tables_dir),
+        "invoice_not_reduced": lambda: invoices.invoice_not_reduced(spark, tables_dir),
+        "sales_lines_joined": lambda: sales.sales_lines_joined(spark, tables_dir),
+        "revenue_by_city": lambda: sales_ops.revenue_by_state_city(from_joined()),
+        "revenue_by_city_sql": revenue_sql,
+        "state_sales_window": state_window,
+        "order_time_buckets": lambda: orders.order_time_buckets(spark, tables_dir),
+        "invoice_calendar_features": lambda: invoices.invoice_calendar_features(spark, tables_dir, today),
+        "product_code_checks": lambda: products.product_code_checks(spark, tables_dir),
+        "phone_number_check": lambda: phones.phone_number_check(spark, tables_dir),
+    }
+
+
 def sales_analytics_run(
     spark: SparkSession,
     tables_dir: str,
@@ -58,15 +91,12 @@ def sales_analytics_run(
     step's table appears only once its write job has committed.
     """
     out_dir = out_dir or run_folder(spark, "sales_analytics")
+    jobs = _jobs(spark, tables_dir, out_dir, today)
     summaries = []
-    for step, job in STEPS.items():
+    for step in STEPS:
         path = f"{out_dir}/{step}"
         if not (resume and _written(spark, path)):
-            if today is not None and step == "invoice_calendar_features":
-                result = invoices.invoice_calendar_features(spark, tables_dir, today)
-            else:
-                result = job(spark, tables_dir)
-            result.write.mode("overwrite").parquet(path)
+            jobs[step]().write.mode("overwrite").parquet(path)
         summaries.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(step).alias("step"), F.lit(path).alias("path"), "rows"

@@ -121,3 +121,14 @@ def test_analytics_run_writes_every_step_and_resumes(spark, scratch):
 def test_frequent_words_of_no_text(spark):
     lines = spark.createDataFrame([(1, ""), (2, "   ")], "line_id long, value string")
     assert text_ops.frequent_words(lines).count() == 0
+
+
+def test_analytics_steps_equal_the_separate_jobs(spark, scratch):
+    from comptoir.plans import analytics
+
+    folder = tables_dir("sf0.01")
+    analytics.sales_analytics_run(spark, folder, scratch).collect()
+    for step, job in [("revenue_by_city", sales.revenue_by_city), ("state_sales_window", sales.state_sales_window),
+                      ("revenue_by_city_sql", sales.revenue_by_city_sql)]:
+        written = spark.read.parquet(f"{scratch}/{step}")
+        assert as_bag(written.collect()) == as_bag(job(spark, folder).collect())
