@@ -14,8 +14,13 @@ def shared_dir(spark: SparkSession) -> str:
     reach it, so exports and lineage-cutting tables written under it survive the loss of any
     single machine.
     """
-    sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            # Sessions without a local SparkContext (Spark Connect) only expose the setting.
+            folder = None
     if not folder:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir to a location all executors can reach, "
