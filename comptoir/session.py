@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the session's checkpoint directory (``spark.checkpoint.dir``); every executor can
     reach it, so exports and lineage-cutting tables written under it survive the loss of any
-    single machine.
+    single machine. A session running in local mode without one (one machine, nothing to
+    share) gets a new temporary folder as its checkpoint directory; a cluster session must
+    name one.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
@@ -21,6 +24,9 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             # Sessions without a local SparkContext (Spark Connect) only expose the setting.
             folder = None
+    if not folder and spark.conf.get("spark.master", "").startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="comptoir-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir to a location all executors can reach, "
