@@ -60,6 +60,17 @@ def read_department_export(spark: SparkSession, path: str, sep: str = ";") -> Da
     )
 
 
+def export_address_file(
+    spark: SparkSession, csv_path: str, paths: Sequence[str], sep: str = ","
+) -> DataFrame:
+    """The whole address pipeline from a delivered file: read the headed CSV with the declared
+    schema, label every address, export one CSV per department to each of ``paths``; return
+    the exported rows."""
+    labelled = label_addresses(csv_scan(spark, csv_path, sep=sep, header=True, schema=ADDRESS_SCHEMA))
+    export_departments(labelled, paths)
+    return keep_not_null(labelled, "code_department")
+
+
 # ---- named jobs -------------------------------------------------------------------------
 
 

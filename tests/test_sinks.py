@@ -104,3 +104,17 @@ def test_export_keeps_awkward_text(spark, scratch):
     addresses.export_departments(labelled, [scratch])
     back = addresses.read_department_export(spark, scratch)
     assert as_bag(back.collect()) == as_bag(labelled.collect())
+
+
+def test_address_file_to_department_exports(spark, scratch):
+    # A made-up delivered address file.
+    source = f"{scratch}/full.csv"
+    with open(source, "w", encoding="utf-8") as fh:
+        fh.write("id_bano,numero_voie,nom_voie,code_postal,nom_commune,code_source_bano,latitude,longitude\n")
+        fh.write('75001_0000000001,2,"Rue du Bac, Nord",75001,Paris,OSM,48.1,2.3\n')
+        fh.write("01400_0000000002,,Allée d'Été,1400,Châtillon,DD,,\n")
+        fh.write("xx_0000000003,5,Sans code,,Nulle part,CAD,,\n")
+    returned = addresses.export_address_file(spark, source, [f"{scratch}/a", f"{scratch}/b"])
+    assert sorted(r.code_department for r in returned.collect()) == ["01", "75"]
+    for target in ("a", "b"):
+        assert as_bag(addresses.read_department_export(spark, f"{scratch}/{target}").collect()) == as_bag(returned.collect())
