@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ..operators import sales as ops
 from ..operators.joins import bounded_broadcast, join_lines_orders, join_sales, unmatched_lines
 from ..functions.dates import utc_day
+from ..sources.files import csv_scan_typed, tsv_scan
+from ..sources.schemas import ORDER_SCHEMA
 from ..sources.sinks import csv_sink_single_file
 from ..sources.tables import read_table
 from ..session import run_folder
@@ -46,6 +48,18 @@ def sales_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     )
 
 
+def sales_inputs_from_files(
+    spark: SparkSession, orders_path: str, products_path: str, lines_path: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Order lines, order headers and products read from delivered tab-separated files.
+
+    Order headers take the declared order schema (timestamps as 'yyyy-MM-dd HH:mm:ss');
+    products and lines keep every column as text, as their jobs expect.
+    """
+    orders = csv_scan_typed(spark, orders_path, ORDER_SCHEMA, sep="\t", timestampFormat="yyyy-MM-dd HH:mm:ss")
+    return tsv_scan(spark, lines_path), orders, tsv_scan(spark, products_path)
+
+
 def sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every matching (line, order, product) combination."""
     return join_sales(*sales_inputs(spark, tables_dir))

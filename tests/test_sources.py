@@ -74,3 +74,22 @@ def test_tsv_reads_all_text(spark, scratch):
     rows = files.tsv_scan(spark, f"{scratch}/p.tsv").collect()
     assert [tuple(r) for r in rows] == [("12170 ", "Été Noël", "19.25"), ("00123", None, None)]
     assert all(t == "string" for _, t in files.tsv_scan(spark, f"{scratch}/p.tsv").dtypes)
+
+
+def test_sales_reports_from_delivered_files(spark, scratch):
+    from comptoir.operators import sales as sales_ops
+    from comptoir.plans import sales
+
+    # Made-up delivered files: two orders, three lines, two products.
+    write(f"{scratch}/orders.txt", "\t".join(ORDER_SCHEMA.fieldNames()) + "\n"
+          "1\t10\t\t2011-01-02 03:04:05\tAlbany\tNY\t12207\tVI\t20.0\t2\t3\n"
+          "2\t11\t4\t2011-01-03 10:00:00\tMiami\tFL\t33101\tMC\t5.5\t1\t1\n")
+    write(f"{scratch}/product.txt", "PRODUCTID\tPRODUCTNAME\tPRODUCTGROUPCODE\tPRODUCTGROUPNAME\tINSTOCKFLAG\tFULLPRICE\n"
+          "12170\tMug\tAR\tARTWORK\tY\t5.00\n13433\tLamp\tTX\tTEXTILE\tN\t9.99\n")
+    write(f"{scratch}/orderline.txt", "orderlineid\torderid\tproductid\tshipdate\tunitprice\tnumunits\ttotalprice\n"
+          "100\t1\t12170\t2011-01-05\t5.00\t2\t10.00\n101\t1\t13433\t\t9.99\t1\t9.99\n102\t2\t12170\t2011-01-04\t5.50\t1\t5.50\n"
+          "103\t9\t12170\t2011-01-04\t5.50\t1\t5.50\n")
+    lines, orders, products = sales.sales_inputs_from_files(
+        spark, f"{scratch}/orders.txt", f"{scratch}/product.txt", f"{scratch}/orderline.txt")
+    got = {(r.state, r.city): r.commandes_totales for r in sales_ops.revenue_by_state_city_of(lines, orders, products).collect()}
+    assert got == {("NY", "Albany"): 29.99, ("FL", "Miami"): 5.5}
