@@ -58,3 +58,21 @@ INVOICE_FILE_SCHEMA = StructType(
         )
     ]
 )
+
+# Stored tables, as DDL: declaring them spares a schema-inference job on every read.
+TABLE_SCHEMAS = {
+    "invoice_lines": "_c0 string, InvoiceNo string, StockCode string, Description string, Quantity string, "
+    "InvoiceDate string, UnitPrice string, CustomerID string, Country string, file_name string",
+    "shop_orders": "orderid bigint, customerid bigint, campaignid int, orderdate timestamp, city string, "
+    "state string, zipcode string, paymenttype string, totalprice double, numorderlines int, numunits int",
+    "order_lines": "orderlineid string, orderid string, productid string, shipdate string, unitprice string, "
+    "numunits string, totalprice string",
+    "product_catalog": "PRODUCTID string, PRODUCTNAME string, PRODUCTGROUPCODE string, PRODUCTGROUPNAME string, "
+    "INSTOCKFLAG string, FULLPRICE string",
+    "addresses": "id_bano string, numero_voie string, nom_voie string, code_postal int, nom_commune string, "
+    "code_source_bano string, latitude string, longitude string",
+    "phone_contacts": "contact_id bigint, customerid bigint, phones_numbers string",
+    "text_lines": "line_id bigint, file_name string, value string",
+    "word_lists": "list_id bigint, names array<string>, numbers array<int>, range_start int, range_stop int, "
+    "range_step int",
+}

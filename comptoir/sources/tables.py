@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .schemas import TABLE_SCHEMAS
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` under ``tables_dir``; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """The Parquet table ``name`` under ``tables_dir``; filters and projections reach the scan.
+
+    Known tables are read with their declared schema, which spares a schema-inference job per
+    read; other tables take the schema stored in their files.
+    """
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))
