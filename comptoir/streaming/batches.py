@@ -52,3 +52,12 @@ def latest(spark: SparkSession, table_dir: str, keys: Sequence[str], values: Seq
     """Current totals: for each key, the values written by the latest batch that touched it."""
     rows = spark.read.parquet(table_dir)
     return rows.groupBy(*keys).agg(*[F.max_by(v, BATCH_COLUMN).alias(v) for v in values])
+
+
+def snapshot(spark: SparkSession, table_dir: str, keys: Sequence[str], values: Sequence[str], out_dir: str) -> None:
+    """Write the current totals of ``table_dir`` as a plain table at ``out_dir`` (replaced).
+
+    Readers that need the totals often can read this snapshot instead of resolving the
+    latest row per key over every stored batch.
+    """
+    latest(spark, table_dir, keys, values).write.mode("overwrite").parquet(out_dir)

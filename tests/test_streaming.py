@@ -102,3 +102,11 @@ def test_batch_failing_after_its_write_is_replayed_once(spark, scratch, monkeypa
     write(f"{landing}/b.txt", "x z\n")
     run(words.start_word_count_stream(spark, landing, table, ckpt))
     assert counts(words.read_word_counts(spark, table)) == {"x": 3, "y": 1, "z": 1}
+
+
+def test_snapshot_holds_the_current_totals(spark, scratch):
+    lines = spark.createDataFrame([("a b a",)], "value string")
+    batches.write_batch(word_count(lines), 0, f"{scratch}/table")
+    batches.write_batch(word_count(spark.createDataFrame([("a c",)], "value string")).withColumn("valeur", F.lit(3).cast("bigint")).where(F.col("texte") == "a"), 1, f"{scratch}/table")
+    batches.snapshot(spark, f"{scratch}/table", ["texte"], ["valeur"], f"{scratch}/snap")
+    assert counts(spark.read.parquet(f"{scratch}/snap")) == {"a": 3, "b": 1}
