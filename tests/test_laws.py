@@ -132,3 +132,10 @@ def test_analytics_steps_equal_the_separate_jobs(spark, scratch):
                       ("revenue_by_city_sql", sales.revenue_by_city_sql)]:
         written = spark.read.parquet(f"{scratch}/{step}")
         assert as_bag(written.collect()) == as_bag(job(spark, folder).collect())
+
+
+def test_sql_form_registers_its_own_view(spark):
+    sales.revenue_by_city_sql(spark, tables_dir("sf0.001")).collect()
+    assert sales.SALES_VIEW != "orders"
+    assert spark.catalog.tableExists(sales.SALES_VIEW)
+    assert "GROUP BY state, city" in sales.REVENUE_BY_CITY_VIEW_SQL
