@@ -3,7 +3,8 @@
 Lines reference orders by an order id written as text and products by exact product-id text.
 Joins are inner, so lines with a missing order or product drop out (``unmatched_order_lines``
 lists them). The product catalogue is a small dimension and is broadcast after a size check;
-the line-to-order join shuffles both sides on the order id.
+the line-to-order join shuffles both sides on the order id. Reports that only need totals sum
+the line amounts per order before that shuffle.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_day
 from ..operators import sales as ops
 from ..operators.joins import bounded_broadcast, join_lines_orders, join_sales, unmatched_lines
-from ..functions.dates import utc_day
 from ..sources.files import csv_scan_typed, tsv_scan
 from ..sources.schemas import ORDER_SCHEMA
 from ..sources.sinks import csv_sink_single_file
@@ -41,6 +42,7 @@ GROUP BY state, city
 
 
 def sales_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Order lines, order headers and the product catalogue from the stored tables."""
     return (
         read_table(spark, tables_dir, "order_lines"),
         read_table(spark, tables_dir, "shop_orders"),
