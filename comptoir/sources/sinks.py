@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Writer options that keep text exactly as it is (no trimming) and quote RFC 4180 style.
@@ -79,22 +79,30 @@ def publish(
 
 
 def _chunked_by_key(df: DataFrame, key: str, folder_column: str, rows_per_file: int) -> DataFrame:
-    """Rows with a non-null key, a folder column copying it, one (key, chunk) per task.
+    """Rows with a non-null key, a folder column copying it, each (key, chunk) in its own task.
 
     The per-key counts are one small aggregate (one row per key, at most
-    ``MAX_EXPORT_KEYS``); each row then gets a chunk number from a hash of its content, and
-    the shuffle puts each (key, chunk) in one task.
+    ``MAX_EXPORT_KEYS``). A key with ``n`` rows gets ``ceil(n / rows_per_file)`` chunks; each
+    row takes a chunk from a hash of its content, and every (key, chunk) pair is sent to a
+    partition of its own, so each key is written as exactly that many files.
     """
     keyed = df.where(F.col(key).isNotNull()).withColumn(folder_column, F.col(key))
     counts = keyed.groupBy(folder_column).count().limit(MAX_EXPORT_KEYS + 1).collect()
     if len(counts) > MAX_EXPORT_KEYS:
         raise ValueError(f"more than {MAX_EXPORT_KEYS} distinct values of {key}: not an export key")
-    chunks = {row[folder_column]: max(1, math.ceil(row["count"] / rows_per_file)) for row in counts}
-    if not chunks:
+    if not counts:
         return keyed
-    split = F.create_map(*[F.lit(x) for k, n in chunks.items() for x in (k, n)])
-    chunk = F.pmod(F.xxhash64(*df.columns), split[F.col(folder_column)])
-    return keyed.repartition(sum(chunks.values()), F.col(folder_column), chunk)
+    chunks, offsets, total = {}, {}, 0
+    for row in sorted(counts, key=lambda r: r[folder_column]):
+        chunks[row[folder_column]] = max(1, math.ceil(row["count"] / rows_per_file))
+        offsets[row[folder_column]] = total
+        total += chunks[row[folder_column]]
+
+    def lookup(values: dict) -> Column:
+        return F.create_map(*[F.lit(x) for k, n in values.items() for x in (k, n)])[F.col(folder_column)]
+
+    chunk = F.pmod(F.xxhash64(*df.columns), lookup(chunks))
+    return keyed.repartitionById(total, (lookup(offsets) + chunk).cast("int"))
 
 
 def _write_by_key(chunked: DataFrame, path: str, folder_column: str, sep: str) -> None:

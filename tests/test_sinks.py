@@ -51,7 +51,7 @@ def test_large_key_is_split_across_files(spark, scratch):
     sinks.csv_sink_partitioned(df, scratch, "key", folder_column="part", rows_per_file=500)
     hot = data_files(f"{scratch}/part=hot")
     assert len(hot) == 4
-    assert len(data_files(f"{scratch}/part=k1")) == 1
+    assert all(len(data_files(f"{scratch}/part=k{i}")) == 1 for i in range(7))
     back = files.csv_scan(spark, f"{scratch}/part=*", sep=";", schema="id long, key string", recursiveFileLookup="true")
     assert as_bag(back.collect()) == as_bag(df.collect())
 
