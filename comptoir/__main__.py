@@ -3,6 +3,7 @@
     python -m comptoir list
     python -m comptoir run revenue_by_city /data/tables --output /data/reports/revenue
     python -m comptoir run word_count /data/tables --show 20
+    python -m comptoir run department_addresses /data/tables --param department=13 --show 5
 
 Under ``spark-submit`` the session takes the cluster's settings; the job's result is written
 as Parquet (or CSV with ``--format csv``) by a distributed write.
@@ -11,6 +12,7 @@ as Parquet (or CSV with ``--format csv``) by a distributed write.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from .plans import addresses, analytics, invoices, lists, orders, phones, products, sales, text
@@ -39,6 +41,23 @@ JOBS = {
 }
 
 
+def job_parameters(job, pairs: list[str]) -> dict:
+    """``name=value`` pairs as keyword arguments, each converted to its default's type."""
+    defaults = {
+        name: p.default
+        for name, p in list(inspect.signature(job).parameters.items())[2:]
+        if p.default is not inspect.Parameter.empty
+    }
+    params = {}
+    for pair in pairs:
+        name, _, value = pair.partition("=")
+        if name not in defaults:
+            raise SystemExit(f"{job.__name__} has no parameter {name!r}; it takes {sorted(defaults)}")
+        default = defaults[name]
+        params[name] = type(default)(value) if isinstance(default, (int, float, str)) else value
+    return params
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m comptoir", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True)
@@ -50,6 +69,8 @@ def main(argv: list[str] | None = None) -> int:
     target.add_argument("--output", help="folder to write the result to (replaced)")
     target.add_argument("--show", type=int, metavar="N", help="print N rows instead of writing")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                     help="a job parameter, such as department=13 or k=20 (repeatable)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -59,7 +80,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"comptoir {args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables_dir)
+    job = JOBS[args.job]
+    result = job(spark, args.tables_dir, **job_parameters(job, args.param))
     if args.show is not None:
         result.show(args.show, truncate=False)
     else:
