@@ -117,6 +117,12 @@ def _write_by_key(chunked: DataFrame, path: str, folder_column: str, sep: str) -
     )
 
 
+def as_tuple_lines(df: DataFrame) -> DataFrame:
+    """Each row written as one ``(a,b,c)`` text line, nulls as ``null``, without escaping."""
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in df.columns]
+    return df.select(F.concat(F.lit("("), F.concat_ws(",", *fields), F.lit(")")).alias("value"))
+
+
 def text_sink(lines: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a one-column text DataFrame as plain text, one row per line.
 

@@ -118,3 +118,13 @@ def test_address_file_to_department_exports(spark, scratch):
     assert sorted(r.code_department for r in returned.collect()) == ["01", "75"]
     for target in ("a", "b"):
         assert as_bag(addresses.read_department_export(spark, f"{scratch}/{target}").collect()) == as_bag(returned.collect())
+
+
+def test_rows_as_tuple_lines(spark, scratch):
+    from comptoir.sources.sinks import as_tuple_lines, text_sink
+
+    # Made-up names and marks for the test.
+    rows = spark.createDataFrame([("Julien", "Math", 15), ("Aline", None, 17)], "n string, s string, m int")
+    text_sink(as_tuple_lines(rows), f"{scratch}/t", single_file=True)
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/t").collect()) == ["(Aline,null,17)", "(Julien,Math,15)"]
+    assert len(data_files(f"{scratch}/t")) == 1
