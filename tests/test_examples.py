@@ -87,3 +87,15 @@ def test_lines_without_integer_order_id_are_reported(spark):
         elif i % 4 == 0:
             want[str(i)] = "no_product"
     assert got == want
+
+
+def test_projection_with_spaced_names_and_a_repeated_column(spark):
+    lines = spark.createDataFrame([("536365", "0", "85123A")], "InvoiceNo string, _c0 string, StockCode string")
+    out = relational.project_alias(
+        lines, [("InvoiceNo", "InvoiceNo"), ("_c0", "ID du client"), ("StockCode", "Code de la marchandise"),
+                ("InvoiceNo", "ID  de la commande")])
+    assert out.columns == ["InvoiceNo", "ID du client", "Code de la marchandise", "ID  de la commande"]
+    assert tuple(out.first()) == ("536365", "0", "85123A", "536365")
+    renamed = relational.rename_columns(lines, {"_c0": "ID_client"})
+    assert renamed.columns == ["InvoiceNo", "ID_client", "StockCode"]
+    assert relational.constant_column(lines, "valeur_constante").first().valeur_constante == 50
