@@ -8,7 +8,8 @@ The package is organised by layer:
 * ``plans``      - the named jobs, each a function of ``(spark, tables_dir)``
 * ``streaming``  - incremental versions of the ingest and counting jobs
 
-Every function works on whatever session the caller owns; nothing here creates one.
+Every function works on whatever session the caller owns; only the command-line runner
+(``python -m comptoir``) creates one.
 """
 
 __version__ = "0.1.0"
