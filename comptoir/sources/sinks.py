@@ -83,8 +83,11 @@ def _chunked_by_key(df: DataFrame, key: str, folder_column: str, rows_per_file:
 
     The per-key counts are one small aggregate (one row per key, at most
     ``MAX_EXPORT_KEYS``). A key with ``n`` rows gets ``ceil(n / rows_per_file)`` chunks; each
-    row takes a chunk from a hash of its content, and every (key, chunk) pair is sent to a
-    partition of its own, so each key is written as exactly that many files.
+    row takes a chunk from a hash of its position in the input (not of its content, so a key
+    made of many copies of one row is still spread over its chunks), and every (key, chunk)
+    pair is sent to a partition of its own, so each key is written as exactly that many files.
+    A position depends only on the input partition and the row's place in it, so a recomputed
+    input partition sends every row to the same chunk again.
     """
     keyed = df.where(F.col(key).isNotNull()).withColumn(folder_column, F.col(key))
     counts = keyed.groupBy(folder_column).count().limit(MAX_EXPORT_KEYS + 1).collect()
@@ -101,8 +104,13 @@ def _chunked_by_key(df: DataFrame, key: str, folder_column: str, rows_per_file:
     def lookup(values: dict) -> Column:
         return F.create_map(*[F.lit(x) for k, n in values.items() for x in (k, n)])[F.col(folder_column)]
 
-    chunk = F.pmod(F.xxhash64(*df.columns), lookup(chunks))
-    return keyed.repartitionById(total, (lookup(offsets) + chunk).cast("int"))
+    chunk = F.pmod(F.xxhash64(F.col("_row")), lookup(chunks))
+    return (
+        keyed.withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_chunk", (lookup(offsets) + chunk).cast("int"))
+        .repartitionById(total, F.col("_chunk"))
+        .drop("_row", "_chunk")
+    )
 
 
 def _write_by_key(chunked: DataFrame, path: str, folder_column: str, sep: str) -> None:

@@ -56,6 +56,17 @@ def test_large_key_is_split_across_files(spark, scratch):
     assert as_bag(back.collect()) == as_bag(df.collect())
 
 
+def test_key_made_of_copies_is_split_across_files(spark, scratch):
+    # Made-up rows: the hot key is 2000 copies of one row, a third of all rows plus more.
+    rows = [(1, "hot")] * 2000 + [(i, f"k{i % 7}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "id long, key string").repartition(6)
+    sinks.csv_sink_partitioned(df, scratch, "key", folder_column="part", rows_per_file=500)
+    hot = data_files(f"{scratch}/part=hot")
+    assert len(hot) == 4
+    back = files.csv_scan(spark, f"{scratch}/part=*", sep=";", schema="id long, key string", recursiveFileLookup="true")
+    assert as_bag(back.collect()) == as_bag(df.collect())
+
+
 def test_single_file_csv_replaces_folder(spark, scratch):
     target = f"{scratch}/report"
     rows = sales.state_sales_csv_export(spark, tables_dir("sf0.01"), target)
