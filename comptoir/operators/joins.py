@@ -67,8 +67,9 @@ def unmatched_lines(
     One pass over the lines: each is looked up in the distinct order ids and the distinct
     product ids, so repeated order or product rows never multiply a line. Lines whose order
     id is not an integer cannot match; rather than sending all of them to the one task that
-    would receive a null key, they get a key from a hash of the line, flagged so that it
-    never equals a real order id, which spreads them over all tasks.
+    would receive a null key, they get a key from a hash of the line's position in the input
+    (so even many copies of one line spread out), flagged so that it never equals a real
+    order id, which spreads them over all tasks.
     """
     order_ids = orders.select(
         F.lit(True).alias("_valid_key"), F.col("orderid").alias("_order_key"), F.lit(True).alias("_has_order")
@@ -78,10 +79,11 @@ def unmatched_lines(
     )
     key = whole_number(F.col("orderid"))
     flagged = (
-        lines.withColumns(
+        lines.withColumn("_row", F.monotonically_increasing_id())
+        .withColumns(
             {
                 "_valid_key": key.isNotNull(),
-                "_order_key": F.coalesce(key, F.xxhash64(*lines.columns)),
+                "_order_key": F.coalesce(key, F.xxhash64(F.col("_row"))),
             }
         )
         .join(order_ids, ["_valid_key", "_order_key"], "left")

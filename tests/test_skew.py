@@ -15,6 +15,7 @@ from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from comptoir.plans import sales
 from comptoir.sources.schemas import TABLE_SCHEMAS
@@ -177,3 +178,19 @@ def test_hot_order_unmatched_lines(spark, folder):
     with settings(spark, SKEW_SPLITTING):
         got = Counter((row.orderlineid, row.reason) for row in sales.unmatched_order_lines(spark, folder).collect())
     assert got == want
+
+
+def test_copies_of_a_line_without_order_spread_over_tasks(spark, tmp_path):
+    # Made-up lines: 1500 copies of one line whose order id is not a number.
+    folder = str(tmp_path)
+    orders, products, lines = made_up_tables()
+    bad = ("L-bad", "n/a", "P1", "2024-02-01", "1.0", "1", "2.50")
+    tables = {"shop_orders": orders, "product_catalog": products, "order_lines": lines[:1500] + [bad] * 1500}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).repartition(4).write.parquet(f"{folder}/{name}.parquet")
+    # Skew splitting off: the join key alone must spread the copies.
+    with settings(spark, {**SKEW_SPLITTING, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        unmatched = sales.unmatched_order_lines(spark, folder).withColumn("task", F.spark_partition_id())
+        tasks = Counter(r.task for r in unmatched.where(F.col("orderlineid") == "L-bad").collect())
+    assert sum(tasks.values()) == 1500
+    assert len(tasks) > 1
