@@ -69,7 +69,9 @@ def unmatched_lines(
     id is not an integer cannot match; rather than sending all of them to the one task that
     would receive a null key, they get a key from a hash of the line's position in the input
     (so even many copies of one line spread out), flagged so that it never equals a real
-    order id, which spreads them over all tasks.
+    order id, which spreads them over all tasks. Such keys match nothing, so where a line
+    lands never changes its result; lines read from files get the same positions again when
+    a task is recomputed.
     """
     order_ids = orders.select(
         F.lit(True).alias("_valid_key"), F.col("orderid").alias("_order_key"), F.lit(True).alias("_has_order")

@@ -86,8 +86,10 @@ def _chunked_by_key(df: DataFrame, key: str, folder_column: str, rows_per_file:
     row takes a chunk from a hash of its position in the input (not of its content, so a key
     made of many copies of one row is still spread over its chunks), and every (key, chunk)
     pair is sent to a partition of its own, so each key is written as exactly that many files.
-    A position depends only on the input partition and the row's place in it, so a recomputed
-    input partition sends every row to the same chunk again.
+    Rows are numbered after a sort by all columns within their input partition, so a
+    partition recomputed after an executor loss, even one whose rows arrive in another order
+    from an earlier shuffle, numbers them the same way and sends each row to the same chunk
+    again (rows that tie are identical). The sort is local: no shuffle.
     """
     keyed = df.where(F.col(key).isNotNull()).withColumn(folder_column, F.col(key))
     counts = keyed.groupBy(folder_column).count().limit(MAX_EXPORT_KEYS + 1).collect()
@@ -106,7 +108,8 @@ def _chunked_by_key(df: DataFrame, key: str, folder_column: str, rows_per_file:
 
     chunk = F.pmod(F.xxhash64(F.col("_row")), lookup(chunks))
     return (
-        keyed.withColumn("_row", F.monotonically_increasing_id())
+        keyed.sortWithinPartitions(*df.columns)
+        .withColumn("_row", F.monotonically_increasing_id())
         .withColumn("_chunk", (lookup(offsets) + chunk).cast("int"))
         .repartitionById(total, F.col("_chunk"))
         .drop("_row", "_chunk")
