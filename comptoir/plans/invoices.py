@@ -192,6 +192,18 @@ def invoice_country_net_income(spark: SparkSession, tables_dir: str) -> DataFram
     return totals_by(invoice_enrichment(spark, tables_dir), "Country", with_reduction=False)
 
 
+def invoice_monthly_net_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, amounts, discounts and net income per calendar month of the invoice date.
+
+    The month is the first day of the month of the invoice day, in either delivered date
+    form; lines whose date cannot be read are totalled under a null month, so every line is
+    counted once.
+    """
+    enriched = invoice_enrichment(spark, tables_dir)
+    month = F.trunc(dates.parse_any_day(F.col("InvoiceDate")), "month")
+    return totals_by(enriched.withColumn("month", month), "month", with_reduction=True)
+
+
 def invoice_file_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late invoice lines arrive: per daily file, lines dated before the file's day."""
     return file_lateness(invoice_lines(spark, tables_dir))
@@ -280,6 +292,22 @@ FROM invoice_lines
 GROUP BY 1, 2
 """
 
+# Invoice day in either delivered form: ISO 'yyyy-MM-dd' or US 'M/d/yyyy', each optionally with a time.
+_ANY_INVOICE_DAY_SQL = (
+    f"COALESCE({_INVOICE_DAY_SQL}, "
+    "CASE WHEN regexp_matches(InvoiceDate, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}([ \\t\\n\\r\\f]|$)') "
+    "THEN CAST(TRY_STRPTIME(split_part(InvoiceDate, ' ', 1), '%m/%d/%Y') AS DATE) END)"
+)
+
+INVOICE_MONTHLY_NET_INCOME_SQL = f"""
+SELECT month, COUNT(*) AS lines,
+       CAST(SUM(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_amount,
+       CAST(SUM(reduction) AS BIGINT) AS reduction,
+       CAST(SUM(CAST(net_income AS DECIMAL(18, 2))) AS DOUBLE) AS net_income
+FROM (SELECT *, CAST(date_trunc('month', {_ANY_INVOICE_DAY_SQL}) AS DATE) AS month FROM ({_ENRICHED_SQL}))
+GROUP BY month
+"""
+
 INVOICE_FILE_LATENESS_SQL = f"""
 SELECT file_name, file_day, COUNT(*) AS lines, COUNT(invoice_day) AS dated_lines,
        COUNT(*) FILTER (WHERE date_diff('day', invoice_day, file_day) >= 1) AS late_lines,
@@ -289,10 +317,7 @@ FROM (
   SELECT file_name,
          CASE WHEN regexp_full_match(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\.csv')
               THEN TRY_CAST(substr(file_name, 1, 10) AS DATE) END AS file_day,
-         COALESCE({_INVOICE_DAY_SQL},
-                  CASE WHEN regexp_matches(InvoiceDate, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}([ \\t\\n\\r\\f]|$)')
-                       THEN CAST(TRY_STRPTIME(split_part(InvoiceDate, ' ', 1), '%m/%d/%Y') AS DATE) END)
-           AS invoice_day
+         {_ANY_INVOICE_DAY_SQL} AS invoice_day
   FROM invoice_lines
 )
 GROUP BY file_name, file_day

@@ -139,3 +139,18 @@ def test_sql_form_registers_its_own_view(spark):
     assert sales.SALES_VIEW != "orders"
     assert spark.catalog.tableExists(sales.SALES_VIEW)
     assert "GROUP BY state, city" in sales.REVENUE_BY_CITY_VIEW_SQL
+
+
+def test_monthly_totals_add_up_to_daily_file_totals(spark, folder):
+    def overall(df):
+        row = df.agg(
+            F.sum("lines").alias("lines"),
+            F.sum(F.col("total_amount").cast("decimal(38,2)")).alias("total_amount"),
+            F.sum("reduction").alias("reduction"),
+            F.sum(F.col("net_income").cast("decimal(38,2)")).alias("net_income"),
+        ).first()
+        return row.asDict()
+
+    monthly = invoices.invoice_monthly_net_income(spark, folder)
+    assert overall(monthly) == overall(invoices.invoice_daily_net_income(spark, folder))
+    assert monthly.select("month").distinct().count() == monthly.count()
