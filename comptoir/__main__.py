@@ -23,7 +23,7 @@ JOBS = {
         invoices.invoice_enrichment, invoices.invoice_not_reduced, invoices.invoice_calendar_features,
         invoices.daily_files_union, invoices.invoice_daily_net_income, invoices.invoice_country_net_income,
         invoices.invoice_file_lateness, invoices.invoice_country_variants, invoices.invoice_row_count,
-        invoices.invoice_monthly_net_income,
+        invoices.invoice_monthly_net_income, invoices.country_canonical_totals,
         orders.order_time_buckets, orders.order_calendar_features, orders.order_revenue_by_quarter,
         orders.order_bucket_totals, orders.order_revenue_by_city, orders.first_orders, orders.orders_empty,
         sales.sales_lines_joined, sales.lines_join_orders, sales.unmatched_order_lines, sales.revenue_by_city,

@@ -136,8 +136,38 @@ def country_variants(lines: DataFrame) -> DataFrame:
     'usa'. The report shows which spellings reach the files and how often, before any of them
     is merged.
     """
-    key = F.lower(F.regexp_replace(F.col("Country"), r"[. \t\n\r\f]", ""))
-    return lines.groupBy(key.alias("country_key"), "Country").agg(F.count(F.lit(1)).alias("lines"))
+    return lines.groupBy(country_key(F.col("Country")).alias("country_key"), "Country").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+
+
+def country_key(country: Column) -> Column:
+    """A written country with case, dots and blanks ignored: the key its spellings share."""
+    return F.lower(F.regexp_replace(country, r"[. \t\n\r\f]", ""))
+
+
+def canonical_country_totals(enriched: DataFrame) -> DataFrame:
+    """Lines, amounts and net income per country, its written spellings merged.
+
+    Spellings sharing a :func:`country_key` count as one country, named by its most frequent
+    spelling (the smallest one on a tie); ``variants`` tells how many spellings were merged.
+    Lines are first summed per (key, spelling), with partial aggregation before the shuffle,
+    so a country holding a large share of the lines costs one row per task; the second step
+    works on those few rows.
+    """
+    per_spelling = enriched.groupBy(country_key(F.col("Country")).alias("country_key"), "Country").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("total_amount").cast("decimal(18,2)")).alias("amount"),
+        F.sum(F.col("net_income").cast("decimal(18,2)")).alias("net"),
+    )
+    most_frequent_first = F.struct((-F.col("lines")).alias("fewer"), F.col("Country").alias("spelling"))
+    return per_spelling.groupBy("country_key").agg(
+        F.min_by("Country", most_frequent_first).alias("Country"),
+        F.count(F.lit(1)).alias("variants"),
+        F.sum("lines").alias("lines"),
+        money_sum(F.col("amount")).alias("total_amount"),
+        money_sum(F.col("net")).alias("net_income"),
+    )
 
 
 # ---- named jobs -------------------------------------------------------------------------
@@ -214,6 +244,11 @@ def invoice_country_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return country_variants(invoice_lines(spark, tables_dir))
 
 
+def country_canonical_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, amounts and net income per country, spelling variants merged under one name."""
+    return canonical_country_totals(invoice_enrichment(spark, tables_dir))
+
+
 def invoice_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of appended invoice lines."""
     return row_count(invoice_lines(spark, tables_dir))
@@ -292,6 +327,22 @@ FROM invoice_lines
 GROUP BY 1, 2
 """
 
+COUNTRY_CANONICAL_TOTALS_SQL = f"""
+SELECT country_key,
+       first(Country ORDER BY lines DESC, Country) AS Country,
+       COUNT(*) AS variants,
+       CAST(SUM(lines) AS BIGINT) AS lines,
+       CAST(SUM(amount) AS DOUBLE) AS total_amount,
+       CAST(SUM(net) AS DOUBLE) AS net_income
+FROM (
+  SELECT lower(regexp_replace(Country, '[. \t\n\r\f]', '', 'g')) AS country_key, Country, COUNT(*) AS lines,
+         SUM(CAST(total_amount AS DECIMAL(18, 2))) AS amount, SUM(CAST(net_income AS DECIMAL(18, 2))) AS net
+  FROM ({_ENRICHED_SQL})
+  GROUP BY 1, 2
+)
+GROUP BY country_key
+"""
+
 # Invoice day in either delivered form: ISO 'yyyy-MM-dd' or US 'M/d/yyyy', each optionally with a time.
 _ANY_INVOICE_DAY_SQL = (
     f"COALESCE({_INVOICE_DAY_SQL}, "

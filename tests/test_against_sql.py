@@ -22,6 +22,7 @@ CASES = [
     (invoices.invoice_daily_net_income, invoices.INVOICE_DAILY_NET_INCOME_SQL),
     (invoices.invoice_country_net_income, invoices.INVOICE_COUNTRY_NET_INCOME_SQL),
     (invoices.invoice_monthly_net_income, invoices.INVOICE_MONTHLY_NET_INCOME_SQL),
+    (invoices.country_canonical_totals, invoices.COUNTRY_CANONICAL_TOTALS_SQL),
     (invoices.invoice_row_count, invoices.ROW_COUNT_SQL),
     (invoices.invoice_file_lateness, invoices.INVOICE_FILE_LATENESS_SQL),
     (invoices.invoice_country_variants, invoices.INVOICE_COUNTRY_VARIANTS_SQL),
