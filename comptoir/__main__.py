@@ -25,7 +25,7 @@ JOBS = {
         invoices.invoice_file_lateness, invoices.invoice_country_variants, invoices.invoice_row_count,
         invoices.invoice_monthly_net_income, invoices.country_canonical_totals,
         orders.order_time_buckets, orders.order_calendar_features, orders.order_revenue_by_quarter,
-        orders.order_bucket_totals, orders.order_revenue_by_city, orders.first_orders, orders.orders_empty,
+        orders.order_bucket_totals, orders.customer_order_summary, orders.order_revenue_by_city, orders.first_orders, orders.orders_empty,
         sales.sales_lines_joined, sales.lines_join_orders, sales.unmatched_order_lines, sales.revenue_by_city,
         sales.revenue_by_city_sql, sales.state_revenue_totals, sales.revenue_by_product_group,
         sales.state_sales_window, sales.state_sales_csv_export, sales.order_ship_delays,

@@ -65,6 +65,22 @@ def revenue_by_quarter(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_summary(orders: DataFrame) -> DataFrame:
+    """Per customer: order rows, units, exact order value and the first and last order time.
+
+    Repeated order rows count each time, as in the other order reports. Grouping is partially
+    aggregated before the shuffle, so a customer with a large share of the orders costs one
+    row per task.
+    """
+    return orders.groupBy("customerid").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("numunits").alias("units"),
+        money_sum(cents(F.col("totalprice"))).alias("totalprice"),
+        F.min("orderdate").alias("first_order"),
+        F.max("orderdate").alias("last_order"),
+    )
+
+
 def bucket_totals(orders: DataFrame, size: str = "10 minutes") -> DataFrame:
     """Orders and exact order value per epoch-aligned time bucket (undated orders left out)."""
     bucket = dates.time_bucket(F.col("orderdate"), size)
@@ -98,6 +114,11 @@ def order_revenue_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_by_quarter(orders_table(spark, tables_dir))
 
 
+def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, units, value and first and last order time of every customer."""
+    return customer_summary(orders_table(spark, tables_dir))
+
+
 def order_bucket_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and value per ten-minute bucket over the whole order table."""
     return bucket_totals(orders_table(spark, tables_dir))
@@ -152,6 +173,14 @@ FROM (SELECT *, {_ORDER_DAY_SQL} AS d FROM shop_orders)
 GROUP BY 1, 2
 """
 
+CUSTOMER_ORDER_SUMMARY_SQL = """
+SELECT customerid, COUNT(*) AS orders, CAST(SUM(numunits) AS BIGINT) AS units,
+       CAST(SUM(CAST(totalprice AS DECIMAL(18, 2))) AS DOUBLE) AS totalprice,
+       MIN(orderdate) AS first_order, MAX(orderdate) AS last_order
+FROM shop_orders
+GROUP BY customerid
+"""
+
 ORDER_BUCKET_TOTALS_SQL = """
 SELECT to_timestamp(floor(epoch(orderdate) / 600) * 600) AS start,
        to_timestamp(floor(epoch(orderdate) / 600) * 600 + 600) AS "end",

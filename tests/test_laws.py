@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comptoir.operators import relational, text as text_ops
-from comptoir.plans import addresses, invoices, phones, sales, text
+from comptoir.plans import addresses, invoices, orders, phones, sales, text
 
 from .conftest import as_bag, tables_dir
 
@@ -154,3 +154,12 @@ def test_monthly_totals_add_up_to_daily_file_totals(spark, folder):
     monthly = invoices.invoice_monthly_net_income(spark, folder)
     assert overall(monthly) == overall(invoices.invoice_daily_net_income(spark, folder))
     assert monthly.select("month").distinct().count() == monthly.count()
+
+
+def test_customer_summaries_cover_every_order(spark, folder):
+    summary = orders.customer_order_summary(spark, folder)
+    by_quarter = orders.order_revenue_by_quarter(spark, folder)
+    total = orders.orders_table(spark, folder).count()
+    assert summary.agg(F.sum("orders")).first()[0] == total == by_quarter.agg(F.sum("orders")).first()[0]
+    assert summary.select("customerid").distinct().count() == summary.count()
+    assert summary.where(F.col("first_order") > F.col("last_order")).count() == 0
