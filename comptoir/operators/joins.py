@@ -67,11 +67,11 @@ def unmatched_lines(
     One pass over the lines: each is looked up in the distinct order ids and the distinct
     product ids, so repeated order or product rows never multiply a line. Lines whose order
     id is not an integer cannot match; rather than sending all of them to the one task that
-    would receive a null key, they get a key from a hash of the line's position in the input
-    (so even many copies of one line spread out), flagged so that it never equals a real
-    order id, which spreads them over all tasks. Such keys match nothing, so where a line
-    lands never changes its result; lines read from files get the same positions again when
-    a task is recomputed.
+    would receive a null key, they get a key from a hash of the line and the number of the
+    input partition holding it, flagged so that it never equals a real order id, which
+    spreads them over all tasks. Copies of one line share a key only within one input
+    partition, so even a line repeated across a third of the table is spread out; a
+    recomputed partition keeps its number and its rows, so every line gets the same key again.
     """
     order_ids = orders.select(
         F.lit(True).alias("_valid_key"), F.col("orderid").alias("_order_key"), F.lit(True).alias("_has_order")
@@ -81,11 +81,11 @@ def unmatched_lines(
     )
     key = whole_number(F.col("orderid"))
     flagged = (
-        lines.withColumn("_row", F.monotonically_increasing_id())
+        lines.withColumn("_part", F.spark_partition_id())
         .withColumns(
             {
                 "_valid_key": key.isNotNull(),
-                "_order_key": F.coalesce(key, F.xxhash64(F.col("_row"))),
+                "_order_key": F.coalesce(key, F.xxhash64(*lines.columns, F.col("_part"))),
             }
         )
         .join(order_ids, ["_valid_key", "_order_key"], "left")
