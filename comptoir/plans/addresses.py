@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ..functions.addresses import department_code, source_label
+from ..functions.addresses import department_code, department_postal_codes, source_label
 from ..operators.relational import distinct_non_null, keep_equal, keep_not_null
 from ..session import run_folder
 from ..sources.files import csv_scan
@@ -85,8 +85,16 @@ def address_department_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def department_addresses(spark: SparkSession, tables_dir: str, department: str = "75") -> DataFrame:
-    """The labelled addresses of one department."""
-    return keep_equal(address_labelling(spark, tables_dir), "code_department", department)
+    """The labelled addresses of one department.
+
+    Beside the exact test on the department code, a range test on the stored postal code
+    reaches the Parquet reader, which then skips row groups holding other departments.
+    """
+    addresses = read_table(spark, tables_dir, "addresses")
+    postal_range = department_postal_codes(F.col("code_postal"), department)
+    if postal_range is not None:
+        addresses = addresses.where(postal_range)
+    return keep_equal(label_addresses(addresses), "code_department", department)
 
 
 def department_export_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

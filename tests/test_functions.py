@@ -189,3 +189,25 @@ def test_default_phone_rule_ships_without_the_package(tmp_path):
     out = subprocess.run([sys.executable, "-c", code, str(blob)], cwd=tmp_path, env=env,
                          capture_output=True, text=True, check=True)
     assert out.stdout.split() == ["True", "False"]
+
+
+def test_postal_range_admits_every_code_of_its_department(spark):
+    codes = (
+        list(range(-1200, 1200, 7))
+        + list(range(1000, 100_000, 37))
+        + [99_999, 100_000, 750_001, 1_999_999, 2**31 - 1, -(2**31), -99_999, None]
+    )
+    df = spark.createDataFrame([(c,) for c in codes], "code int")
+    department = addresses.department_code(F.col("code"))
+    admitted = None
+    for number in range(100):
+        name = f"{number:02d}"
+        admitted = (admitted if admitted is not None else F).when(
+            department == name, addresses.department_postal_codes(F.col("code"), name)
+        )
+    missed = df.where(department.rlike("^[0-9]{2}$") & ~admitted.otherwise(True))
+    assert missed.collect() == []
+    # The range is narrow where it can be: department 75 rejects codes of other departments.
+    narrow = df.where(addresses.department_postal_codes(F.col("code"), "75") & (department != "75"))
+    assert narrow.where(F.col("code") < 100_000).collect() == []
+    assert addresses.department_postal_codes(F.col("code"), "2A") is None
