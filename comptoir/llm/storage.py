@@ -1,0 +1,17 @@
+"""Tables that cut a job's lineage, kept where every executor can read them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from comptoir.session import run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the session's shared folder and read it back.
+
+    Nothing is computed twice, and a lost executor costs at most a new read.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
