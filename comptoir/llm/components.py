@@ -1,0 +1,32 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from comptoir.llm.storage import stored
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Per node of ``edges`` (a, b): node and component, its smallest node.
+
+    Every round hangs each node's larger neighbours, then its smaller ones, onto its smallest
+    neighbour, so that long chains fold up in a logarithmic number of rounds.
+    """
+    links = stored(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node > root").distinct(), "links")
+    while True:
+        both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        lowest = both.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))
+        upper = both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        upper = stored(upper.distinct(), "links")
+        lowest = upper.groupBy("node").agg(F.min("root").alias("low"))
+        lower = upper.join(lowest, "node").where("root > low").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        folded = stored(lower.unionByName(lowest.select("node", F.col("low").alias("root"))).distinct(), "links")
+        # done once no node has two roots and no root hangs on another
+        open_ends = folded.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node").unionByName(
+            folded.select("node").join(folded.select(F.col("root").alias("node")), "node", "left_semi"))
+        links = folded
+        if not open_ends.take(1):
+            roots = links.select(F.col("root").alias("node")).distinct()
+            return links.select("node", F.col("root").alias("component")).unionByName(roots.select("node", F.col("node").alias("component")))
