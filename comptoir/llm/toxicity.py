@@ -239,6 +239,18 @@ def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     return rows.mapInArrow(judge, "doc_id long, score double")
 
 
+def leave_out_toxic(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
+    """The documents that score below 0.5, with their own columns; texts stay in their task."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch):
+                yield rows.filter(pa.array(sent.value.scores(rows["text"]) < 0.5)) if sent.value else rows
+
+    return docs.mapInArrow(select, docs.schema)
+
+
 def with_labels(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """Text of the labelled documents with their label; rows of ``labels`` that agree count once."""
     known = labels.where(F.col(label).isNotNull()).select("doc_id", label).distinct()
