@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from comptoir.llm.words import slices, text_bytes
 from comptoir.sources.tables import read_table
@@ -260,7 +261,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
                 yield pa.record_batch([*rows.columns, column], names=[*rows.schema.names, "pieces"])
 
     docs = docs.drop("pieces").withColumn("text", F.col("text").cast("string"))
-    return docs.mapInArrow(work, docs.schema.add("pieces", "array<int>"))
+    return docs.mapInArrow(work, docs.schema.add("pieces", ArrayType(IntegerType())))
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
