@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from comptoir.llm.words import slices, text_bytes
 from comptoir.sources.tables import read_table
@@ -261,7 +261,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
                 yield pa.record_batch([*rows.columns, column], names=[*rows.schema.names, "pieces"])
 
     docs = docs.drop("pieces").withColumn("text", F.col("text").cast("string"))
-    return docs.mapInArrow(work, docs.schema.add("pieces", ArrayType(IntegerType())))
+    return docs.mapInArrow(work, StructType([*docs.schema, StructField("pieces", ArrayType(IntegerType()))]))
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -274,7 +274,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
     encoded = encoded.drop("decoded")
-    return encoded.mapInArrow(work, encoded.schema.add("decoded", "string"))
+    return encoded.mapInArrow(work, StructType([*encoded.schema, StructField("decoded", StringType())]))
 
 
 def model_path(tokenizer_dir: str | None = None) -> str:
