@@ -13,19 +13,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
-ISO_DAY_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(\s|\z)"
+TIME_OF_DAY = r"(\s+([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?)?\s*\z"
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + TIME_OF_DAY
 ISO_SECOND = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def parse_iso_date(text: Column) -> Column:
     """Calendar day of text written 'yyyy-MM-dd', optionally followed by a time; else null."""
-    return F.when(text.rlike(ISO_DAY_PREFIX), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(text.rlike(ISO_DAY), F.substring(text, 1, 10).try_cast("date"))
 
 
 def parse_us_date(text: Column) -> Column:
     """Calendar day of text written 'M/d/yyyy', optionally followed by a time; else null."""
     return F.when(
-        text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(\s|\z)"),
+        text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + TIME_OF_DAY),
         F.try_to_date(F.substring_index(text, " ", 1), "M/d/yyyy"),
     )
 
@@ -68,9 +69,9 @@ def shift_days(day: Column, days: int = 30) -> Column:
 
 
 def as_day(value: dt.date | str | Column | None) -> Column:
-    """A day given as a date, ISO text or column; ``None`` means the current date of the run."""
+    """A day given as a date, ISO text or column; ``None`` means the UTC day of the run."""
     if value is None:
-        return F.current_date()
+        return utc_day(F.current_timestamp())
     if isinstance(value, Column):
         return value
     return F.lit(value if isinstance(value, str) else value.isoformat()).cast("date")

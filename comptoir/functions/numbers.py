@@ -12,8 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Parsed quantities and prices: 12 integer digits and 6 decimals; their product fits decimal(37,12).
+# Parsed quantities and prices of ordinary size; their product fits decimal(37,12).
 AMOUNT_TYPE = DecimalType(18, 6)
+ORDINARY = r"^[+-]?[0-9]{1,12}([.][0-9]{0,6})?$"
+# All others: 26 integer digits and 12 decimals.
+WIDE_TYPE = DecimalType(38, 12)
 # Money already held as a double with two decimals (order totals).
 CENTS_TYPE = DecimalType(18, 2)
 
@@ -38,8 +41,13 @@ def whole_number(text: Column, kind: str = "bigint") -> Column:
 
 
 def line_amount(quantity: Column, price: Column, scale: int = 2) -> Column:
-    """Quantity times price, rounded half away from zero to ``scale`` places, as a decimal."""
-    return F.round(exact_decimal(quantity) * exact_decimal(price), scale)
+    """Quantity times price, rounded half away from zero to ``scale`` places, as a decimal.
+
+    Numbers too large or too fine for the fast type take a wider one.
+    """
+    ordinary = F.trim(quantity).rlike(ORDINARY) & F.trim(price).rlike(ORDINARY)
+    wide = F.try_multiply(F.trim(quantity).try_cast(WIDE_TYPE), F.trim(price).try_cast(WIDE_TYPE))
+    return F.when(ordinary, F.round(exact_decimal(quantity) * exact_decimal(price), scale)).otherwise(F.round(wide, scale))
 
 
 def cents(value: Column) -> Column:

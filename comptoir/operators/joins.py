@@ -14,12 +14,10 @@ BROADCAST_MAX_ROWS = 200_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it provably has at most ``max_rows`` rows.
 
-    The check asks whether any row lies past the first ``max_rows``; Spark scans partitions
-    incrementally for it, so the check reads at most ``max_rows + 1`` rows. A larger table is
-    returned unmarked and is joined by a shuffle, where adaptive execution still splits
-    skewed keys.
+    The check is a count, to which every task adds one number. A larger table is returned
+    unmarked and is joined by a shuffle, where adaptive execution still splits skewed keys.
     """
-    fits = df.offset(max_rows).isEmpty()
+    fits = df.count() <= max_rows
     return F.broadcast(df) if fits else df
 
 

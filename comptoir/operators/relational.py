@@ -20,11 +20,10 @@ def first_rows(df: DataFrame, n: int = 15, order_by: str | Column | None = None)
 def is_empty(df: DataFrame) -> DataFrame:
     """One row, ``empty``: whether ``df`` has no rows.
 
-    Planned as an EXISTS subquery, which Spark runs as a one-row limit: it reads one partition
-    first and widens the search only while no row has been found, so a non-empty table costs
-    about one task and no column is read.
+    Spark reads one partition first and widens the search only while no row has been found, so a
+    table with rows costs about one task.
     """
-    return df.sparkSession.range(1).select((~df.exists()).alias("empty"))
+    return df.sparkSession.range(1).select(F.lit(not df.select(F.lit(1)).take(1)).alias("empty"))
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

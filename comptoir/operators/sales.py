@@ -130,7 +130,7 @@ def state_sales_window(
     """
     totals = (revenue_by_state(sales) if totals is None else totals).withColumnRenamed("state", "_total_state")
     if states is not None:
-        if states.select("state").distinct().offset(max_states).isEmpty():
+        if states.select("state").distinct().count() <= max_states:
             totals = F.broadcast(totals)
     joined = sales.join(totals, sales["state"].eqNullSafe(totals["_total_state"]), "inner")
     return joined.select("orderlineid", "zipcode", "PRODUCTGROUPNAME", "state", "ventes_dep")

@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +40,8 @@ STEPS = [
 
 def _written(spark: SparkSession, path: str) -> bool:
     """Whether a committed Parquet table is already at ``path`` (an earlier, interrupted run)."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 def _jobs(spark: SparkSession, tables_dir: str, out_dir: str, today) -> dict[str, Callable[[], DataFrame]]:
@@ -81,14 +77,13 @@ def sales_analytics_run(
     tables_dir: str,
     out_dir: str | None = None,
     today: dt.date | None = None,
-    resume: bool = True,
+    resume: bool = False,
 ) -> DataFrame:
     """Run every step, write each result under ``out_dir``; return ``step``, ``path``, ``rows``.
 
     ``out_dir`` defaults to a new folder under the session's shared folder. ``today`` fixes
-    the processing date of the calendar steps. Rerun with the same ``out_dir`` after a
-    failure, a ``resume`` run keeps the steps already committed and computes the rest; each
-    step's table appears only once its write job has committed.
+    the processing date of the calendar steps. After a failure, a rerun over the same tables with
+    the same ``out_dir`` and ``resume`` keeps the steps already committed and computes the rest.
     """
     out_dir = out_dir or run_folder(spark, "sales_analytics")
     jobs = _jobs(spark, tables_dir, out_dir, today)

@@ -23,7 +23,7 @@ from ..functions.numbers import (
     whole_number,
 )
 from ..functions.strings import composite_key
-from ..operators.relational import row_count, union_all
+from ..operators.relational import row_count
 from ..sources.files import csv_scan
 from ..sources.schemas import INVOICE_FILE_SCHEMA
 from ..sources.tables import read_table
@@ -99,11 +99,11 @@ def totals_by(enriched: DataFrame, key: str, with_reduction: bool) -> DataFrame:
     """Lines, amounts (and discounts) and net income per ``key``, as exact sums."""
     aggs = [
         F.count(F.lit(1)).alias("lines"),
-        money_sum(F.col("total_amount").cast("decimal(18,2)")).alias("total_amount"),
+        money_sum(F.col("total_amount").try_cast("decimal(30,2)")).alias("total_amount"),
     ]
     if with_reduction:
         aggs.append(F.sum(F.col("reduction").cast("bigint")).alias("reduction"))
-    aggs.append(money_sum(F.col("net_income").cast("decimal(18,2)")).alias("net_income"))
+    aggs.append(money_sum(F.col("net_income").try_cast("decimal(30,2)")).alias("net_income"))
     return enriched.groupBy(key).agg(*aggs)
 
 
@@ -157,8 +157,8 @@ def canonical_country_totals(enriched: DataFrame) -> DataFrame:
     """
     per_spelling = enriched.groupBy(country_key(F.col("Country")).alias("country_key"), "Country").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("total_amount").cast("decimal(18,2)")).alias("amount"),
-        F.sum(F.col("net_income").cast("decimal(18,2)")).alias("net"),
+        F.sum(F.col("total_amount").try_cast("decimal(30,2)")).alias("amount"),
+        F.sum(F.col("net_income").try_cast("decimal(30,2)")).alias("net"),
     )
     most_frequent_first = F.struct((-F.col("lines")).alias("fewer"), F.col("Country").alias("spelling"))
     return per_spelling.groupBy("country_key").agg(
@@ -205,11 +205,10 @@ def daily_files_union(
 ) -> DataFrame:
     """The lines of the chosen daily files appended by position, repeated rows kept.
 
-    Each day is its own filtered scan, so the file-name filter reaches the Parquet reader and
-    skips the row groups of other days.
+    One scan reads all of them; the file-name filter reaches the Parquet reader and skips the row
+    groups of other days. A file named twice counts once.
     """
-    lines = invoice_lines(spark, tables_dir)
-    return union_all(*[lines.where(F.col("file_name") == name) for name in files])
+    return invoice_lines(spark, tables_dir).where(F.col("file_name").isin(*files))
 
 
 def invoice_daily_net_income(spark: SparkSession, tables_dir: str) -> DataFrame:

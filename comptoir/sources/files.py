@@ -70,7 +70,7 @@ def csv_scan_inferred(spark: SparkSession, paths: str | Sequence[str], **options
 
 def text_scan(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """One row per line (``value``), without its line terminator; empty lines give ''."""
-    return spark.read.text(path if isinstance(path, str) else list(path))
+    return spark.read.text(path if isinstance(path, str) else list(path), lineSep="\n")
 
 
 def text_glob_scan(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
@@ -79,7 +79,7 @@ def text_glob_scan(spark: SparkSession, folder: str, pattern: str = "*.txt") ->
     Returns ``file`` (the base name) and ``value``; the file name comes from the scan's
     metadata, so no per-file job is run.
     """
-    lines = spark.read.option("pathGlobFilter", pattern).text(folder)
+    lines = spark.read.option("pathGlobFilter", pattern).text(folder, lineSep="\n")
     return lines.select(F.col("_metadata.file_name").alias("file"), "value")
 
 
@@ -96,4 +96,4 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
         .select("path", "length")
     )
-    return files.where(F.col("length") > 0)
+    return files.where((F.col("length") > 0) & ~F.substring_index("path", "/", -1).rlike("^[_.]"))

@@ -21,7 +21,7 @@ def start_word_count_stream(
     The checkpoint records which files were taken and the running counts, so after a restart
     no file is counted twice or missed.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     counts = word_count(reader.load(landing_dir))

@@ -10,7 +10,7 @@ from comptoir.functions import dates
 from comptoir.operators import relational, text
 from comptoir.plans import invoices
 
-SENTENCES = ["alain mange une banane", "la banane est bonne pour la santé", "acheter une bonne banane"]
+SENTENCES = ["le marché vend des fruits", "une tarte à la banane cuit", "des fruits et une banane"]
 
 
 def lines_of(spark, values):
@@ -20,15 +20,15 @@ def lines_of(spark, values):
 def test_word_count_of_three_sentences(spark):
     lines = lines_of(spark, SENTENCES)
     counts = {r.texte: r.valeur for r in text.word_count(lines).collect()}
-    assert sum(counts.values()) == 15 and len(counts) == 10
-    assert counts["banane"] == 3 and counts["une"] == counts["la"] == counts["bonne"] == 2
-    assert text.explode_words(lines).count() == 15
+    assert sum(counts.values()) == 16 and len(counts) == 12
+    assert counts["banane"] == counts["une"] == counts["des"] == 2 and counts["la"] == 1
+    assert text.explode_words(lines).count() == 16
 
 
 def test_profile_of_three_sentences(spark):
     rows = text.line_profile(lines_of(spark, SENTENCES)).orderBy("line_id").collect()
-    assert [r.length for r in rows] == [22, 33, 24]
-    assert all(r.has_keyword for r in rows)
+    assert [r.length for r in rows] == [25, 26, 24]
+    assert [r.has_keyword for r in rows] == [False, True, True]
     upper = text.line_profile_upper(lines_of(spark, ["Straße banane"])).first()
     assert upper.value_upper == "STRASSE BANANE" and upper.length == 13 and upper.has_keyword
 
@@ -36,14 +36,13 @@ def test_profile_of_three_sentences(spark):
 def test_token_filters_are_case_sensitive(spark):
     lines = lines_of(spark, SENTENCES)
     assert text.tokens_containing(lines, "Banane").count() == 0
-    assert text.tokens_containing(lines, "banane").count() == 3
-    names = lines_of(spark, ["Lucie", "Fabien", "Jules", "livraison Lyon"])  # made-up names
-    assert sorted(r.token for r in text.tokens_starting_with(names, "L").collect()) == ["Lucie", "Lyon"]
+    assert text.tokens_containing(lines, "banane").count() == 2
+    names = lines_of(spark, ["Lune", "Soleil", "lampe", "route Lac"])
+    assert sorted(r.token for r in text.tokens_starting_with(names, "L").collect()) == ["Lac", "Lune"]
 
 
 def test_count_and_emptiness_of_three_rows(spark):
-    # Made-up names and marks for the test.
-    marks = spark.createDataFrame([("Julien", "Math", 15), ("Aline", "Math", 17), ("Juvenal", "Math", 19)], "n string, s string, m int")
+    marks = spark.createDataFrame([("lamp", "desk", 4), ("rope", "shed", 9), ("bowl", "desk", 2)], "n string, s string, m int")
     assert relational.row_count(marks).first().n == 3
     assert relational.is_empty(marks).first().empty is False
 
@@ -93,13 +92,13 @@ def test_lines_without_integer_order_id_are_reported(spark):
 def test_projection_with_spaced_names_and_a_repeated_column(spark):
     lines = spark.createDataFrame([("536365", "0", "85123A")], "InvoiceNo string, _c0 string, StockCode string")
     out = relational.project_alias(
-        lines, [("InvoiceNo", "InvoiceNo"), ("_c0", "ID du client"), ("StockCode", "Code de la marchandise"),
-                ("InvoiceNo", "ID  de la commande")])
-    assert out.columns == ["InvoiceNo", "ID du client", "Code de la marchandise", "ID  de la commande"]
+        lines, [("InvoiceNo", "InvoiceNo"), ("_c0", "Line number"), ("StockCode", "Item code"),
+                ("InvoiceNo", "Order  number")])
+    assert out.columns == ["InvoiceNo", "Line number", "Item code", "Order  number"]
     assert tuple(out.first()) == ("536365", "0", "85123A", "536365")
-    renamed = relational.rename_columns(lines, {"_c0": "ID_client"})
-    assert renamed.columns == ["InvoiceNo", "ID_client", "StockCode"]
-    assert relational.constant_column(lines, "valeur_constante").first().valeur_constante == 50
+    renamed = relational.rename_columns(lines, {"_c0": "line_number"})
+    assert renamed.columns == ["InvoiceNo", "line_number", "StockCode"]
+    assert relational.constant_column(lines, "flag").first().flag == 50
 
 
 def test_country_spellings_merge_under_their_most_frequent_one(spark):

@@ -85,28 +85,28 @@ def test_digit_rules(spark):
 
 
 def test_strip_blanks_and_trimmed_length(spark):
-    df = one_column(spark, ["Qu'avez vous mangé ce matin .", "  \t a b \n", "", "   "])
+    df = one_column(spark, ["Le marché ouvre à huit heures .", "  \t a b \n", "", "   "])
     got = [r[0] for r in df.select(strings.trimmed_length(F.col("v"))).collect()]
-    assert got == [29, 3, 0, 0]
+    assert got == [31, 3, 0, 0]
 
 
 def test_tokens_drop_empty_pieces(spark):
-    df = one_column(spark, ["alain mange une banane", "  la  banane\test,bonne ", "", None])
+    df = one_column(spark, ["le bus part tard", "  la  banane\test,bonne ", "", None])
     got = [r[0] for r in df.select(strings.space_tokens(F.col("v"))).collect()]
-    assert got == [["alain", "mange", "une", "banane"], ["la", "banane\test,bonne"], [], None]
+    assert got == [["le", "bus", "part", "tard"], ["la", "banane\test,bonne"], [], None]
     split = [r[0] for r in df.select(strings.comma_space_tokens(F.col("v"))).collect()]
     assert split[1] == ["la", "banane\test", "bonne"]
 
 
 def test_upper_first(spark):
-    df = one_column(spark, ["joel", "aB cD", "élodie", "ßen", " x", "", None])
+    df = one_column(spark, ["nora", "aB cD", "élodie", "ßen", " x", "", None])
     got = [r[0] for r in df.select(strings.upper_first(F.col("v"))).collect()]
-    assert got == ["Joel", "AB cD", "Élodie", "ßen", " x", "", None]
+    assert got == ["Nora", "AB cD", "Élodie", "ßen", " x", "", None]
 
 
 def test_array_functions(spark):
     df = spark.createDataFrame(
-        [(["joel", "ed", "chris", "maurice", "julien", None], [1, 2, 3, 10, 45, 15, None], 1, 15, 2)],
+        [(["nora", "ivan", "tess", "omar", None], [4, 0, -7, 30, 8, None], 1, 15, 2)],
         "names array<string>, numbers array<int>, a int, b int, s int",
     )
     row = df.select(
@@ -115,10 +115,10 @@ def test_array_functions(spark):
         arrays.stepped_range_above(F.col("a"), F.col("b"), F.col("s"), 5).alias("above"),
         arrays.capitalized(F.col("names")).alias("cap"),
     ).first()
-    assert row.ends == ["julien"]
-    assert row.scaled == [2, 4, 6, 20, 90, 30, None]
+    assert row.ends == ["ivan"]
+    assert row.scaled == [8, 0, -14, 60, 16, None]
     assert row.above == [7, 9, 11, 13]
-    assert row.cap == ["Joel", "Ed", "Chris", "Maurice", "Julien", None]
+    assert row.cap == ["Nora", "Ivan", "Tess", "Omar", None]
 
 
 @pytest.mark.parametrize(
@@ -211,3 +211,13 @@ def test_postal_range_admits_every_code_of_its_department(spark):
     narrow = df.where(addresses.department_postal_codes(F.col("code"), "75") & (department != "75"))
     assert narrow.where(F.col("code") < 100_000).collect() == []
     assert addresses.department_postal_codes(F.col("code"), "2A") is None
+
+
+def test_amounts_of_any_size_stay_exact(spark):
+    df = spark.createDataFrame([("1234567890123", "1"), ("1000000", "0.0000004"), ("3", "2.335")], "q string, p string")
+    assert [str(r[0]) for r in df.select(numbers.line_amount(F.col("q"), F.col("p"))).collect()] == ["1234567890123.00", "0.40", "7.01"]
+
+
+def test_dates_take_only_a_time_after_the_day(spark):
+    df = one_column(spark, ["2010-12-06 N/A", "2010-12-06 99:99:99", "2010-12-06 08:15:00", "12/6/2010 8:15", "12/6/2010 x"])
+    assert [r[0] is not None for r in df.select(dates.parse_any_day(F.col("v"))).collect()] == [False, False, True, True, False]

@@ -134,8 +134,7 @@ def test_address_file_to_department_exports(spark, scratch):
 def test_rows_as_tuple_lines(spark, scratch):
     from comptoir.sources.sinks import as_tuple_lines, text_sink
 
-    # Made-up names and marks for the test.
-    rows = spark.createDataFrame([("Julien", "Math", 15), ("Aline", None, 17)], "n string, s string, m int")
+    rows = spark.createDataFrame([("lamp", "desk", 4), ("rope", None, 9)], "n string, s string, m int")
     text_sink(as_tuple_lines(rows), f"{scratch}/t", single_file=True)
-    assert sorted(r.value for r in spark.read.text(f"{scratch}/t").collect()) == ["(Aline,null,17)", "(Julien,Math,15)"]
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/t").collect()) == ["(lamp,desk,4)", "(rope,null,9)"]
     assert len(data_files(f"{scratch}/t")) == 1

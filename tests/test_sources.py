@@ -56,12 +56,12 @@ def test_inferred_read_of_a_folder_and_of_a_list(spark, scratch):
 
 
 def test_text_reads_keep_empty_lines_and_blanks(spark, scratch):
-    write(f"{scratch}/t/p1.txt", "alain mange une banane\n\n  la\tbanane \n")
+    write(f"{scratch}/t/p1.txt", "le bus part tard\n\n  la\tbanane \n")
     write(f"{scratch}/t/p2.log", "ignored\n")
     assert [r.value for r in files.text_scan(spark, f"{scratch}/t/p1.txt").collect()] == [
-        "alain mange une banane", "", "  la\tbanane "]
+        "le bus part tard", "", "  la\tbanane "]
     got = files.text_glob_scan(spark, f"{scratch}/t", "*.txt")
-    assert sorted(tuple(r) for r in got.collect()) == [("p1.txt", ""), ("p1.txt", "  la\tbanane "), ("p1.txt", "alain mange une banane")]
+    assert sorted(tuple(r) for r in got.collect()) == [("p1.txt", ""), ("p1.txt", "  la\tbanane "), ("p1.txt", "le bus part tard")]
 
 
 def test_database_query_text():
@@ -93,3 +93,8 @@ def test_sales_reports_from_delivered_files(spark, scratch):
         spark, f"{scratch}/orders.txt", f"{scratch}/product.txt", f"{scratch}/orderline.txt")
     got = {(r.state, r.city): r.commandes_totales for r in sales_ops.revenue_by_state_city_of(lines, orders, products).collect()}
     assert got == {("NY", "Albany"): 29.99, ("FL", "Miami"): 5.5}
+
+
+def test_only_a_newline_ends_a_line(spark, scratch):
+    write(f"{scratch}/r/p.txt", "a\rb c\n")
+    assert files.text_scan(spark, f"{scratch}/r/p.txt").count() == files.text_glob_scan(spark, f"{scratch}/r").count() == 1
