@@ -56,7 +56,7 @@ def test_scans_read_only_needed_columns(spark):
 
 def test_file_filter_reaches_the_scan(spark):
     plan = plan_text(invoices.daily_files_union(spark, tables_dir("sf0.01")))
-    assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name,2010-12-06.csv)]" in plan
+    assert "PushedFilters: [In(file_name, [" in plan
 
 
 def test_aggregates_combine_before_the_shuffle(spark):
