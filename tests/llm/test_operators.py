@@ -182,3 +182,24 @@ def test_fingerprints_follow_edits(docs, empty):
     one, same, edited, other = fingerprints.fingerprints(pa.array([text, text, text[:1500] + "new" + text[1500:], "".join(reversed(text))]))
     assert one == same and fingerprints.compare(one, edited) > 0.9 > 0.3 > fingerprints.compare(one, other)
     assert fingerprints.fingerprint_neighbours(empty).count() == 0
+
+
+def test_components_match_union_find_over_several_tasks(spark, monkeypatch):
+    from comptoir.llm import components
+
+    draw = np.random.default_rng(3)
+    edges = [(i, i + 1) for i in range(0, 60)] + [tuple(map(int, draw.integers(100, 400, 2))) for _ in range(150)]
+    smallest = {node: node for edge in edges for node in edge}
+    for _ in smallest:
+        changed = False
+        for a, b in edges:
+            low = min(smallest[a], smallest[b])
+            changed |= (smallest[a], smallest[b]) != (low, low)
+            smallest[a] = smallest[b] = low
+        if not changed:
+            break
+    linked = {node for a, b in edges if a != b for node in (a, b)}
+    for share in (30, 100_000):
+        monkeypatch.setattr(components, "TASK_LINKS", share)
+        found = components.components(spark.createDataFrame(edges, "a long, b long").repartition(8)).collect()
+        assert len(found) == len(linked) and dict(map(tuple, found)) == {node: smallest[node] for node in linked}
