@@ -28,7 +28,7 @@ JOBS = {
         orders.order_bucket_totals, orders.customer_order_summary, orders.order_revenue_by_city, orders.first_orders, orders.orders_empty,
         sales.sales_lines_joined, sales.lines_join_orders, sales.unmatched_order_lines, sales.revenue_by_city,
         sales.revenue_by_city_sql, sales.state_revenue_totals, sales.revenue_by_product_group,
-        sales.state_sales_window, sales.state_sales_csv_export, sales.order_ship_delays,
+        sales.state_sales_window, sales.state_sales_folder_export, sales.order_ship_delays,
         analytics.sales_analytics_run,
         products.product_code_checks, products.product_nine_digit_ids,
         phones.phone_number_check, phones.custom_validator, phones.phone_validity_by_customer,

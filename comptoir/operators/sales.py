@@ -56,9 +56,9 @@ def revenue_by_product_group(sales: DataFrame) -> DataFrame:
 
 
 def order_amounts(
-    lines: DataFrame, products: DataFrame, by: tuple[str, ...] = (), max_products: int | None = BROADCAST_MAX_ROWS
+    lines: DataFrame, products: DataFrame, max_products: int | None = BROADCAST_MAX_ROWS
 ) -> DataFrame:
-    """Per order id (and ``by`` product columns): summed line amounts and matching lines.
+    """Per order id: summed line amounts.
 
     Lines are matched to the (broadcast, size-checked) product catalogue first, so repeated
     products multiply as in the full join, and summed per order before any shuffle. Joining
@@ -71,8 +71,8 @@ def order_amounts(
     return (
         keyed.join(catalogue, "productid", "inner")
         .transform(sales_amount)
-        .groupBy("orderid", *by)
-        .agg(F.sum("total_amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
+        .groupBy("orderid")
+        .agg(F.sum("total_amount").alias("amount"))
     )
 
 
@@ -102,16 +102,6 @@ def revenue_by_state_of(
     )
 
 
-def revenue_by_product_group_of(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """:func:`revenue_by_product_group` computed from per-order, per-group partial sums."""
-    return (
-        order_amounts(lines, products, by=("PRODUCTGROUPNAME",))
-        .join(_orders_by(orders, "state"), "orderid", "inner")
-        .groupBy("PRODUCTGROUPNAME", "state")
-        .agg(F.sum("lines").alias("lines"), money_sum(F.col("amount")).alias("revenue"))
-    )
-
-
 def state_sales_window(
     sales: DataFrame,
     states: DataFrame | None = None,

@@ -1,7 +1,7 @@
 """Address jobs: label French street addresses and export them per department.
 
 Each address gets its department (the first two digits of its zero-padded postal code) and a
-readable label of its source. The export writes one headed ';'-separated CSV per department
+readable label of its source. The export writes headed ';'-separated CSVs per department
 in a folder named for the code, with the code kept as a column in the files, and delivers the
 same export to a second location. Departments absent from a run keep their earlier files.
 """
@@ -19,7 +19,7 @@ from ..operators.relational import distinct_non_null, keep_equal, keep_not_null
 from ..session import run_folder
 from ..sources.files import csv_scan
 from ..sources.schemas import ADDRESS_SCHEMA
-from ..sources.sinks import csv_sink_partitioned, publish
+from ..sources.sinks import publish
 from ..sources.tables import read_table
 
 LABELLED_SCHEMA = StructType(
@@ -42,17 +42,14 @@ def label_addresses(addresses: DataFrame) -> DataFrame:
 
 def export_departments(labelled: DataFrame, paths: Sequence[str], sep: str = ";") -> None:
     """Write one CSV per department to each of ``paths``; rows without a department are skipped."""
-    if len(paths) == 1:
-        csv_sink_partitioned(labelled, paths[0], "code_department", folder_column=EXPORT_FOLDER_COLUMN, sep=sep)
-    else:
-        publish(labelled, paths, "code_department", folder_column=EXPORT_FOLDER_COLUMN, sep=sep)
+    publish(labelled, paths, "code_department", folder_column=EXPORT_FOLDER_COLUMN, sep=sep)
 
 
 def read_department_export(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """All rows of a per-department export, read back with their declared types.
 
     Quoted values may span lines, so each export file is parsed as a whole (one task per
-    file; files are bounded by the export's rows per file).
+    file; adaptive execution bounds the files' size).
     """
     return csv_scan(
         spark, f"{path.rstrip('/')}/{EXPORT_FOLDER_COLUMN}=*", sep=sep, header=True,

@@ -38,10 +38,11 @@ STEPS = [
 ]
 
 
-def _written(spark: SparkSession, path: str) -> bool:
-    """Whether a committed Parquet table is already at ``path`` (an earlier, interrupted run)."""
+def _committed_at(spark: SparkSession, path: str) -> int:
+    """When the table at ``path`` was committed, in epoch milliseconds; 0 if it was not."""
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    files = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(marker).getModificationTime() if files.exists(marker) else 0
 
 
 def _jobs(spark: SparkSession, tables_dir: str, out_dir: str, today) -> dict[str, Callable[[], DataFrame]]:
@@ -84,13 +85,22 @@ def sales_analytics_run(
     ``out_dir`` defaults to a new folder under the session's shared folder. ``today`` fixes
     the processing date of the calendar steps. After a failure, a rerun over the same tables with
     the same ``out_dir`` and ``resume`` keeps the steps already committed and computes the rest.
+    Resuming a run of other tables or of another ``today`` is refused.
     """
     out_dir = out_dir or run_folder(spark, "sales_analytics")
+    inputs, noted = f"tables {tables_dir}, today {today}", f"{out_dir}/run_inputs"
+    if resume and _committed_at(spark, noted):
+        if (earlier := spark.read.text(noted).first()[0]) != inputs:
+            raise ValueError(f"cannot resume: {out_dir} holds a run of {earlier}, not of {inputs}")
+    else:
+        resume = False
+        spark.range(1).select(F.lit(inputs).alias("value")).write.mode("overwrite").text(noted)
+    started = _committed_at(spark, noted)  # steps committed before belong to an earlier run
     jobs = _jobs(spark, tables_dir, out_dir, today)
     summaries = []
     for step in STEPS:
         path = f"{out_dir}/{step}"
-        if not (resume and _written(spark, path)):
+        if not (resume and _committed_at(spark, path) >= started):
             jobs[step]().write.mode("overwrite").parquet(path)
         summaries.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(

@@ -33,9 +33,10 @@ def read_invoice_files(spark: SparkSession, paths: str | Sequence[str]) -> DataF
     """Daily invoice CSVs (a folder, a wildcard or a list of files) as one text table.
 
     Each file's header line is skipped and its columns are taken by position; ``file_name`` is
-    the name of the file each row came from.
+    the name of the file each row came from. Quoted values may span lines, so one task reads a
+    whole daily file.
     """
-    rows = csv_scan(spark, paths, sep=",", header=True, schema=INVOICE_FILE_SCHEMA)
+    rows = csv_scan(spark, paths, sep=",", header=True, schema=INVOICE_FILE_SCHEMA, multiLine="true")
     return rows.withColumn("file_name", F.col("_metadata.file_name"))
 
 

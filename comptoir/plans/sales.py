@@ -17,7 +17,7 @@ from ..operators import sales as ops
 from ..operators.joins import bounded_broadcast, join_lines_orders, join_sales, unmatched_lines
 from ..sources.files import csv_scan_typed, tsv_scan
 from ..sources.schemas import ORDER_SCHEMA
-from ..sources.sinks import csv_sink_single_file
+from ..sources.sinks import csv_sink
 from ..sources.tables import read_table
 from ..session import run_folder
 
@@ -55,10 +55,10 @@ def sales_inputs_from_files(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Order lines, order headers and products read from delivered tab-separated files.
 
-    Order headers take the declared order schema (timestamps as 'yyyy-MM-dd HH:mm:ss');
+    Order headers take the declared order schema (timestamps as 'yyyy-MM-dd HH:mm:ss', UTC);
     products and lines keep every column as text, as their jobs expect.
     """
-    orders = csv_scan_typed(spark, orders_path, ORDER_SCHEMA, sep="\t", timestampFormat="yyyy-MM-dd HH:mm:ss")
+    orders = csv_scan_typed(spark, orders_path, ORDER_SCHEMA, sep="\t", timestampFormat="yyyy-MM-dd HH:mm:ss", timeZone="UTC")
     return tsv_scan(spark, lines_path), orders, tsv_scan(spark, products_path)
 
 
@@ -124,8 +124,8 @@ def state_revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_product_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines and revenue per product group and state (summed per order and group first)."""
-    return ops.revenue_by_product_group_of(*sales_inputs(spark, tables_dir))
+    """Lines and revenue per product group and state."""
+    return ops.revenue_by_product_group(sales_rows(spark, tables_dir))
 
 
 def state_sales_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,14 +137,14 @@ def state_sales_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.state_sales_window(rows, states=orders, totals=totals)
 
 
-def state_sales_csv_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write the per-line state sales as one headed CSV file, replacing any earlier export.
+def state_sales_folder_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the per-line state sales as a folder of headed CSV files, replacing any earlier export.
 
     ``path`` defaults to a new folder under the session's shared folder. Returns the exported
     rows.
     """
     rows = state_sales_window(spark, tables_dir)
-    csv_sink_single_file(rows, path or run_folder(spark, "state_sales"))
+    csv_sink(rows, path or run_folder(spark, "state_sales"))
     return rows
 
 

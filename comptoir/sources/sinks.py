@@ -1,12 +1,10 @@
-"""File sinks: single-file CSV, per-key CSV exports, plain text and multi-location delivery."""
+"""File sinks: CSV folders, per-key CSV exports, plain text and multi-location delivery."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Writer options that keep text exactly as it is (no trimming) and quote RFC 4180 style.
@@ -16,109 +14,24 @@ EXACT_TEXT = {
     "escape": '"',
 }
 
-# Rows per file of a per-key export; a key with more rows is spread over several files.
-ROWS_PER_EXPORT_FILE = 2_000_000
-# Most folders one per-key export may create; the per-key row counts stay this small.
-MAX_EXPORT_KEYS = 10_000
 
+def csv_sink(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Replace ``path`` with a folder of headed CSV files, one per writing task."""
+    df.write.mode("overwrite").options(**EXACT_TEXT).option("sep", sep).option("header", "true").csv(path)
 
-def csv_sink_single_file(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
-    """Replace ``path`` with a folder holding one headed CSV data file.
 
-    One file means one writing task, so this is for results of bounded size (reports). The
-    rows are gathered by a shuffle, so everything before the write still runs in parallel.
-    """
-    (
-        df.repartition(1)
-        .write.mode("overwrite")
-        .options(**EXACT_TEXT)
-        .option("sep", sep)
-        .option("header", str(header).lower())
-        .csv(path)
-    )
-
-
-def csv_sink_partitioned(
-    df: DataFrame,
-    path: str,
-    key: str,
-    folder_column: str = "department",
-    sep: str = ";",
-    rows_per_file: int = ROWS_PER_EXPORT_FILE,
-) -> None:
-    """One headed CSV per non-null ``key`` value, in a folder ``<folder_column>=<value>``.
+def csv_sink_partitioned(df: DataFrame, path: str, key: str, folder_column: str = "department", sep: str = ";") -> None:
+    """Headed CSVs per non-null ``key`` value, in a folder ``<folder_column>=<value>``.
 
     The key also stays as a column inside the files. Only the folders of keys present in
-    ``df`` are replaced; the others are left as they were. Each key's rows are written by as
-    many tasks as it needs ``rows_per_file``-row files, so a key holding a large share of
-    the rows is still written in parallel, and a small key gives exactly one file.
-    """
-    _write_by_key(_chunked_by_key(df, key, folder_column, rows_per_file), path, folder_column, sep)
-
-
-def publish(
-    df: DataFrame,
-    paths: Sequence[str],
-    key: str,
-    folder_column: str = "department",
-    sep: str = ";",
-    rows_per_file: int = ROWS_PER_EXPORT_FILE,
-) -> None:
-    """Deliver one per-key export (as :func:`csv_sink_partitioned`) to several locations.
-
-    The rows are laid out by key once and persisted (memory, spilling to disk), so each
-    location's write reuses them instead of re-reading and re-shuffling the source; lost
-    cached blocks are recomputed from the source. The cache is released afterwards.
-    """
-    chunked = _chunked_by_key(df, key, folder_column, rows_per_file).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for path in paths:
-            _write_by_key(chunked, path, folder_column, sep)
-    finally:
-        chunked.unpersist()
-
-
-def _chunked_by_key(df: DataFrame, key: str, folder_column: str, rows_per_file: int) -> DataFrame:
-    """Rows with a non-null key, a folder column copying it, each (key, chunk) in its own task.
-
-    The per-key counts are one small aggregate (one row per key, at most
-    ``MAX_EXPORT_KEYS``). A key with ``n`` rows gets ``ceil(n / rows_per_file)`` chunks; each
-    row takes a chunk from a hash of its position in the input (not of its content, so a key
-    made of many copies of one row is still spread over its chunks), and every (key, chunk)
-    pair is sent to a partition of its own, so each key is written as exactly that many files.
-    Rows are numbered after a sort by all columns within their input partition, so a
-    partition recomputed after an executor loss, even one whose rows arrive in another order
-    from an earlier shuffle, numbers them the same way and sends each row to the same chunk
-    again (rows that tie are identical). The sort is local: no shuffle.
+    ``df`` are replaced; the others are left as they were. A small key is one file. Adaptive
+    execution splits a key with more data than ``spark.sql.adaptive.advisoryPartitionSizeInBytes``
+    among several tasks, each of which writes a file, even when its rows are copies of one row.
     """
     keyed = df.where(F.col(key).isNotNull()).withColumn(folder_column, F.col(key))
-    counts = keyed.groupBy(folder_column).count().limit(MAX_EXPORT_KEYS + 1).collect()
-    if len(counts) > MAX_EXPORT_KEYS:
-        raise ValueError(f"more than {MAX_EXPORT_KEYS} distinct values of {key}: not an export key")
-    if not counts:
-        return keyed
-    chunks, offsets, total = {}, {}, 0
-    for row in sorted(counts, key=lambda r: r[folder_column]):
-        chunks[row[folder_column]] = max(1, math.ceil(row["count"] / rows_per_file))
-        offsets[row[folder_column]] = total
-        total += chunks[row[folder_column]]
-
-    def lookup(values: dict) -> Column:
-        return F.create_map(*[F.lit(x) for k, n in values.items() for x in (k, n)])[F.col(folder_column)]
-
-    chunk = F.pmod(F.xxhash64(F.col("_row")), lookup(chunks))
-    return (
-        keyed.sortWithinPartitions(*df.columns)
-        .withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_chunk", (lookup(offsets) + chunk).cast("int"))
-        .repartitionById(total, F.col("_chunk"))
-        .drop("_row", "_chunk")
-    )
-
-
-def _write_by_key(chunked: DataFrame, path: str, folder_column: str, sep: str) -> None:
     (
-        chunked.write.mode("overwrite")
+        keyed.hint("rebalance", F.col(folder_column))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**EXACT_TEXT)
         .option("sep", sep)
@@ -128,16 +41,21 @@ def _write_by_key(chunked: DataFrame, path: str, folder_column: str, sep: str) -
     )
 
 
+def publish(df: DataFrame, paths: Sequence[str], key: str, folder_column: str = "department", sep: str = ";") -> None:
+    """Deliver one per-key export (as :func:`csv_sink_partitioned`) to each of several locations."""
+    for path in paths:
+        csv_sink_partitioned(df, path, key, folder_column, sep)
+
+
 def as_tuple_lines(df: DataFrame) -> DataFrame:
     """Each row written as one ``(a,b,c)`` text line, nulls as ``null``, without escaping."""
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in df.columns]
     return df.select(F.concat(F.lit("("), F.concat_ws(",", *fields), F.lit(")")).alias("value"))
 
 
-def text_sink(lines: DataFrame, path: str, single_file: bool = False) -> None:
+def text_sink(lines: DataFrame, path: str) -> None:
     """Write a one-column text DataFrame as plain text, one row per line.
 
     Fails when ``path`` already exists, so an earlier export is never replaced by accident.
     """
-    out = lines.repartition(1) if single_file else lines
-    out.write.mode("errorifexists").text(path)
+    lines.write.mode("errorifexists").text(path)

@@ -25,7 +25,7 @@ def start_invoice_ingest(
     exactly once, and the checkpoint remembers the files taken, so a restart neither loses
     nor repeats a file.
     """
-    reader = spark.readStream.schema(INVOICE_FILE_SCHEMA).options(**EXACT_TEXT).option("header", "true")
+    reader = spark.readStream.schema(INVOICE_FILE_SCHEMA).options(**EXACT_TEXT).option("header", "true").option("multiLine", "true")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     raw = reader.csv(landing_dir).withColumn("file_name", F.col("_metadata.file_name"))

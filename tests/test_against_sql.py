@@ -69,7 +69,7 @@ CASES = [
     (addresses.address_department_export, addresses.ADDRESS_DEPARTMENT_EXPORT_SQL),
     (text.comma_space_tokens_export, text.COMMA_SPACE_TOKENS_EXPORT_SQL),
     (text.word_count_text_export, text.WORD_COUNT_TEXT_EXPORT_SQL),
-    (sales.state_sales_csv_export, sales.STATE_SALES_WINDOW_SQL),
+    (sales.state_sales_folder_export, sales.STATE_SALES_WINDOW_SQL),
 ]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,16 +109,28 @@ def test_top_words_ties_break_by_text(spark):
     assert got == [(1, "c", 5), (2, "a", 2), (3, "b", 2)]
 
 
-def test_analytics_run_writes_every_step_and_resumes(spark, scratch):
+def test_analytics_run_writes_every_step_and_resumes(spark, scratch, monkeypatch):
     from comptoir.plans import analytics
 
     folder = tables_dir("sf0.001")
     first = {r.step: r.rows for r in analytics.sales_analytics_run(spark, folder, scratch).collect()}
     assert set(first) == set(analytics.STEPS)
     assert first["revenue_by_city"] == sales.revenue_by_city(spark, folder).count()
-    again = {r.step: r.rows for r in analytics.sales_analytics_run(spark, folder, scratch).collect()}
+    again = {r.step: r.rows for r in analytics.sales_analytics_run(spark, folder, scratch, resume=True).collect()}
     assert again == first
 
+    # a new run over other tables that stops after its first step must not take up the earlier run's results
+    other, steps = tables_dir("odd"), analytics.STEPS
+    monkeypatch.setattr(analytics, "STEPS", steps[:1])
+    analytics.sales_analytics_run(spark, other, scratch)
+    monkeypatch.setattr(analytics, "STEPS", steps)
+    resumed = {r.step: r.rows for r in analytics.sales_analytics_run(spark, other, scratch, resume=True).collect()}
+    assert resumed["order_time_buckets"] == orders.order_time_buckets(spark, other).count() != first["order_time_buckets"]
+    with pytest.raises(ValueError, match="cannot resume"):
+        analytics.sales_analytics_run(spark, folder, scratch, resume=True)
+    with pytest.raises(ValueError, match="cannot resume"):
+        analytics.sales_analytics_run(spark, other, scratch, today=dt.date(2020, 1, 1), resume=True)
+
 
 def test_frequent_words_of_no_text(spark):
     lines = spark.createDataFrame([(1, ""), (2, "   ")], "line_id long, value string")

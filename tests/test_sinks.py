@@ -45,36 +45,27 @@ def test_re_export_replaces_only_present_departments(spark, scratch):
     assert as_bag(back.where(F.col("code_department") != "75").collect()) == as_bag(others.collect())
 
 
-def test_large_key_is_split_across_files(spark, scratch):
-    rows = [(i, "hot" if i % 3 else f"k{i % 7}") for i in range(3000)]
-    df = spark.createDataFrame(rows, "id long, key string")
-    sinks.csv_sink_partitioned(df, scratch, "key", folder_column="part", rows_per_file=500)
-    hot = data_files(f"{scratch}/part=hot")
-    assert len(hot) == 4
-    assert all(len(data_files(f"{scratch}/part=k{i}")) == 1 for i in range(7))
-    back = files.csv_scan(spark, f"{scratch}/part=*", sep=";", schema="id long, key string", recursiveFileLookup="true")
-    assert as_bag(back.collect()) == as_bag(df.collect())
-
-
-def test_key_made_of_copies_is_split_across_files(spark, scratch):
-    # Made-up rows: the hot key is 2000 copies of one row, a third of all rows plus more.
-    rows = [(1, "hot")] * 2000 + [(i, f"k{i % 7}") for i in range(1000)]
+@pytest.mark.parametrize("copies", [False, True])
+def test_large_key_is_written_by_several_tasks(spark, scratch, copies):
+    # Made-up rows: the hot key has two thirds of them, all different or all copies of one row.
+    rows = [(0 if copies else i, "hot") for i in range(20_000)] + [(i, f"k{i % 7}") for i in range(10_000)]
     df = spark.createDataFrame(rows, "id long, key string").repartition(6)
-    sinks.csv_sink_partitioned(df, scratch, "key", folder_column="part", rows_per_file=500)
-    hot = data_files(f"{scratch}/part=hot")
-    assert len(hot) == 4
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    try:
+        sinks.csv_sink_partitioned(df, scratch, "key", folder_column="part")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(data_files(f"{scratch}/part=hot")) > 1
     back = files.csv_scan(spark, f"{scratch}/part=*", sep=";", schema="id long, key string", recursiveFileLookup="true")
     assert as_bag(back.collect()) == as_bag(df.collect())
 
 
-def test_single_file_csv_replaces_folder(spark, scratch):
+def test_state_sales_folder_reads_back_and_is_replaced(spark, scratch):
     target = f"{scratch}/report"
-    rows = sales.state_sales_csv_export(spark, tables_dir("sf0.01"), target)
-    assert len(data_files(target)) == 1
-    back = files.csv_scan(spark, target, schema=rows.schema)
-    assert as_bag(back.collect()) == as_bag(rows.collect())
-    sales.state_sales_csv_export(spark, tables_dir("sf0.001"), target)
-    assert len(data_files(target)) == 1
+    for name in ("sf0.01", "sf0.001"):
+        rows = sales.state_sales_folder_export(spark, tables_dir(name), target)
+        assert as_bag(files.csv_scan(spark, target, schema=rows.schema).collect()) == as_bag(rows.collect())
 
 
 def test_text_exports_refuse_existing_folder(spark, scratch):
@@ -135,6 +126,5 @@ def test_rows_as_tuple_lines(spark, scratch):
     from comptoir.sources.sinks import as_tuple_lines, text_sink
 
     rows = spark.createDataFrame([("lamp", "desk", 4), ("rope", None, 9)], "n string, s string, m int")
-    text_sink(as_tuple_lines(rows), f"{scratch}/t", single_file=True)
+    text_sink(as_tuple_lines(rows), f"{scratch}/t")
     assert sorted(r.value for r in spark.read.text(f"{scratch}/t").collect()) == ["(lamp,desk,4)", "(rope,null,9)"]
-    assert len(data_files(f"{scratch}/t")) == 1

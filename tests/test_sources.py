@@ -98,3 +98,22 @@ def test_sales_reports_from_delivered_files(spark, scratch):
 def test_only_a_newline_ends_a_line(spark, scratch):
     write(f"{scratch}/r/p.txt", "a\rb c\n")
     assert files.text_scan(spark, f"{scratch}/r/p.txt").count() == files.text_glob_scan(spark, f"{scratch}/r").count() == 1
+
+
+def test_a_quoted_line_break_stays_in_its_invoice_row(spark, scratch):
+    write(f"{scratch}/q/2010-12-06.csv", HEADER + '0,536365,85123A,"WHITE\nHANGING",6,2010-12-06 08:26:00,2.55,17850,France\n')
+    assert [r.Description for r in invoices.read_invoice_files(spark, f"{scratch}/q").collect()] == ["WHITE\nHANGING"]
+
+
+def test_order_times_of_files_do_not_depend_on_the_session_zone(spark, scratch):
+    from comptoir.plans import sales
+
+    write(f"{scratch}/o.tsv", "\t".join(ORDER_SCHEMA.fieldNames()) + "\n1\t7\t\t2011-01-02 03:04:05\tLyon\tNY\t01234\tVI\t12.5\t1\t2\n")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            orders = sales.sales_inputs_from_files(spark, *[f"{scratch}/o.tsv"] * 3)[1]
+            assert orders.selectExpr("unix_seconds(orderdate)").first()[0] == 1293937445
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
