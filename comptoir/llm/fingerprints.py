@@ -9,6 +9,7 @@ written ``size:signature:signature``; two fingerprints can be compared where a s
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +24,8 @@ from comptoir.sources.tables import read_table
 
 #: Bytes whose hash decides whether a chunk ends.
 WINDOW = 7
-#: Chunks a signature has at least, if its text is long enough; it has twice as many on average at most.
+#: Chunks a text has at least on average, if it is long enough, and at most twice as many. One that repeats itself can have far more.
 CHUNKS = 64
-#: Letters at which a signature of a text that repeats itself stops growing; its last chunk takes the rest.
-LONGEST = 4 * CHUNKS
 #: Letters in a row that two longer signatures must share to be alike at all.
 COMMON_RUN = 4
 
@@ -61,9 +60,6 @@ def _signatures(hashes: np.ndarray, starts: np.ndarray, masks: np.ndarray) -> li
     ends[last] = True
     places = np.flatnonzero(ends)
     first = np.searchsorted(places, starts)  # index of each text's first chunk
-    rank = np.arange(len(places)) - np.repeat(first[:-1], np.diff(first))
-    places = places[(rank < LONGEST - 1) | np.isin(places, last, assume_unique=True)]
-    first = np.searchsorted(places, starts)
     if not len(places):
         return [""] * len(sizes)
     sums = np.add.reduceat(hashes, np.concatenate([[0], places[:-1] + 1]), dtype=np.uint32)
@@ -89,15 +85,17 @@ def _likeness(left: str, right: str) -> float:
         runs = {left[i : i + COMMON_RUN] for i in range(len(left) - COMMON_RUN + 1)}
         if not any(right[i : i + COMMON_RUN] in runs for i in range(len(right) - COMMON_RUN + 1)):
             return 0.0
+    same = len(os.path.commonprefix([left, right]))
+    short, long = sorted((left[same:], right[same:]), key=len)
     places: dict[str, int] = {}
-    for i, letter in enumerate(left):
+    for i, letter in enumerate(short):
         places[letter] = places.get(letter, 0) | 1 << i
     # longest common subsequence, a row of its table in the bits of one integer
-    row = whole = (1 << len(left)) - 1
-    for letter in right:
+    row = whole = (1 << len(short)) - 1
+    for letter in long:
         match = row & places.get(letter, 0)
         row = (row + match | row - match) & whole
-    common = len(left) - row.bit_count()
+    common = same + len(short) - row.bit_count()
     return 2 * common / (len(left) + len(right))
 
 

@@ -184,6 +184,13 @@ def test_fingerprints_follow_edits(docs, empty):
     assert fingerprints.fingerprint_neighbours(empty).count() == 0
 
 
+def test_fingerprints_cover_all_of_a_repetitive_text():
+    # made-up units in which a chunk ends, so each repetition adds a letter
+    start, one, other = (unit * 600 for unit in ("curllxcs", "fykoxsus", "lzqtrwpd"))
+    left, right = fingerprints.fingerprints(pa.array([start + one, start + other]))
+    assert 0.4 < fingerprints.compare(left, right) < 0.7
+
+
 def test_components_match_union_find_over_several_tasks(spark, monkeypatch):
     from comptoir.llm import components
 
