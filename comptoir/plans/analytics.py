@@ -51,10 +51,6 @@ def _jobs(spark: SparkSession, tables_dir: str, out_dir: str, today) -> dict[str
     def from_joined() -> DataFrame:
         return spark.read.parquet(joined)
 
-    def revenue_sql() -> DataFrame:
-        from_joined().createOrReplaceTempView(sales.SALES_VIEW)
-        return spark.sql(sales.REVENUE_BY_CITY_VIEW_SQL)
-
     def state_window() -> DataFrame:
         rows = from_joined()
         return sales_ops.state_sales_window(rows, states=rows)
@@ -64,7 +60,7 @@ def _jobs(spark: SparkSession, tables_dir: str, out_dir: str, today) -> dict[str
         "invoice_not_reduced": lambda: invoices.invoice_not_reduced(spark, tables_dir),
         "sales_lines_joined": lambda: sales.sales_lines_joined(spark, tables_dir),
         "revenue_by_city": lambda: sales_ops.revenue_by_state_city(from_joined()),
-        "revenue_by_city_sql": revenue_sql,
+        "revenue_by_city_sql": lambda: sales.revenue_by_city_sql_of(from_joined()),
         "state_sales_window": state_window,
         "order_time_buckets": lambda: orders.order_time_buckets(spark, tables_dir),
         "invoice_calendar_features": lambda: invoices.invoice_calendar_features(spark, tables_dir, today),

@@ -31,11 +31,9 @@ SALES_COLUMNS = [
 # Name of the view the SQL form of the revenue report reads (not "orders", a common table name).
 SALES_VIEW = "sales_lines"
 
-# Revenue per state and city over the joined sales rows, as SQL over the sales view.
+# Revenue per state and city over the joined sales rows with their amounts, as SQL over the sales view.
 REVENUE_BY_CITY_VIEW_SQL = f"""
-SELECT state, city,
-       CAST(SUM(ROUND(TRY_CAST(TRIM(numunits) AS DECIMAL(18, 6))
-                      * TRY_CAST(TRIM(totalprice) AS DECIMAL(18, 6)), 2)) AS DOUBLE) AS commandes_totales
+SELECT state, city, CAST(SUM(total_amount) AS DOUBLE) AS commandes_totales
 FROM {SALES_VIEW}
 GROUP BY state, city
 """
@@ -112,10 +110,15 @@ def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.revenue_by_state_city_of(*sales_inputs(spark, tables_dir))
 
 
+def revenue_by_city_sql_of(sales: DataFrame) -> DataFrame:
+    """Register joined sales rows and their amounts as the sales view, and total it per state and city in SQL."""
+    ops.sales_amount(sales).createOrReplaceTempView(SALES_VIEW)
+    return sales.sparkSession.sql(REVENUE_BY_CITY_VIEW_SQL)
+
+
 def revenue_by_city_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The revenue per state and city, stated in SQL over the joined rows registered as a view."""
-    sales_rows(spark, tables_dir).createOrReplaceTempView(SALES_VIEW)
-    return spark.sql(REVENUE_BY_CITY_VIEW_SQL)
+    return revenue_by_city_sql_of(sales_rows(spark, tables_dir))
 
 
 def state_revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from comptoir.operators import relational, text as text_ops
 from comptoir.plans import addresses, invoices, orders, phones, sales, text
+from comptoir.sources.schemas import TABLE_SCHEMAS
 
 from .conftest import as_bag, tables_dir
 
@@ -24,6 +25,18 @@ def test_sql_form_equals_dataframe_form(spark, folder):
     assert as_bag(a) == as_bag(b)
 
 
+def test_both_revenue_forms_keep_very_large_and_very_fine_numbers(spark, scratch):
+    tables = {  # made up for the test
+        "shop_orders": [(n, 1, 1, dt.datetime(2024, 1, 1), city, "CA", "94000", "VI", 1.0, 1, 1) for n, city in ((1, "large"), (2, "fine"))],
+        "product_catalog": [("P", "name", "G", "group", "Y", "1.00")],
+        "order_lines": [("a", "1", "P", None, None, "1", "1234567890123"), ("b", "2", "P", None, None, "1000000", "0.0000004")],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (sales.revenue_by_city, sales.revenue_by_city_sql):
+        assert {r.city: r.commandes_totales for r in job(spark, scratch).collect()} == {"large": 1234567890123.0, "fine": 0.4}
+
+
 def test_window_total_equals_state_totals(spark, folder):
     window = sales.state_sales_window(spark, folder).select("state", "ventes_dep").distinct()
     totals = sales.state_revenue_totals(spark, folder)
