@@ -111,6 +111,13 @@ class Pieces:
             a, b = np.where(undo, second[a], a), np.where(undo, b, first[b])
         return ok
 
+    @cached_property
+    def spelled(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that all ids stand for, one id after the other, and where each id's begin."""
+        texts = list(self.texts)
+        texts[self.first_byte : self.first_byte + 256] = [bytes([i]) for i in range(256)]
+        return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+
     @cached_property
     def usable(self) -> np.ndarray:
         """Pieces that merging can make."""
@@ -240,11 +247,36 @@ def encode(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ids[places], stops[np.searchsorted(offsets, starts)]
 
 
-def decode(pieces: Pieces, ids: list[int]) -> str:
-    """The text of ids; bytes that are no UTF-8 become replacement characters."""
-    known = range(pieces.first_byte, pieces.first_byte + 256)
-    text = b"".join(bytes([i - pieces.first_byte]) if i in known else pieces.texts[i] for i in ids)
-    return text[text[:1] == b" " :].decode(errors="replace")
+def decode(pieces: Pieces, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The texts of ids, each from its start on; bytes that are no UTF-8 become replacement characters."""
+    spelled, begins = pieces.spelled
+    sizes = np.diff(begins)[ids]
+    stops = np.concatenate([[0], np.cumsum(sizes)])
+    data = spelled[np.arange(stops[-1]) + np.repeat(begins[ids] - stops[:-1], sizes)]
+    starts = stops[starts]
+    filled = starts[:-1][np.diff(starts) > 0]
+    added = filled[data[filled] == _SPACE]  # the space that encoding puts before a text
+    data, starts = np.delete(data, added), starts - np.searchsorted(added, starts)
+    texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.string())
+
+
+def _with_pieces(pieces: Pieces, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for rows in slices(batch, max_bytes=6 << 20):
+        ids, starts = encode(pieces, rows["text"])
+        column = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
+        yield pa.record_batch([*rows.columns, column], names=[*rows.schema.names, "pieces"])
+
+
+def _with_decoded(pieces: Pieces, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for rows in slices(batch, "pieces", max_bytes=1 << 18):
+        ids, sizes = rows["pieces"].flatten().to_numpy(), pc.fill_null(pc.list_value_length(rows["pieces"]), 0)
+        texts = decode(pieces, ids, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
+        column = pc.if_else(rows["pieces"].is_valid(), texts, pa.scalar(None, pa.string()))
+        yield pa.record_batch([*rows.columns, column], names=[*rows.schema.names, "decoded"])
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
@@ -255,10 +287,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, max_bytes=6 << 20):
-                ids, starts = encode(sent.value, rows["text"])
-                column = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.record_batch([*rows.columns, column], names=[*rows.schema.names, "pieces"])
+            yield from _with_pieces(sent.value, batch)
 
     docs = docs.drop("pieces").withColumn("text", F.col("text").cast("string"))
     return docs.mapInArrow(work, StructType([*docs.schema, StructField("pieces", ArrayType(IntegerType()))]))
@@ -270,18 +299,35 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if ids is None else decode(sent.value, ids) for ids in batch["pieces"].to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+            yield from _with_decoded(sent.value, batch)
 
     encoded = encoded.drop("decoded")
     return encoded.mapInArrow(work, StructType([*encoded.schema, StructField("decoded", StringType())]))
 
 
+def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
+    """Per document doc_id, its ``pieces`` and the text that these are ``decoded`` to, in one pass.
+
+    One Python process per task does both; with one for each, twice as many would need memory.
+    """
+    pieces = Pieces.load(model_file)
+    pieces.usable  # prepared once, then sent along
+    sent = docs.sparkSession.sparkContext.broadcast(pieces)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in _with_pieces(sent.value, batch):
+                yield from _with_decoded(sent.value, rows.select(["doc_id", "pieces"]))
+
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    return docs.mapInArrow(work, StructType([docs.schema["doc_id"], StructField("pieces", ArrayType(IntegerType())), StructField("decoded", StringType())]))
+
+
 def model_path(tokenizer_dir: str | None = None) -> str:
     """The SentencePiece model in a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The piece ids of every document."""
-    return encode_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model_path(tokenizer_dir)).drop("text")
+    """The piece ids of every document, and the text that they decode to."""
+    return round_trip(read_table(spark, tables_dir, "documents"), model_path(tokenizer_dir))

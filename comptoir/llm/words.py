@@ -22,8 +22,9 @@ _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold at most ``max_bytes`` (one row at least)."""
-    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    """Cut a batch into runs of rows whose texts hold at most ``max_bytes`` (one row at least); of lists, each element counts as one."""
+    size = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+    sizes = pc.fill_null(size(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends = np.cumsum(sizes)
     start = 0
     while start < batch.num_rows:

@@ -134,6 +134,25 @@ def test_pieces_are_those_of_the_library(docs, empty):
     assert pieces.encode_documents(empty, file).count() == 0
 
 
+def test_pieces_decode_like_the_library(spark):
+    import sentencepiece
+
+    file = pieces.model_path()
+    library, own = sentencepiece.SentencePieceProcessor(model_file=file), pieces.Pieces.load(file)
+    rows = [[], library.encode("  two words é中"), [own.first_byte + 0xC3], library.encode("end")]
+    ids, starts = np.array(sum(rows, []), np.int64), np.cumsum([0, *map(len, rows)])
+    assert pieces.decode(own, ids, starts).to_pylist() == ["", "  two words é中", "\ufffd", "end"] == library.decode(rows)
+    lists = spark.createDataFrame([(rows[1],), (None,)], "pieces array<int>")
+    assert [r.decoded for r in pieces.decode_documents(lists, file).collect()] == ["  two words é中", None]
+
+
+def test_every_document_is_encoded_and_decoded(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    found = pieces.document_pieces(spark, folder).collect()
+    assert {r.doc_id: r.decoded for r in found} == texts and all(r.pieces or not r.decoded for r in found)
+
+
 def test_url_rules_choose_the_longest_that_fits(spark):
     urls = ["http://A.Example.ORG/es/x?q", "https://example.org/en/12", "http://x.org/", "http://x.org", "ftp://y.com/de/1#a", "//no", None, "http://badexample.org/es/", "http://y.net/de/"]
     rules = spark.createDataFrame(url_rules.RULES, "verdict string, host string, path string")
