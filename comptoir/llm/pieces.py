@@ -265,7 +265,7 @@ def decode(pieces: Pieces, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def _with_pieces(pieces: Pieces, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for rows in slices(batch, max_bytes=6 << 20):
+    for rows in slices(batch, max_bytes=2 << 20):
         ids, starts = encode(pieces, rows["text"])
         column = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
         yield pa.record_batch([*rows.columns, column], names=[*rows.schema.names, "pieces"])
