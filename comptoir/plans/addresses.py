@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.addresses import department_code, department_postal_codes, source_label
+from ..operators.nearest import degrees, nearest_points
 from ..operators.relational import distinct_non_null, keep_equal, keep_not_null
 from ..session import run_folder
 from ..sources.files import csv_scan
@@ -119,6 +120,24 @@ def address_department_export(
     return keep_not_null(labelled, "code_department")
 
 
+def cadastre_nearest_osm(
+    spark: SparkSession, tables_dir: str, source: str = "CAD", other: str = "OSM"
+) -> DataFrame:
+    """For each cadastral address the nearest OpenStreetMap address and its distance in metres.
+
+    Repeated rows count once. An address whose latitude or longitude is no number in range has no
+    position and finds nothing, like all addresses if the other source has no position at all.
+    """
+    addresses = read_table(spark, tables_dir, "addresses").where(F.col("code_source_bano").isin(source, other))
+    placed = addresses.select(
+        "code_source_bano", F.col("id_bano").alias("id"),
+        degrees(F.col("latitude"), 90).alias("latitude"), degrees(F.col("longitude"), 180).alias("longitude"),
+    ).distinct()
+    with_place = placed.where("latitude is not null and longitude is not null")
+    found = nearest_points(keep_equal(with_place, "code_source_bano", source), keep_equal(with_place, "code_source_bano", other))
+    return keep_equal(placed, "code_source_bano", source).select("id").join(found, "id", "left").withColumnRenamed("id", "id_bano")
+
+
 # ---- the same jobs stated in DuckDB SQL over the raw table -------------------------------
 
 ADDRESS_LABELLING_SQL = """
