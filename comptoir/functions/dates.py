@@ -17,6 +17,8 @@ TIME_OF_DAY = r"(\s+([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?)?\s
 ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + TIME_OF_DAY
 ISO_SECOND = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
+US_MINUTE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} ([01]?[0-9]|2[0-3]):[0-5][0-9]\z"
+
 
 def parse_iso_date(text: Column) -> Column:
     """Calendar day of text written 'yyyy-MM-dd', optionally followed by a time; else null."""
@@ -53,6 +55,19 @@ def parse_utc_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_SECOND), F.timestamp_seconds(seconds))
 
 
+def parse_us_timestamp(text: Column) -> Column:
+    """Instant of text written 'M/d/yyyy H:mm' in UTC; anything else, an impossible day too, gives null."""
+    day = F.try_to_date(F.substring_index(text, " ", 1), "M/d/yyyy")
+    hour, minute = (F.element_at(F.split(F.substring_index(text, " ", -1), ":"), i).try_cast("int") for i in (1, 2))
+    seconds = F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + hour * 3600 + minute * 60
+    return F.when(text.rlike(US_MINUTE), F.timestamp_seconds(seconds))
+
+
+def parse_any_timestamp(text: Column) -> Column:
+    """Instant of text in either delivered form, 'yyyy-MM-dd HH:mm:ss' or 'M/d/yyyy H:mm'."""
+    return F.coalesce(parse_utc_timestamp(text), parse_us_timestamp(text))
+
+
 def utc_day(ts: Column) -> Column:
     """UTC calendar day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
