@@ -6,12 +6,18 @@ Repeated rows count once in every job here.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_any_timestamp
+from ..functions.dates import parse_any_timestamp, utc_day
+from ..functions.numbers import exact_decimal, line_amount
+from ..operators.baskets import together
+from ..operators.clusters import k_means, share_below
+from ..operators.forecast import forecast_weeks
 from ..operators.latest import join_latest_before
-from ..sources.tables import read_table
+from ..sources.tables import read_table, stored
 
 
 def is_cancellation(invoice: Column) -> Column:
@@ -29,6 +35,23 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
     return found.select(*kept, F.col("time").alias("cancel_time"), F.col("found_at").alias("sale_time"), "sale_row", "sale_invoice")
 
 
+def purchases(lines: DataFrame) -> DataFrame:
+    """Dated lines that are no cancellations, each once, with their UTC ``day``."""
+    rows = lines.where(~is_cancellation(F.col("InvoiceNo")))
+    rows = rows.select("_c0", "InvoiceNo", "StockCode", "CustomerID", "Quantity", "UnitPrice", utc_day(parse_any_timestamp(F.col("InvoiceDate"))).alias("day"))
+    return rows.where("day is not null").distinct()
+
+
+def customer_measures(lines: DataFrame) -> DataFrame:
+    """Per customer: days since the last purchase (counted to the last of all), number of invoices, exact amount."""
+    bought = purchases(lines).where("CustomerID is not null")
+    invoices = bought.groupBy("CustomerID", "InvoiceNo").agg(F.max("day").alias("day"), F.sum(line_amount(F.col("Quantity"), F.col("UnitPrice"))).alias("amount"))
+    customers = invoices.groupBy("CustomerID").agg(F.max("day").alias("day"), F.count(F.lit(1)).alias("invoices"), F.sum("amount").alias("amount"))
+    last = customers.agg(F.max("day")).first()[0]
+    recency = F.datediff(F.lit(last).cast("date"), F.col("day")).alias("recency_days")
+    return customers.select("CustomerID", recency, "invoices", F.coalesce(F.col("amount"), F.lit(0)).cast("double").alias("amount"))
+
+
 # ---- named jobs -------------------------------------------------------------------------
 
 
@@ -37,6 +60,37 @@ def cancellation_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_cancellations(read_table(spark, tables_dir, "invoice_lines"))
 
 
+def customer_segments(spark: SparkSession, tables_dir: str, segments: int = 4) -> DataFrame:
+    """Customers divided by how recently, how often and for how much they bought.
+
+    Each measure is replaced by the share of customers with a smaller value, so that neither a few
+    large customers nor the unit of a measure decides.
+    """
+    measures = ["recency_days", "invoices", "amount"]
+    ranked = stored(customer_measures(read_table(spark, tables_dir, "invoice_lines")), "customers")
+    for measure in measures:
+        ranked = share_below(ranked, measure, f"{measure}_share")
+    return k_means(ranked, [f"{m}_share" for m in measures], segments).select("CustomerID", *measures, "segment")
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str, until: dt.date | None = None) -> DataFrame:
+    """Units of each product expected in the four weeks after ``until``, beside what was then sold.
+
+    ``until`` is 28 days before the last sale unless given; only sales up to it shape the forecast.
+    """
+    sales = purchases(read_table(spark, tables_dir, "invoice_lines")).select("StockCode", "day", exact_decimal(F.col("Quantity")).alias("units")).where("units > 0")
+    first, last = sales.agg(F.min("day"), F.max("day")).first()
+    first = first or dt.date(1970, 1, 1)
+    return forecast_weeks(sales, "StockCode", until or (last or first) - dt.timedelta(days=28), first)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products on the same invoices, and how much more often than chance would have it."""
+    lines = read_table(spark, tables_dir, "invoice_lines")
+    pairs = together(lines.where(~is_cancellation(F.col("InvoiceNo"))), "InvoiceNo", "StockCode")
+    return pairs.withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
+
+
 # ---- the same jobs stated in DuckDB SQL over the raw table -------------------------------
 
 _TIME_SQL = """
@@ -56,3 +110,13 @@ FROM lines c LEFT JOIN lines s
 WHERE starts_with(c.InvoiceNo, 'C')
 GROUP BY ALL
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT InvoiceNo, StockCode FROM invoice_lines WHERE NOT starts_with(InvoiceNo, 'C')),
+     sizes AS (SELECT StockCode, COUNT(*) AS baskets FROM held GROUP BY StockCode),
+     pairs AS (SELECT a.StockCode AS product_a, b.StockCode AS product_b, COUNT(*) AS together
+               FROM held a JOIN held b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode < b.StockCode GROUP BY ALL)
+SELECT product_a, product_b, together, a.baskets AS baskets_a, b.baskets AS baskets_b,
+       together * CAST((SELECT COUNT(DISTINCT InvoiceNo) FROM held) AS DOUBLE) / (CAST(a.baskets AS DOUBLE) * b.baskets) AS lift
+FROM pairs JOIN sizes a ON a.StockCode = product_a JOIN sizes b ON b.StockCode = product_b
+"""

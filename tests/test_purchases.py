@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import parse_any_timestamp
+from comptoir.functions.numbers import exact_decimal, line_amount
+from comptoir.operators.baskets import together
+from comptoir.operators.clusters import k_means, share_below
+from comptoir.operators.forecast import forecast_weeks
 from comptoir.operators.latest import join_latest_before
 from comptoir.plans import purchases
 from comptoir.sources.tables import read_table
 
-from .conftest import assert_same_rows, duck, tables_dir
+from .conftest import assert_same_rows, duck, duck_rows, tables_dir
 
 TABLES = pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 UTC = dt.timezone.utc
@@ -50,3 +57,105 @@ def test_cancellations_find_the_latest_sale(spark, tables):
     lines = read_table(spark, folder, "invoice_lines").select(F.col("_c0").alias("sale_row"), F.col("InvoiceNo").alias("invoice"), F.col("StockCode").alias("code"), parse_any_timestamp(F.col("InvoiceDate")).alias("time")).distinct()
     matched = found.where("sale_time is not null")
     assert matched.join(lines, "sale_row").where("invoice = sale_invoice and code = StockCode and time = sale_time").count() == matched.count() > 0
+
+
+def sold_lines(spark, tables):
+    """Purchases with their parsed day and amount, as plain rows."""
+    lines = purchases.purchases(read_table(spark, tables_dir(tables), "invoice_lines"))
+    return lines.withColumns({"amount": line_amount(F.col("Quantity"), F.col("UnitPrice")), "units": exact_decimal(F.col("Quantity"))}).collect()
+
+
+@TABLES
+def test_pairs_of_products_match_sql(spark, tables):
+    folder = tables_dir(tables)
+    found = purchases.products_bought_together(spark, folder)
+    columns = ["product_a", "product_b", "together", "baskets_a", "baskets_b"]
+    expected = {tuple(r[c] for c in columns): r["lift"] for r in duck_rows(duck(folder), purchases.PRODUCTS_BOUGHT_TOGETHER_SQL)}
+    rows = {tuple(r[:5]): r.lift for r in found.collect()}
+    assert found.columns == [*columns, "lift"] and rows.keys() == expected.keys()
+    assert all(rows[k] == pytest.approx(lift) for k, lift in expected.items())
+
+
+@pytest.mark.parametrize("part_items", [1, 7, 64])
+def test_large_baskets_lose_no_pair(spark, part_items):
+    """Made-up baskets, one with most items, with repeated and null items."""
+    baskets = {"big": range(60), "small": range(55, 66), "one": [3], "none": []}
+    rows = [(b, f"i{i}") for b, held in baskets.items() for i in held for _ in range(1 + i % 2)] + [("big", None), (None, "i1"), (None, "i2")]
+    found = together(spark.createDataFrame(rows, "b string, i string"), "b", "i", part_items).collect()
+    expected = Counter(tuple(sorted((f"i{x}", f"i{y}"))) for held in baskets.values() for x in held for y in held if x < y)
+    assert {(r.item_a, r.item_b): r.together for r in found} == expected
+    assert next(r.lift for r in found if (r.item_a, r.item_b) == ("i55", "i56")) == pytest.approx(2 * 3 / (2 * 2))
+
+
+@TABLES
+def test_segments_are_tight(spark, tables):
+    customers = defaultdict(list)
+    for r in sold_lines(spark, tables):
+        if r.CustomerID is not None:
+            customers[r.CustomerID].append(r)
+    last = max(r.day for rows in customers.values() for r in rows)
+    expected = {c: ((last - max(r.day for r in rows)).days, len({r.InvoiceNo for r in rows}), float(sum(r.amount or 0 for r in rows))) for c, rows in customers.items()}
+    found = purchases.customer_segments(spark, tables_dir(tables)).collect()
+    assert {r.CustomerID: (r.recency_days, r.invoices, r.amount) for r in found} == expected and len(found) == len(expected)
+
+    values = np.array([r[1:4] for r in found], float)
+    shares = np.stack([np.searchsorted(np.sort(v), v) for v in values.T], axis=1) / len(values)
+    own = np.array([r.segment for r in found]) - 1
+    assert set(own) == {0, 1, 2, 3}
+    squared = ((shares[:, None] - np.stack([shares[own == i].mean(axis=0) for i in range(4)])) ** 2).sum(axis=2)
+    assert (squared.argmin(axis=1) != own).mean() <= 0.01
+    lowest = min(plain_k_means(shares, 4, seed) for seed in range(40))
+    assert squared[np.arange(len(own)), own].sum() <= 1.02 * lowest
+
+
+def plain_k_means(points, k, seed):
+    """Sum of squared distances that k-means reaches from one random start."""
+    centres = np.random.default_rng(seed).permutation(np.unique(points, axis=0))[:k]
+    for _ in range(60):
+        own = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        centres = np.stack([points[own == i].mean(axis=0) if (own == i).any() else centres[i] for i in range(k)])
+    return ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum()
+
+
+def test_few_or_like_rows_still_form_groups(spark):
+    near = [(i, 0.5 + i / 1e6) for i in range(4)] + [(9, 0.5)] * 30
+    for rows, groups in ((near, 4), ([(1, 0.2), (2, 0.2)], 1), ([], 0)):
+        found = k_means(spark.createDataFrame(rows, "i int, x double"), ["x"], 4).collect()
+        assert len(found) == len(rows) and len({r.segment for r in found}) == groups
+
+
+def test_shares_below_are_exact_ranks(spark):
+    values = [3, 1, 1, None, 7, 3, 3, -2]
+    found = share_below(spark.createDataFrame([(v,) for v in values], "v int").repartition(4), "v", "s").collect()
+    known = [v for v in values if v is not None]
+    assert sorted(map(str, found)) == sorted(f"Row(v={v}, s={None if v is None else sum(x < v for x in known) / len(known)})" for v in values)
+
+
+@TABLES
+def test_forecast_is_no_worse_than_the_plain_mean(spark, tables):
+    sales = [(r.StockCode, r.day, float(r.units)) for r in sold_lines(spark, tables) if r.units is not None and r.units > 0]
+    first, last = min(d for _, d, _ in sales), max(d for _, d, _ in sales)
+    until = last - dt.timedelta(days=28)
+    full = ((until - first).days + 1) // 7
+    weekly, codes = Counter(), {c for c, d, _ in sales if d <= until}
+    for code, day, units in sales:
+        weekly[code, (until - day).days // 7] += units
+    found = purchases.product_demand_forecast(spark, tables_dir(tables)).collect()
+    assert {(r.StockCode, r.week) for r in found} == {(c, w) for c in codes for w in range(1, 5)} and len(found) == 4 * len(codes)
+    errors = [], []
+    for r in found:
+        assert r.units == pytest.approx(weekly[r.StockCode, -r.week]) and r.week_start == until + dt.timedelta(days=7 * r.week - 6) and r.forecast >= 0
+        mean = sum(math.log1p(weekly[r.StockCode, age]) for age in range(full)) / full
+        for part, guess in zip(errors, (math.log1p(r.forecast), mean), strict=True):
+            part.append((guess - math.log1p(r.units)) ** 2)
+    assert np.mean(errors[0]) ** 0.5 <= 1.02 * np.mean(errors[1]) ** 0.5
+
+
+def test_forecast_follows_a_change(spark):
+    """Made-up sales: one product rose for good ten weeks ago, the other sells evenly."""
+    until = dt.date(2020, 12, 31)
+    sales = [(c, until - dt.timedelta(days=7 * age), 100.0 if c == "even" or age < 10 else 2.0) for c in ("even", "risen") for age in range(40)]
+    sales.append(("later", until + dt.timedelta(days=1), 5.0))
+    found = forecast_weeks(spark.createDataFrame(sales, "c string, day date, units double"), "c", until, min(d for _, d, _ in sales)).collect()
+    assert {r.c for r in found} == {"even", "risen"}
+    assert all(r.forecast == pytest.approx(100) if r.c == "even" else r.forecast > 60 for r in found)
