@@ -42,6 +42,19 @@ def word_count(lines: DataFrame, text: str = "value") -> DataFrame:
     )
 
 
+def file_word_weights(lines: DataFrame, file: str = "file_name", text: str = "value") -> DataFrame:
+    """How strongly each token marks each file: ``texte``, ``occurrences``, ``files``, ``weight``.
+
+    ``files`` counts the files that contain the token. The weight is occurrences x ln(N / files) for N
+    files in all, those without tokens included; a token of every file has weight 0.
+    """
+    counts = word_occurrences(lines, text, (file,)).groupBy(file, F.col("token").alias("texte")).agg(F.count(F.lit(1)).alias("occurrences"))
+    files = counts.groupBy("texte").agg(F.count(F.lit(1)).alias("files"))
+    all_files = lines.select(file).distinct().count()
+    weight = F.col("occurrences") * F.log(F.lit(float(all_files)) / F.col("files"))
+    return counts.join(files, "texte").select(file, "texte", "occurrences", "files", weight.alias("weight"))
+
+
 def tokens_containing(lines: DataFrame, needle: str, text: str = "value", key: str = "line_id") -> DataFrame:
     """Token occurrences that contain ``needle`` (case-sensitive), with their line's key.
 

@@ -52,6 +52,28 @@ def customer_measures(lines: DataFrame) -> DataFrame:
     return customers.select("CustomerID", recency, "invoices", F.coalesce(F.col("amount"), F.lit(0)).cast("double").alias("amount"))
 
 
+def retention(lines: DataFrame) -> DataFrame:
+    """How many customers of each cohort, those who first bought in the same month, buy in every month from then on.
+
+    Every cohort has a row for each month up to the last one with a purchase, also where nobody bought.
+    """
+    bought = purchases(lines).where("CustomerID is not null")
+    active = bought.select("CustomerID", F.trunc("day", "month").alias("month")).distinct()
+    last = active.agg(F.max("month")).first()[0]
+
+    def later(month: Column) -> Column:
+        return ((F.year(month) - F.year("cohort_month")) * 12 + F.month(month) - F.month("cohort_month")).cast("int")
+
+    first = active.groupBy("CustomerID").agg(F.min("month").alias("cohort_month"))
+    counted = active.join(first, "CustomerID").groupBy("cohort_month", later(F.col("month")).alias("months_later")).agg(F.count(F.lit(1)).alias("customers"))
+    cohorts = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months = cohorts.withColumn("months_later", F.explode(F.sequence(F.lit(0), later(F.lit(last).cast("date")))))
+    customers = F.coalesce("customers", F.lit(0))
+    return months.join(counted, ["cohort_month", "months_later"], "left").select(
+        "cohort_month", "months_later", "cohort_size", customers.alias("customers"), (customers / F.col("cohort_size")).alias("retention")
+    )
+
+
 # ---- named jobs -------------------------------------------------------------------------
 
 
@@ -73,6 +95,11 @@ def customer_segments(spark: SparkSession, tables_dir: str, segments: int = 4) -
     return k_means(ranked, [f"{m}_share" for m in measures], segments).select("CustomerID", *measures, "segment")
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the customers who started in a month buy again in each later month."""
+    return retention(read_table(spark, tables_dir, "invoice_lines"))
+
+
 def product_demand_forecast(spark: SparkSession, tables_dir: str, until: dt.date | None = None) -> DataFrame:
     """Units of each product expected in the four weeks after ``until``, beside what was then sold.
 

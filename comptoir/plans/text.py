@@ -31,6 +31,11 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.word_count(text_lines(spark, tables_dir))
 
 
+def file_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weight of every word in every text file, to find a file's keywords."""
+    return ops.file_word_weights(text_lines(spark, tables_dir))
+
+
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words, ranked."""
     return ops.top_words(word_count(spark, tables_dir), k)
@@ -102,6 +107,14 @@ SELECT texte, COUNT(*) AS valeur FROM (SELECT unnest({_WORDS_SQL}) AS texte FROM
 GROUP BY texte
 """
 
+FILE_WORD_WEIGHTS_SQL = f"""
+WITH counts AS (SELECT file_name, texte, COUNT(*) AS occurrences
+                FROM (SELECT file_name, unnest({_WORDS_SQL}) AS texte FROM text_lines) GROUP BY ALL)
+SELECT file_name, texte, occurrences, COUNT(*) OVER (PARTITION BY texte) AS files,
+       occurrences * ln((SELECT COUNT(DISTINCT file_name) FROM text_lines) / files) AS weight
+FROM counts
+"""
+
 TOP_WORDS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY valeur DESC, texte) AS INTEGER) AS rank, texte, valeur
 FROM ({WORD_COUNT_SQL})

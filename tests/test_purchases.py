@@ -159,3 +159,24 @@ def test_forecast_follows_a_change(spark):
     found = forecast_weeks(spark.createDataFrame(sales, "c string, day date, units double"), "c", until, min(d for _, d, _ in sales)).collect()
     assert {r.c for r in found} == {"even", "risen"}
     assert all(r.forecast == pytest.approx(100) if r.c == "even" else r.forecast > 60 for r in found)
+
+
+@TABLES
+def test_cohorts_have_every_month(spark, tables):
+    months = defaultdict(set)
+    for r in sold_lines(spark, tables):
+        if r.CustomerID is not None:
+            months[r.CustomerID].add(r.day.year * 12 + r.day.month - 1)
+    last, cohorts = max(map(max, months.values())), Counter(min(m) for m in months.values())
+    expected = {
+        (dt.date(c // 12, c % 12 + 1, 1), later): (size, sum(min(m) == c and c + later in m for m in months.values()))
+        for c, size in cohorts.items() for later in range(last - c + 1)
+    }
+    found = purchases.customer_retention(spark, tables_dir(tables)).collect()
+    assert {(r.cohort_month, r.months_later): (r.cohort_size, r.customers) for r in found} == expected and len(found) == len(expected)
+    assert all(r.retention == r.customers / r.cohort_size for r in found)
+
+
+def test_no_purchases_have_no_cohorts(spark):
+    lines = spark.createDataFrame([], "_c0 string, InvoiceNo string, StockCode string, CustomerID string, Quantity string, UnitPrice string, InvoiceDate string")
+    assert purchases.retention(lines).collect() == []
