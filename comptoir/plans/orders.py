@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import dates
 from ..functions.numbers import cents, money_sum
 from ..operators.relational import first_rows, is_empty
+from ..operators.reconcile import reconcile_orders
 from ..operators.sales import order_revenue_by_state_city
 from ..sources.tables import read_table
 
@@ -139,6 +140,11 @@ def orders_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return is_empty(orders_table(spark, tables_dir))
 
 
+def order_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where order headers and their lines disagree on line count, units or total price."""
+    return reconcile_orders(read_table(spark, tables_dir, "shop_orders"), read_table(spark, tables_dir, "order_lines"))
+
+
 # ---- the same jobs stated in DuckDB SQL over the raw table -------------------------------
 
 _ORDER_DAY_SQL = "(DATE '1970-01-01' + CAST(floor(epoch(orderdate) / 86400) AS INTEGER))"
@@ -201,3 +207,16 @@ SELECT state, city,
 FROM shop_orders
 GROUP BY state, city
 """
+
+ORDER_RECONCILIATION_SQL = """
+WITH headers AS (SELECT DISTINCT orderid, numorderlines, numunits, totalprice FROM shop_orders),
+     lines AS (SELECT CASE WHEN regexp_full_match(trim(orderid), '[+-]?[0-9]+') THEN TRY_CAST(trim(orderid) AS BIGINT) END AS line_order,
+                      COUNT(*) AS lines, SUM(TRY_CAST(trim(numunits) AS DECIMAL(18, 6))) AS units, SUM(TRY_CAST(trim(totalprice) AS DECIMAL(18, 6))) AS total
+               FROM (SELECT DISTINCT orderlineid, orderid, numunits, totalprice FROM order_lines) GROUP BY 1)
+SELECT COALESCE(orderid, line_order) AS orderid, orderid IS NOT NULL AS has_header, numorderlines AS header_lines,
+       COALESCE(lines, 0) AS lines, numunits AS header_units, CAST(units AS DOUBLE) AS line_units,
+       totalprice AS header_total, CAST(total AS DOUBLE) AS line_total,
+       numorderlines = COALESCE(lines, 0) AS lines_agree, numunits = units AS units_agree,
+       CAST(totalprice AS DECIMAL(18, 2)) = ROUND(total, 2) AS total_agree
+FROM headers FULL JOIN lines ON orderid = line_order
+"""

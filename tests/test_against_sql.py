@@ -33,6 +33,7 @@ CASES = [
     (orders.order_bucket_totals, orders.ORDER_BUCKET_TOTALS_SQL),
     (orders.customer_order_summary, orders.CUSTOMER_ORDER_SUMMARY_SQL),
     (orders.order_revenue_by_city, orders.ORDER_REVENUE_BY_CITY_SQL),
+    (orders.order_reconciliation, orders.ORDER_RECONCILIATION_SQL),
     (orders.first_orders, orders.FIRST_ROWS_SQL),
     (orders.orders_empty, orders.IS_EMPTY_SQL),
     (sales.sales_lines_joined, sales.SALES_LINES_JOINED_SQL),
