@@ -8,10 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.strings import BLANKS
+from ..functions.strings import BLANKS, strip_blanks
 from ..functions.validation import apply_validator, phone_is_valid
-from ..sources.tables import read_table
-
+from ..operators.components import components
+from ..operators.joins import bounded_broadcast
+from ..sources.tables import read_table, stored
 
 
 def _make_phone_rule() -> Callable[[str], bool]:
@@ -39,6 +40,27 @@ def phone_number_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def group_by_phone(contacts: DataFrame) -> DataFrame:
+    """Customers who share a valid number, directly or through others: customerid, group_id, group_size.
+
+    ``group_id`` is the group's smallest customer; one without links is a group alone. A number links
+    each of its customers to the smallest one, so a number that very many share makes no pairs.
+    """
+    valid = contacts.where(phone_is_valid(F.col("phones_numbers")))
+    shared = stored(valid.select("customerid", strip_blanks(F.col("phones_numbers")).alias("number")).distinct(), "customer-numbers")
+    first = shared.groupBy("number").agg(F.min("customerid").alias("a"), F.max("customerid").alias("last")).where("a < last").drop("last")
+    linked = components(shared.join(first, "number").select("a", F.col("customerid").alias("b")))
+    customers = contacts.select("customerid").distinct().join(linked.withColumnRenamed("node", "customerid"), "customerid", "left")
+    grouped = customers.select("customerid", F.coalesce("component", "customerid").alias("group_id"))
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+    return grouped.join(bounded_broadcast(sizes), "group_id", "left").select("customerid", "group_id", F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"))
+
+
+def customer_phone_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Households and double accounts: customers grouped by the phone numbers they share."""
+    return group_by_phone(read_table(spark, tables_dir, "phone_contacts"))
+
+
 def custom_validator(
     spark: SparkSession, tables_dir: str, rule: Callable[[str], bool] = french_phone_rule
 ) -> DataFrame:
