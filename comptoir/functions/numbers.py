@@ -12,22 +12,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+# A number as text, with an exponent or without. Casts alone would also take a trailing line break.
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Parsed quantities and prices of ordinary size; their product fits decimal(37,12).
 AMOUNT_TYPE = DecimalType(18, 6)
-ORDINARY = r"^[+-]?[0-9]{1,12}([.][0-9]{0,6})?$"
+ORDINARY = r"^[+-]?[0-9]{1,12}([.][0-9]{0,6})?\z"
+# Numbers below a million with up to 12 decimals; their product fits decimal(37,24).
+FINE_TYPE = DecimalType(18, 12)
 # All others: 26 integer digits and 12 decimals.
 WIDE_TYPE = DecimalType(38, 12)
 # Money already held as a double with two decimals (order totals).
 CENTS_TYPE = DecimalType(18, 2)
 
 
-def exact_decimal(text: Column) -> Column:
+def exact_decimal(text: Column, kind: DecimalType = AMOUNT_TYPE) -> Column:
     """Decimal value of a number written as text; anything unparsable becomes null.
 
     Surrounding spaces are ignored; '3.0', '-2', '+5', '12.7' and '1e2' parse, while 'N/A',
-    '2,55', '1 2', 'two' and '' give null.
+    '2,55', '1 2', 'two', '' and a number followed by a line break give null.
     """
-    return F.trim(text).try_cast(AMOUNT_TYPE)
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(NUMBER), trimmed.try_cast(kind))
 
 
 def whole_number(text: Column, kind: str = "bigint") -> Column:
@@ -43,11 +48,15 @@ def whole_number(text: Column, kind: str = "bigint") -> Column:
 def line_amount(quantity: Column, price: Column, scale: int = 2) -> Column:
     """Quantity times price, rounded half away from zero to ``scale`` places, as a decimal.
 
-    Numbers too large or too fine for the fast type take a wider one.
+    The product is exact before it is rounded, so 0.0049999 is 0.00: ordinary numbers, and small ones
+    with up to 12 decimals, take types that hold their whole product. Only where a number is large and
+    another one fine is the product first cut to 6 places.
     """
     ordinary = F.trim(quantity).rlike(ORDINARY) & F.trim(price).rlike(ORDINARY)
-    wide = F.try_multiply(F.trim(quantity).try_cast(WIDE_TYPE), F.trim(price).try_cast(WIDE_TYPE))
-    return F.when(ordinary, F.round(exact_decimal(quantity) * exact_decimal(price), scale)).otherwise(F.round(wide, scale))
+    usual = F.trim(quantity).try_cast(AMOUNT_TYPE) * F.trim(price).try_cast(AMOUNT_TYPE)
+    first, second = exact_decimal(quantity, WIDE_TYPE), exact_decimal(price, WIDE_TYPE)
+    fine = F.round(first.try_cast(FINE_TYPE) * second.try_cast(FINE_TYPE), scale)
+    return F.when(ordinary, F.round(usual, scale)).otherwise(F.coalesce(fine, F.round(F.try_multiply(first, second), scale)))
 
 
 def cents(value: Column) -> Column:

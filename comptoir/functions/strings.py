@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 # Every character from U+0000 to U+0020: the control characters and the space.
 BLANKS = "".join(chr(code) for code in range(0x21))
 
+# Greek letters with an iota below, whose only single-character upper case is the title form: three
+# rows of eight with their upper case right after them, and three letters on their own.
+IOTA_BELOW = "".join(chr(row + i) for row in (0x1F80, 0x1F90, 0x1FA0) for i in range(8)) + "ᾳῃῳ"
+IOTA_BESIDE = "".join(chr(row + i) for row in (0x1F88, 0x1F98, 0x1FA8) for i in range(8)) + "ᾼῌῼ"
+
 
 def strip_blanks(text: Column) -> Column:
     """Remove leading and trailing characters whose code is at most U+0020 (tabs, newlines too)."""
@@ -33,9 +38,9 @@ def upper_first(text: Column) -> Column:
     """Upper-case the first character when its upper case is a single character.
 
     ``'aB cD'`` gives ``'AB cD'``; ``'ßen'`` stays as it is because the upper case of ``ß`` is
-    two characters; an empty string stays empty and null stays null.
+    two characters; ``'ᾳ'`` gives ``'ᾼ'``; an empty string stays empty and null stays null.
     """
-    first = F.substring(text, 1, 1)
+    first = F.translate(F.substring(text, 1, 1), IOTA_BELOW, IOTA_BESIDE)
     upper = F.upper(first)
     head = F.when(F.length(upper) == 1, upper).otherwise(first)
     return F.concat(head, F.substring(text, 2, 2147483647))

@@ -40,15 +40,8 @@ def read_invoice_files(spark: SparkSession, paths: str | Sequence[str]) -> DataF
     return rows.withColumn("file_name", F.col("_metadata.file_name"))
 
 
-def enrich_invoices(lines: DataFrame, created: Column | None = None) -> DataFrame:
-    """Add amounts, discounts, net income, a composite id and a processing stamp.
-
-    ``_c0`` becomes ``ID_client``; ``StockCode`` becomes an integer when its whole text is one,
-    else null; ``valeur_constante`` is 50; ``ID_commande`` is ``InvoiceNo|ID_client``.
-    ``total_amount`` is null when quantity or price does not parse. ``reduction_test`` gives 3
-    above 15; ``reduction`` gives 3 from 15 to 20 inclusive and 0 outside, null for a null
-    amount. ``Created_dt`` is one timestamp for all rows of the run unless ``created`` is given.
-    """
+def price_invoices(lines: DataFrame, created: Column | None = None) -> DataFrame:
+    """The lines as :func:`enrich_invoices` returns them, with amounts still exact decimals, fit to be summed."""
     amount = line_amount(F.col("Quantity"), F.col("UnitPrice"))
     reduction = banded_discount(amount)
     return lines.select(
@@ -64,14 +57,27 @@ def enrich_invoices(lines: DataFrame, created: Column | None = None) -> DataFram
         "file_name",
         F.lit(50).alias("valeur_constante"),
         composite_key(F.col("InvoiceNo"), F.col("_c0")).alias("ID_commande"),
-        amount.cast("double").alias("total_amount"),
+        amount.alias("total_amount"),
         (F.current_timestamp() if created is None else created).alias("Created_dt"),
         threshold_discount(amount).alias("reduction_test"),
         reduction.alias("reduction"),
-        net_income(amount, reduction).cast("double").alias("net_income"),
+        net_income(amount, reduction).alias("net_income"),
     )
 
 
+def enrich_invoices(lines: DataFrame, created: Column | None = None) -> DataFrame:
+    """Add amounts, discounts, net income, a composite id and a processing stamp.
+
+    ``_c0`` becomes ``ID_client``; ``StockCode`` becomes an integer when its whole text is one,
+    else null; ``valeur_constante`` is 50; ``ID_commande`` is ``InvoiceNo|ID_client``.
+    ``total_amount`` is null when quantity or price does not parse. ``reduction_test`` gives 3
+    above 15; ``reduction`` gives 3 from 15 to 20 inclusive and 0 outside, null for a null
+    amount. ``Created_dt`` is one timestamp for all rows of the run unless ``created`` is given.
+    """
+    priced = price_invoices(lines, created)
+    return priced.withColumns({c: F.col(c).cast("double") for c in ("total_amount", "net_income")})
+
+
 def not_reduced(enriched: DataFrame, countries: Sequence[str] = ("France", "USA")) -> DataFrame:
     """Enriched lines that got no discount, or whose country is exactly one of ``countries``."""
     return enriched.where((F.col("reduction") == 0) | F.col("Country").isin(*countries))
@@ -214,12 +220,12 @@ def daily_files_union(
 
 def invoice_daily_net_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, amounts, discounts and net income per daily file."""
-    return totals_by(invoice_enrichment(spark, tables_dir), "file_name", with_reduction=True)
+    return totals_by(price_invoices(invoice_lines(spark, tables_dir)), "file_name", with_reduction=True)
 
 
 def invoice_country_net_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, amounts and net income per country, as the country is written."""
-    return totals_by(invoice_enrichment(spark, tables_dir), "Country", with_reduction=False)
+    return totals_by(price_invoices(invoice_lines(spark, tables_dir)), "Country", with_reduction=False)
 
 
 def invoice_monthly_net_income(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,7 +235,7 @@ def invoice_monthly_net_income(spark: SparkSession, tables_dir: str) -> DataFram
     form; lines whose date cannot be read are totalled under a null month, so every line is
     counted once.
     """
-    enriched = invoice_enrichment(spark, tables_dir)
+    enriched = price_invoices(invoice_lines(spark, tables_dir))
     month = F.trunc(dates.parse_any_day(F.col("InvoiceDate")), "month")
     return totals_by(enriched.withColumn("month", month), "month", with_reduction=True)
 
@@ -246,7 +252,7 @@ def invoice_country_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_canonical_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, amounts and net income per country, spelling variants merged under one name."""
-    return canonical_country_totals(invoice_enrichment(spark, tables_dir))
+    return canonical_country_totals(price_invoices(invoice_lines(spark, tables_dir)))
 
 
 def invoice_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:

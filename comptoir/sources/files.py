@@ -40,7 +40,9 @@ def csv_scan(
 
     Without ``schema`` every column is text named from the first file's header (a blank header
     cell reads as ``_c0``); with ``infer_types`` Spark makes an extra pass to guess types.
-    With ``schema`` the header line is skipped and the schema applied by position.
+    With ``schema`` the header line is skipped and the schema applied by position. A large file is
+    read by many tasks, which takes every line break for the end of a row; pass ``multiLine="true"``
+    where quoted values may hold line breaks, at the price of one task per file.
     """
     reader = spark.read.options(**EXACT_TEXT).options(**options)
     reader = reader.option("sep", sep).option("header", str(header).lower())

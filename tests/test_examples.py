@@ -115,3 +115,10 @@ def test_country_spellings_merge_under_their_most_frequent_one(spark):
         "total_amount": 16.0, "net_income": 13.0,
     }
     assert got["usa"]["Country"] == "U.S.A." and got["usa"]["variants"] == 2 and got["usa"]["total_amount"] == 5.0
+
+
+def test_totals_of_large_amounts_are_exact(spark):
+    schema = "_c0 string, InvoiceNo string, StockCode string, Description string, Quantity string, InvoiceDate string, UnitPrice string, CustomerID string, Country string, file_name string"
+    rows = [("1", "1", "1", "x", q, None, p, "1", "France", "a.csv") for q, p in (("1", "1234567890123456.78"), ("-1", "1234567890123456.00"))]
+    priced = invoices.price_invoices(spark.createDataFrame(rows, schema))
+    assert invoices.totals_by(priced, "Country", with_reduction=False).first().total_amount == 0.78

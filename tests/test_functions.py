@@ -27,9 +27,9 @@ def test_banded_discount_gives_nothing_above_the_band(spark):
 
 
 def test_exact_decimal_parses_numbers_only(spark):
-    df = one_column(spark, ["12.7", "3.0", "-2", " 4 ", "1e2", "N/A", "2,55", "1 2", "two", "", None])
+    df = one_column(spark, ["12.7", "3.0", "-2", " 4 ", "1e2", "N/A", "2,55", "1 2", "two", "", None, "5\n"])
     got = [r[0] for r in df.select(numbers.exact_decimal(F.col("v")).cast("double")).collect()]
-    assert got == [12.7, 3.0, -2.0, 4.0, 100.0, None, None, None, None, None, None]
+    assert got == [12.7, 3.0, -2.0, 4.0, 100.0, None, None, None, None, None, None, None]
 
 
 def test_line_amount_rounds_half_away_from_zero(spark):
@@ -38,6 +38,13 @@ def test_line_amount_rounds_half_away_from_zero(spark):
     assert got == [1.01, -1.01, 1.01, None]
 
 
+def test_line_amount_rounds_the_exact_product_once(spark):
+    rows = [("1", "0.0049999"), ("1", "0.005"), ("2.5e0", "0.0019999999"), ("1000000000000", "0.0000004"), ("5\n", "1"), ("1", "5\n"), ("12345678901234", "2")]
+    df = spark.createDataFrame(rows, "q string, p string")
+    got = [r[0] for r in df.select(numbers.line_amount(F.col("q"), F.col("p")).cast("double")).collect()]
+    assert got == [0.0, 0.01, 0.0, 400000.0, None, None, 24691357802468.0]
+
+
 def test_whole_number_rejects_decimals(spark):
     df = one_column(spark, ["77", " 77 ", "77X", "12.7", "", None])
     got = [r[0] for r in df.select(numbers.whole_number(F.col("v"))).collect()]
@@ -99,9 +106,9 @@ def test_tokens_drop_empty_pieces(spark):
 
 
 def test_upper_first(spark):
-    df = one_column(spark, ["nora", "aB cD", "élodie", "ßen", " x", "", None])
+    df = one_column(spark, ["nora", "aB cD", "élodie", "ßen", " x", "", None, "ᾳω", "ᾠ"])
     got = [r[0] for r in df.select(strings.upper_first(F.col("v"))).collect()]
-    assert got == ["Nora", "AB cD", "Élodie", "ßen", " x", "", None]
+    assert got == ["Nora", "AB cD", "Élodie", "ßen", " x", "", None, "ᾼω", "ᾨ"]
 
 
 def test_array_functions(spark):

@@ -117,3 +117,10 @@ def test_order_times_of_files_do_not_depend_on_the_session_zone(spark, scratch):
             assert orders.selectExpr("unix_seconds(orderdate)").first()[0] == 1293937445
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_a_quoted_line_break_stays_in_its_value(spark, scratch):
+    path = f"{scratch}/products.tsv"
+    with open(path, "w") as out:
+        out.write('PRODUCTID\tPRODUCTNAME\n1\t"two\nlines"\n2\tone\n')
+    assert [tuple(r) for r in files.tsv_scan(spark, path, multiLine="true").collect()] == [("1", "two\nlines"), ("2", "one")]
