@@ -15,7 +15,7 @@ import argparse
 import inspect
 import sys
 
-from .plans import addresses, analytics, invoices, lists, orders, phones, products, sales, text
+from .plans import addresses, analytics, invoices, lists, orders, phones, products, purchases, sales, text
 
 JOBS = {
     job.__name__: job
@@ -26,18 +26,21 @@ JOBS = {
         invoices.invoice_monthly_net_income, invoices.country_canonical_totals,
         orders.order_time_buckets, orders.order_calendar_features, orders.order_revenue_by_quarter,
         orders.order_bucket_totals, orders.customer_order_summary, orders.order_revenue_by_city, orders.first_orders, orders.orders_empty,
+        orders.order_reconciliation, orders.campaign_results,
+        purchases.cancellation_matching, purchases.customer_segments, purchases.customer_retention,
+        purchases.product_demand_forecast, purchases.products_bought_together, purchases.sales_change_drivers,
         sales.sales_lines_joined, sales.lines_join_orders, sales.unmatched_order_lines, sales.revenue_by_city,
         sales.revenue_by_city_sql, sales.state_revenue_totals, sales.revenue_by_product_group,
-        sales.state_sales_window, sales.state_sales_folder_export, sales.order_ship_delays,
+        sales.state_sales_window, sales.state_sales_folder_export, sales.order_ship_delays, sales.sales_table_load,
         analytics.sales_analytics_run,
         products.product_code_checks, products.product_nine_digit_ids,
-        phones.phone_number_check, phones.custom_validator, phones.phone_validity_by_customer,
+        phones.phone_number_check, phones.custom_validator, phones.phone_validity_by_customer, phones.customer_phone_groups,
         addresses.address_labelling, addresses.address_department_codes, addresses.department_addresses,
-        addresses.department_export_counts, addresses.address_department_export,
+        addresses.department_export_counts, addresses.address_department_export, addresses.cadastre_nearest_osm,
         lists.names_ending_with, lists.scaled_numbers, lists.stepped_range_above, lists.capitalized_names,
         text.split_words, text.explode_words, text.word_count, text.top_words, text.frequent_words_approx,
         text.token_contains_filter, text.prefix_filter, text.line_profile, text.line_profile_upper,
-        text.trimmed_length, text.comma_space_tokens_export, text.word_count_text_export,
+        text.trimmed_length, text.comma_space_tokens_export, text.word_count_text_export, text.file_word_weights,
     )
 }
 

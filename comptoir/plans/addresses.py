@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.addresses import department_code, department_postal_codes, source_label
+from ..operators.deliveries import compare_deliveries
 from ..operators.nearest import degrees, nearest_points
 from ..operators.relational import distinct_non_null, keep_equal, keep_not_null
 from ..session import run_folder
 from ..sources.files import csv_scan
 from ..sources.schemas import ADDRESS_SCHEMA
-from ..sources.sinks import publish
-from ..sources.tables import read_table
+from ..sources.sinks import csv_sink, publish
+from ..sources.tables import read_table, stored
 
 LABELLED_SCHEMA = StructType(
     ADDRESS_SCHEMA.fields
@@ -58,6 +59,29 @@ def read_department_export(spark: SparkSession, path: str, sep: str = ";") -> Da
     )
 
 
+def update_exports(old: DataFrame, new: DataFrame, paths: Sequence[str], sep: str = ";") -> DataFrame:
+    """Bring per-department exports of the delivery ``old`` up to the delivery ``new``; return the differences.
+
+    Only departments that an added, removed or changed address is in, or was in, are exported again.
+    One that has no address left becomes a file with nothing but the header.
+    """
+    compared = compare_deliveries(old, new, "id_bano", "code_postal")
+    changes = stored(compared.select(
+        "id_bano", "change", "changed_columns",
+        department_code(F.col("old_code_postal")).alias("old_department"), department_code(F.col("new_code_postal")).alias("new_department"),
+    ), "address-changes")
+    # two characters each, so this list stays short however many addresses differ
+    concerned = changes.select(F.explode(F.array("old_department", "new_department")).alias("code")).where("code is not null").distinct()
+    codes = [row.code for row in concerned.collect()]
+    delivered = label_addresses(new).where(F.col("code_department").isin(codes))
+    export_departments(delivered, paths, sep)
+    left = {row.code_department for row in delivered.select("code_department").distinct().collect()}
+    for code in sorted(set(codes) - left):
+        for path in paths:
+            csv_sink(delivered.limit(0), f"{path.rstrip('/')}/{EXPORT_FOLDER_COLUMN}={code}", sep)
+    return changes
+
+
 def export_address_file(
     spark: SparkSession, csv_path: str, paths: Sequence[str], sep: str = ","
 ) -> DataFrame:

@@ -95,6 +95,28 @@ def bucket_totals(orders: DataFrame, size: str = "10 minutes") -> DataFrame:
     )
 
 
+def campaign_effects(orders: DataFrame) -> DataFrame:
+    """Per campaign: its orders and their value, the customers it won, how many came back and what they then spent.
+
+    A customer belongs to the campaign of the earliest order (the smaller id on a tie), under whatever
+    campaign the later ones come. Repeated rows count once, orders without a date not at all; orders without
+    a campaign share a row. Customers are summed up before they meet, so one with very many orders is no burden.
+    """
+    dated = orders.where("orderdate is not null").dropDuplicates(["orderid"])
+    dated = dated.select("orderid", "customerid", "campaignid", "orderdate", F.coalesce(cents(F.col("totalprice")), F.lit(0)).alias("value"))
+    customers = dated.groupBy("customerid").agg(
+        F.min(F.struct("orderdate", "orderid", "campaignid", "value")).alias("first"), F.count(F.lit(1)).alias("orders"), F.sum("value").alias("value")
+    )
+    won = customers.groupBy("first.campaignid").agg(
+        F.count(F.lit(1)).alias("new_customers"), F.count_if(F.col("orders") > 1).alias("returned_customers"), F.sum(F.col("value") - F.col("first.value")).alias("later_value")
+    )
+    sold = dated.groupBy("campaignid").agg(F.count(F.lit(1)).alias("orders"), F.sum("value").alias("order_value"))
+    both = sold.unionByName(won, allowMissingColumns=True).groupBy("campaignid")
+    counts = ("orders", "new_customers", "returned_customers")
+    rows = both.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts), *(F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in ("order_value", "later_value")))
+    return rows.select("campaignid", "orders", "order_value", "new_customers", "returned_customers", "later_value")
+
+
 # ---- named jobs -------------------------------------------------------------------------
 
 
@@ -145,6 +167,11 @@ def order_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_orders(read_table(spark, tables_dir, "shop_orders"), read_table(spark, tables_dir, "order_lines"))
 
 
+def campaign_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each marketing campaign sold, whom it won and what they spent later."""
+    return campaign_effects(read_table(spark, tables_dir, "shop_orders"))
+
+
 # ---- the same jobs stated in DuckDB SQL over the raw table -------------------------------
 
 _ORDER_DAY_SQL = "(DATE '1970-01-01' + CAST(floor(epoch(orderdate) / 86400) AS INTEGER))"
@@ -220,3 +247,17 @@ SELECT COALESCE(orderid, line_order) AS orderid, orderid IS NOT NULL AS has_head
        CAST(totalprice AS DECIMAL(18, 2)) = ROUND(total, 2) AS total_agree
 FROM headers FULL JOIN lines ON orderid = line_order
 """
+
+CAMPAIGN_RESULTS_SQL = """
+WITH dated AS (SELECT DISTINCT * FROM shop_orders WHERE orderdate IS NOT NULL),
+     numbered AS (SELECT *, COALESCE(CAST(totalprice AS DECIMAL(18, 2)), 0) AS value,
+                         first_value(campaignid) OVER w AS won_by, row_number() OVER w AS number
+                  FROM dated WINDOW w AS (PARTITION BY customerid ORDER BY orderdate, orderid)),
+     sold AS (SELECT campaignid, COUNT(*) AS orders, SUM(value) AS order_value FROM numbered GROUP BY campaignid),
+     won AS (SELECT won_by, COUNT(DISTINCT customerid) AS new_customers,
+                    COUNT(DISTINCT customerid) FILTER (number > 1) AS returned_customers, SUM(value) FILTER (number > 1) AS later_value
+             FROM numbered GROUP BY won_by)
+SELECT campaignid, orders, CAST(order_value AS DOUBLE) AS order_value, COALESCE(new_customers, 0) AS new_customers,
+       COALESCE(returned_customers, 0) AS returned_customers, CAST(COALESCE(later_value, 0) AS DOUBLE) AS later_value
+FROM sold LEFT JOIN won ON won_by IS NOT DISTINCT FROM campaignid
+"""

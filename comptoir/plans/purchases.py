@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import parse_any_timestamp, utc_day
 from ..functions.numbers import exact_decimal, line_amount
 from ..operators.baskets import together
+from ..operators.changes import change_drivers
 from ..operators.clusters import k_means, share_below
 from ..operators.forecast import forecast_weeks
 from ..operators.latest import join_latest_before
@@ -111,6 +112,16 @@ def product_demand_forecast(spark: SparkSession, tables_dir: str, until: dt.date
     return forecast_weeks(sales, "StockCode", until or (last or first) - dt.timedelta(days=28), first)
 
 
+def sales_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each product's sales changed from month to month, by units sold and by price."""
+    bought = purchases(read_table(spark, tables_dir, "invoice_lines"))
+    sales = bought.select(
+        "StockCode", F.trunc("day", "month").alias("month"),
+        exact_decimal(F.col("Quantity")).alias("units"), line_amount(F.col("Quantity"), F.col("UnitPrice")).alias("amount"),
+    )
+    return change_drivers(sales.where("units > 0 and amount is not null"), "StockCode")
+
+
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of products on the same invoices, and how much more often than chance would have it."""
     lines = read_table(spark, tables_dir, "invoice_lines")

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import utc_day
 from ..operators import sales as ops
+from ..operators.load import append_new, judged_lines
 from ..operators.joins import bounded_broadcast, join_lines_orders, join_sales, unmatched_lines
 from ..sources.files import csv_scan_typed, tsv_scan
 from ..sources.schemas import ORDER_SCHEMA
 from ..sources.sinks import csv_sink
-from ..sources.tables import read_table
+from ..sources.tables import read_table, stored
 from ..session import run_folder
 
 SALES_COLUMNS = [
@@ -151,6 +152,27 @@ def state_sales_folder_export(spark: SparkSession, tables_dir: str, path: str |
     return rows
 
 
+def load_sales(lines: DataFrame, orders: DataFrame, products: DataFrame, sales_path: str, quarantine_path: str) -> DataFrame:
+    """Add usable lines to the sales table, and the others, as delivered and with their reason, to the quarantine.
+
+    Lines that a table already holds stay as they are, so the same load can be repeated. A line whose
+    order arrives later is loaded then; its quarantine row remains as a record. Returns all lines of
+    this load with ``reject_reason`` (null: loaded).
+    """
+    judged = stored(judged_lines(lines, orders, products), "judged-lines")
+    append_new(judged.where("reject_reason is null").drop("reject_reason", "delivered"), sales_path, "orderlineid")
+    append_new(judged.where("reject_reason is not null").select("delivered.*", "reject_reason"), quarantine_path, "orderlineid")
+    return judged.drop("delivered")
+
+
+def sales_table_load(
+    spark: SparkSession, tables_dir: str, sales_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """Load the order lines into a sales table and a quarantine table, by default new ones in the session's shared folder."""
+    base = run_folder(spark, "sales_load")
+    return load_sales(*sales_inputs(spark, tables_dir), sales_path or f"{base}/sales", quarantine_path or f"{base}/quarantine")
+
+
 # ---- the same reports stated in DuckDB SQL over the raw tables -------------------------
 
 # Order id text read as an integer: optional sign and digits, surrounding spaces allowed.
@@ -230,6 +252,23 @@ FROM (
 GROUP BY state
 """
 
+SALES_TABLE_LOAD_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM order_lines), o AS (SELECT DISTINCT * FROM shop_orders), p AS (SELECT DISTINCT * FROM product_catalog),
+judged AS (
+  SELECT l.orderlineid, {_LINE_ORDER_ID_SQL} AS orderid, l.productid, o.customerid, o.orderdate, o.city, o.state,
+         p.PRODUCTNAME, p.PRODUCTGROUPNAME,
+         CASE WHEN regexp_full_match(l.shipdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(l.shipdate AS DATE) END AS shipdate,
+         CAST(TRY_CAST(trim(l.numunits) AS DECIMAL(18, 6)) AS DOUBLE) AS numunits,
+         CAST(TRY_CAST(trim(l.unitprice) AS DECIMAL(18, 6)) AS DOUBLE) AS unitprice,
+         CAST(TRY_CAST(trim(l.totalprice) AS DECIMAL(18, 6)) AS DOUBLE) AS totalprice,
+         CAST({_LINE_AMOUNT_SQL} AS DOUBLE) AS amount, o.orderid IS NULL AS no_order, p.PRODUCTID IS NULL AS no_product
+  FROM l LEFT JOIN o ON o.orderid = {_LINE_ORDER_ID_SQL} LEFT JOIN p ON p.PRODUCTID = l.productid
+)
+SELECT * EXCLUDE (no_order, no_product),
+       CASE WHEN no_order THEN 'no_order' WHEN no_product THEN 'no_product' WHEN amount IS NULL THEN 'bad_number' END AS reject_reason
+FROM judged
+"""
+
 STATE_SALES_WINDOW_SQL = f"""
 SELECT l.orderlineid, o.zipcode, p.PRODUCTGROUPNAME, o.state,
        CAST(SUM({_LINE_AMOUNT_SQL}) OVER (PARTITION BY o.state) AS DOUBLE) AS ventes_dep

@@ -36,6 +36,8 @@ CASES = [
     (orders.order_reconciliation, orders.ORDER_RECONCILIATION_SQL),
     (orders.first_orders, orders.FIRST_ROWS_SQL),
     (orders.orders_empty, orders.IS_EMPTY_SQL),
+    (sales.sales_table_load, sales.SALES_TABLE_LOAD_SQL),
+    (orders.campaign_results, orders.CAMPAIGN_RESULTS_SQL),
     (sales.sales_lines_joined, sales.SALES_LINES_JOINED_SQL),
     (sales.lines_join_orders, sales.LINES_JOIN_ORDERS_SQL),
     (sales.unmatched_order_lines, sales.UNMATCHED_ORDER_LINES_SQL),

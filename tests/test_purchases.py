@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.dates import parse_any_timestamp
 from comptoir.functions.numbers import exact_decimal, line_amount
 from comptoir.operators.baskets import together
+from comptoir.operators.changes import change_drivers
 from comptoir.operators.clusters import k_means, share_below
 from comptoir.operators.forecast import forecast_weeks
 from comptoir.operators.latest import join_latest_before
@@ -180,3 +182,37 @@ def test_cohorts_have_every_month(spark, tables):
 def test_no_purchases_have_no_cohorts(spark):
     lines = spark.createDataFrame([], "_c0 string, InvoiceNo string, StockCode string, CustomerID string, Quantity string, UnitPrice string, InvoiceDate string")
     assert purchases.retention(lines).collect() == []
+
+
+def half_away(value):
+    """An exact fraction rounded to cents, ties away from zero."""
+    cents = math.floor(abs(value) * 100 + Fraction(1, 2))
+    return Fraction(cents if value >= 0 else -cents, 100)
+
+
+@TABLES
+def test_change_drivers_match_a_plain_computation(spark, tables):
+    sold = defaultdict(lambda: [Fraction(0), Fraction(0)])
+    for r in sold_lines(spark, tables):
+        if r.units is not None and r.units > 0 and r.amount is not None:
+            month = r.day.year * 12 + r.day.month - 1
+            sold[r.StockCode, month] = [a + Fraction(b) for a, b in zip(sold[r.StockCode, month], (r.units, r.amount), strict=True)]
+    months = [month for _, month in sold]
+    expected = {}
+    for code, month in {(code, m) for code, month in sold for m in (month, month + 1) if min(months) < m <= max(months)}:
+        (before, paid), (now, amount) = (sold.get((code, m), (Fraction(0), Fraction(0))) for m in (month - 1, month))
+        volume = half_away(paid * (now - before) / before) if before else amount
+        expected[code, dt.date(month // 12, month % 12 + 1, 1)] = tuple(float(v) for v in (before, now, paid, amount, volume, amount - paid - volume))
+    found = purchases.sales_change_drivers(spark, tables_dir(tables)).collect()
+    assert len(found) == len(expected) > 0
+    assert {(r.StockCode, r.month): tuple(r)[2:] for r in found} == expected
+
+
+def test_change_drivers_round_ties_away_from_zero(spark):
+    """Made-up sales: a third less at the same price, a tie of half a cent both ways, and a month without sales."""
+    jan, feb, apr = (dt.date(2011, m, 1) for m in (1, 2, 4))
+    rows = [("a", jan, "2", "0.01"), ("a", feb, "1", "0.01"), ("b", jan, "2", "0.01"), ("b", feb, "3", "0.03"), ("c", apr, "1", "5")]
+    sales = spark.createDataFrame(rows, "code string, month date, units string, amount string")
+    sales = sales.withColumns({"units": F.col("units").cast("decimal(18,6)"), "amount": F.col("amount").cast("decimal(18,2)")})
+    found = {(r.code, r.month.month): (r.volume_effect, r.price_effect) for r in change_drivers(sales, "code").collect()}
+    assert found == {("a", 2): (-0.01, 0.01), ("b", 2): (0.01, 0.01), ("a", 3): (-0.01, 0.0), ("b", 3): (-0.03, 0.0), ("c", 4): (5.0, 0.0)}
