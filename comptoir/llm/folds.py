@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.operators.joins import bounded_broadcast
+from comptoir.sources.tables import stored
+
 
 def fold(doc_id: str | Column, n: int) -> Column:
     """Fold 0 to n - 1 of a document: the crc32 of its id's decimal text, modulo ``n`` (null id: null)."""
@@ -14,10 +17,9 @@ def fold(doc_id: str | Column, n: int) -> Column:
 def sample_by(rows: DataFrame, label: str, size: int, key: str = "doc_id", seed: int = 7) -> DataFrame:
     """About ``size`` rows of each value of ``label`` (all, where there are fewer), chosen by a hash of ``key``.
 
-    The few label counts are collected; the rows are filtered where they lie.
+    The labels' shares are joined to the rows, so there may be any number of labels. A null label has no rows.
     """
-    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
-    share = F.lit(0.0)
-    for value, count in counts.items():
-        share = F.when(F.col(label) == value, min(1.0, size / count)).otherwise(share)
-    return rows.where(F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 30)) < share * (1 << 30))
+    share = F.least(F.lit(1.0), F.lit(float(size)) / F.count("*")).alias("_share")
+    shares = stored(rows.where(F.col(label).isNotNull()).groupBy(label).agg(share), "label-shares")
+    drawn = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 30)) < F.col("_share") * (1 << 30)
+    return rows.join(bounded_broadcast(shares), label).where(drawn).select(*rows.columns)

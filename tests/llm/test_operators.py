@@ -10,9 +10,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from comptoir.llm import fingerprints, interpolation, language, mixing, pieces, quality, similarity, toxicity, url_rules, wavelet
-from comptoir.llm.folds import fold
+from comptoir.llm.folds import fold, sample_by
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, id string"
 WORDS = "river stone cloud paper window garden letter bridge candle forest mirror ladder".split()
@@ -101,12 +102,32 @@ def test_quality_measures_and_guarantee(spark, docs, empty):
     assert quality.judge(empty, labels).count() == 0
 
 
-def test_mixture_moves_margins_to_their_targets(docs, empty):
+def test_mixture_moves_margins_to_their_targets(spark, docs, empty):
     mixed = mixing.mix(docs).toPandas()
     assert len(mixed) == docs.count() and mixed.probability.between(0, 1).all()
     assert mixing.sample_mixture(docs).columns == docs.columns
     assert mixing.mix(empty).count() == 0
 
+    # made-up corpus: 1000 documents of ten words; "c" has 2 % of the tokens and is to have 10 % of a sample of half
+    rows = [(i, "word " * 10, "c" if i % 50 == 0 else "ab"[i % 2], "xy"[i % 3 == 0], "pq"[i % 7 == 0]) for i in range(1000)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, subject string")
+    stated = {
+        "source": spark.createDataFrame([("a", 0.6), ("b", 0.3), ("c", 0.1), ("none", 0.2)], "source string, share double"),
+        "lang": spark.createDataFrame([("x", 0.5), ("y", 0.5)], "lang string, share double"),
+        "topic": spark.createDataFrame([("p", 0.8), ("q", 0.2)], "topic string, share double"),
+    }
+    for kept, sources in ((0.5, {"a": 0.64, "b": 0.32, "c": 0.04}), (0.1, {"a": 0.6, "b": 0.3, "c": 0.1})):
+        mixed = mixing.mix(corpus, stated, kept, F.col("subject")).cache()
+        for margin, wanted in (("source", sources), ("lang", {"x": 0.5, "y": 0.5}), ("topic", {"p": 0.8, "q": 0.2})):
+            assert {r[0]: r.sampled for r in mixing.shares(mixed, margin).collect()} == pytest.approx(wanted, abs=1e-3)
+        assert mixed.agg(F.sum("probability")).first()[0] == pytest.approx(1000 * kept, rel=1e-2)
+
+
+def test_a_sample_of_very_many_labels(spark):
+    rows = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 3000, "hot").otherwise(F.col("id").cast("string")).alias("lang"))
+    found = sample_by(rows, "lang", 500)
+    assert found.where("lang != 'hot'").count() == 6000 and 350 < found.where("lang = 'hot'").count() < 650
+
 
 def test_language_of_held_out_texts(spark, docs):
     stems = {"aa": ["kalo", "mira", "tuno"], "bb": ["schr", "wachz", "greft"]}  # two made-up languages
