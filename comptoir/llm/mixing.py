@@ -20,7 +20,7 @@ FLATTENING = 0.7
 #: Share of the corpus's tokens that a sample is to have.
 KEPT_TOKENS = 0.5
 #: Raking ends when no value is further off than this part of the sample, or after so many rounds.
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 MAX_ROUNDS = 30
 
 _DRAWS = 1 << 40
@@ -89,14 +89,17 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], kept_tokens: float = K
     aims = {margin: stored(within_reach(v, wanted).select(margin, "goal"), f"mixing-goal-{margin}") for margin, v in values.items()}
     cells = cells.withColumn("odds", F.lit(wanted / total if total else 0.0))
     kept = F.col("tokens") * F.least(F.lit(1.0), "odds")
-    for _ in range(MAX_ROUNDS):
+    misses: list[float] = []
+    # ends early where goals contradict each other: when three rounds take less than a fifth off the largest miss
+    while len(misses) < MAX_ROUNDS and not (len(misses) > 3 and misses[-1] > 0.8 * misses[-4]):
         cells = cells.withColumn("off", F.lit(0.0))
         for margin, aim in aims.items():
             now = cells.groupBy(margin).agg(F.sum(kept).alias("now")).join(aim, margin)
             change = now.select(margin, F.coalesce(F.try_divide("goal", "now"), F.lit(1.0)).alias("change"), F.abs(F.col("goal") - F.col("now")).alias("miss"))
             cells = cells.join(change, margin).withColumns({"odds": F.col("odds") * F.col("change"), "off": F.greatest("off", "miss")}).drop("change", "miss")
         cells = stored(cells, "mixing-round")
-        if (cells.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE * wanted:
+        misses.append(cells.agg(F.max("off")).first()[0] or 0.0)
+        if misses[-1] <= TOLERANCE * wanted:
             break
     return cells.withColumn("probability", F.least(F.lit(1.0), "odds")).drop("odds", "off")
 
