@@ -10,7 +10,7 @@ from .conftest import tables_dir
 def test_list_names_every_job(capsys):
     assert main(["list"]) == 0
     assert capsys.readouterr().out.split() == sorted(JOBS)
-    assert len(JOBS) == 56
+    assert len(JOBS) == 68
 
 
 def test_run_writes_the_result(spark, scratch):
