@@ -59,6 +59,20 @@ def _curve_place(latitude: Column, longitude: Column) -> Column:
 _BLOCK = "block long, ids array<string>, places binary, low array<double>, high array<double>"
 
 
+def _tiles(spots: np.ndarray, size: int) -> list[np.ndarray]:
+    """Indexes of ``spots`` in groups of at most ``size``, halved across the widest side so that their boxes hardly overlap."""
+    rest, tiles = [np.arange(len(spots))], []
+    while rest:
+        part = rest.pop()
+        if len(part) <= size:
+            tiles.append(part)
+            continue
+        own, half = spots[part], -(-len(part) // size) // 2 * size
+        part = part[np.argpartition(own[:, np.ptp(own, axis=0).argmax()], half)]
+        rest += [part[:half], part[half:]]
+    return tiles
+
+
 def _blocks(points: DataFrame, size: int) -> DataFrame:
     """``points`` (id, latitude, longitude) in blocks of at most ``size`` neighbours, with their boxes."""
 
@@ -66,15 +80,15 @@ def _blocks(points: DataFrame, size: int) -> DataFrame:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             places = np.stack([batch[c].to_numpy() for c in ("latitude", "longitude")], axis=1)
-            spots, ids = _on_sphere(places[:, 0], places[:, 1]), batch["id"].to_pylist()
-            starts = range(0, len(places), size)
+            spots = _on_sphere(places[:, 0], places[:, 1])
+            tiles = _tiles(spots, size)
             columns = [
-                pa.array(range(number, number + len(starts)), pa.int64()),
-                pa.array([ids[a : a + size] for a in starts], pa.list_(pa.string())),
-                pa.array([places[a : a + size].tobytes() for a in starts], pa.binary()),
-                *(pa.array([f(spots[a : a + size], axis=0) for a in starts], pa.list_(pa.float64())) for f in (np.min, np.max)),
+                pa.array(range(number, number + len(tiles)), pa.int64()),
+                pa.array([batch["id"].take(pa.array(t)).to_pylist() for t in tiles], pa.list_(pa.string())),
+                pa.array([places[t].tobytes() for t in tiles], pa.binary()),
+                *(pa.array([f(spots[t], axis=0) for t in tiles], pa.list_(pa.float64())) for f in (np.min, np.max)),
             ]
-            number += len(starts)
+            number += len(tiles)
             yield pa.record_batch(columns, names=["block", "ids", "places", "low", "high"])
 
     points = points.withColumn("curve", _curve_place(F.col("latitude"), F.col("longitude")))
@@ -88,12 +102,19 @@ def _bounds(low: np.ndarray, high: np.ndarray, box_low: np.ndarray, box_high: np
     return (gap**2).sum(axis=-1) * (1 - 1e-9) - 1e-15, (reach**2).sum(axis=-1) * (1 + 1e-9) + 1e-15
 
 
+_ASKED = "block long, asked array<string>, from binary, others array<long>"
+_FOUND = "asked array<string>, from binary, others array<long>, nearest array<string>, distance array<double>"
+
+
 def nearest_points(queries: DataFrame, points: DataFrame) -> DataFrame:
     """For every query (id, latitude, longitude) the nearest of the ``points``: id, nearest_id, distance_m.
 
     Positions are degrees as doubles, none null. Of equally near points one is taken. Without
     points the result is empty. Points that share a position count once, so no place is too crowded
     to be cut; of more than ``BLOCK_POINTS * MAX_BLOCKS`` positions, blocks hold more.
+
+    A query goes to one block first. What it finds there is so near that few other blocks can hold
+    anything nearer, and only these are searched too.
     """
     points = points.groupBy("latitude", "longitude").agg(F.min("id").alias("id"))
     points = stored(points.select("id", "latitude", "longitude"), "points")
@@ -102,6 +123,10 @@ def nearest_points(queries: DataFrame, points: DataFrame) -> DataFrame:
     number, low, high = boxes["block"].to_numpy(), *(np.array(boxes[c].to_pylist(), float).reshape(-1, 3) for c in ("low", "high"))
     sent = queries.sparkSession.sparkContext.broadcast((number, low, high))
 
+    def asking(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.list_(pa.string()), pa.binary(), pa.list_(pa.int64()))
+        return pa.record_batch([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names=["block", "asked", "from", "others"])
+
     def aim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, low, high = sent.value
         for batch in batches if len(number) else ():
@@ -111,24 +136,46 @@ def nearest_points(queries: DataFrame, points: DataFrame) -> DataFrame:
                 least, greatest = _bounds(np.array(own_low), np.array(own_high), low, high)
                 some = np.flatnonzero(least <= greatest.min())
                 least, greatest = _bounds(spots, spots, low[some], high[some])
-                wanted = least <= greatest.min(axis=1, keepdims=True)
-                found = np.flatnonzero(wanted.any(axis=0))
-                asked = [np.flatnonzero(wanted[:, i]) for i in found]
-                columns = [pa.array(number[some[found]]), pa.array([[ids[i] for i in a] for a in asked], pa.list_(pa.string())), pa.array([places[a].tobytes() for a in asked], pa.binary())]
-                yield pa.record_batch(columns, names=["block", "asked", "from"])
+                wanted, first = least <= greatest.min(axis=1, keepdims=True), greatest.argmin(axis=1)
+                rows = []
+                for i in np.unique(first):
+                    asked = np.flatnonzero(first == i)
+                    others = np.setdiff1d(np.flatnonzero(wanted[asked].any(axis=0)), [i])
+                    rows.append((number[some[i]], [ids[a] for a in asked], places[asked].tobytes(), some[others]))
+                yield asking(rows)
+
+    def aim_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, low, high = sent.value
+        for batch in batches:
+            rows = []
+            for ids, places, others, distance in zip(*(batch[c] for c in ("asked", "from", "others", "distance")), strict=True):
+                places, others = np.frombuffer(places.as_buffer()).reshape(-1, 2), others.values.to_numpy()
+                spots = _on_sphere(places[:, 0], places[:, 1])[:, None]
+                reached = (2 * np.sin(distance.values.to_numpy() / (2 * EARTH_RADIUS_M))) ** 2 * (1 + 1e-9) + 1e-15
+                wanted = _bounds(spots, spots, low[others], high[others])[0] <= reached[:, None]
+                for i in np.flatnonzero(wanted.any(axis=0)):
+                    asked = np.flatnonzero(wanted[:, i])
+                    rows.append((number[others[i]], ids.values.take(pa.array(asked)).to_pylist(), places[asked].tobytes(), []))
+            yield asking(rows)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for asked, origin, ids, places in zip(*(batch[c].to_pylist() for c in ("asked", "from", "ids", "places")), strict=True):
-                origin, places = (np.frombuffer(x).reshape(-1, 2) for x in (origin, places))
+            nearest, distances = [], []
+            for origin, ids, places in zip(*(batch[c] for c in ("from", "ids", "places")), strict=True):
+                origin, places = (np.frombuffer(x.as_buffer()).reshape(-1, 2) for x in (origin, places))
                 spots, near = _on_sphere(places[:, 0], places[:, 1]), np.zeros(len(origin), np.int64)
                 for start in range(0, len(origin), 64):  # bounds the table of distances
                     own = _on_sphere(*origin[start : start + 64].T)
                     near[start : start + 64] = ((own[:, None] - spots[None]) ** 2).sum(axis=2).argmin(axis=1)
-                distance = great_circle_m(*origin.T, *places[near].T)
-                yield pa.record_batch([pa.array(asked, pa.string()), pa.array([ids[i] for i in near], pa.string()), pa.array(distance)], names=["id", "nearest_id", "distance_m"])
-
-    aimed = _blocks(queries.select("id", "latitude", "longitude"), BLOCK_POINTS).mapInArrow(aim, "block long, asked array<string>, from binary")
-    pairs = aimed.join(blocks.select("block", "ids", "places"), "block").select("asked", "from", "ids", "places")
-    found = pairs.mapInArrow(measure, "id string, nearest_id string, distance_m double")
-    return found.groupBy("id").agg(F.min_by("nearest_id", "distance_m").alias("nearest_id"), F.min("distance_m").alias("distance_m"))
+                nearest.append(ids.values.take(pa.array(near)).to_pylist())
+                distances.append(great_circle_m(*origin.T, *places[near].T))
+            found = [pa.array(nearest, pa.list_(pa.string())), pa.array(distances, pa.list_(pa.float64()))]
+            yield pa.record_batch([batch["asked"], batch["from"], batch["others"], *found], names=["asked", "from", "others", "nearest", "distance"])
+
+    def search(asked: DataFrame) -> DataFrame:
+        pairs = asked.join(blocks.select("block", "ids", "places"), "block")
+        return pairs.select("asked", "from", "others", "ids", "places").mapInArrow(measure, _FOUND)
+
+    first = stored(search(_blocks(queries.select("id", "latitude", "longitude"), BLOCK_POINTS).mapInArrow(aim, _ASKED)), "nearest-first")
+    found = first.union(search(first.mapInArrow(aim_again, _ASKED))).select(F.inline(F.arrays_zip("asked", "nearest", "distance")))
+    return found.groupBy(F.col("asked").alias("id")).agg(F.min_by("nearest", "distance").alias("nearest_id"), F.min("distance").alias("distance_m"))

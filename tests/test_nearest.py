@@ -77,3 +77,14 @@ def test_cadastral_addresses_find_the_nearest_open_one(spark, tables):
     found = {r.id_bano: r.distance_m for r in found.collect()}
     assert found.keys() == expected.keys()
     assert all((found[i] is None and d is None) or found[i] == pytest.approx(d, rel=1e-9, abs=1e-6) for i, d in expected.items())
+
+
+def test_boxes_of_blocks_hardly_overlap(spark):
+    random = np.random.default_rng(5)
+    points = [(f"p{i}", float(a), float(b)) for i, (a, b) in enumerate(random.uniform(0, 1, (4000, 2)))]
+    blocks = nearest._blocks(spark.createDataFrame(points, POINT).coalesce(1), 16).collect()
+    low, high = (np.array([b[c] for b in blocks]) for c in ("low", "high"))
+    spots = nearest._on_sphere(*np.array([p[1:] for p in points]).T)
+    within = ((spots[:, None] >= low) & (spots[:, None] <= high)).all(axis=2).sum(axis=1)
+    assert sorted(i for b in blocks for i in b.ids) == sorted(p[0] for p in points)
+    assert within.min() >= 1 and within.mean() < 1.5
