@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+
+from pyspark.sql.types import StructType
 
 from comptoir.plans import invoices
 from comptoir.sources import files, jdbc
@@ -124,3 +127,25 @@ def test_a_quoted_line_break_stays_in_its_value(spark, scratch):
     with open(path, "w") as out:
         out.write('PRODUCTID\tPRODUCTNAME\n1\t"two\nlines"\n2\tone\n')
     assert [tuple(r) for r in files.tsv_scan(spark, path, multiLine="true").collect()] == [("1", "two\nlines"), ("2", "one")]
+
+
+def test_quoted_line_breaks_in_a_file_read_by_many_tasks(spark, scratch):
+    texts = ["plain", 'a "word"', "two\nlines", "\n", "", None, "many\n" * 40, '"\n"', " x ", "é\n\n;", "a\r\nb"]
+    wanted = [(i, texts[i * 7 % len(texts)], f"t{i}") for i in range(400)] + [(None, None, None)]
+    quoted = ["" if t is None else '"' + t.replace('"', '""') + '"' for _, t, _ in wanted]
+    path = f"{scratch}/long.tsv"
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write("n\ttext\tlast\n" + "".join(f"{'' if n is None else n}\t{q}\t{e or ''}\n" for (n, _, e), q in zip(wanted, quoted)))
+    schema = StructType.fromDDL("n int, text string, last string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for size in (97, 1000):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            spark.conf.set("spark.sql.files.openCostInBytes", 1)
+            rows = files.csv_scan_typed(spark, path, schema, sep="\t", multiLine="true")
+            assert rows.rdd.getNumPartitions() > 8
+            assert Counter(map(tuple, rows.collect())) == Counter(wanted)
+            assert files.tsv_scan(spark, path, multiLine="true").count() == len(wanted)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
