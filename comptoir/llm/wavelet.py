@@ -14,6 +14,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from comptoir.sources.tables import read_table
 SHARD_TOKENS = 1 << 19
 #: Distinct words whose ids a task's process remembers before it starts afresh.
 REMEMBERED_WORDS = 800_000
+#: Words that the tokenizer gets as one text: a call for each word costs more than the word itself.
+RUN_WORDS = 32
 
 SHARD_SCHEMA = "part int, before long, n_tokens long, doc_ids array<long>, data binary"
 _HEAD = struct.Struct("<4sBxxxqq")
@@ -167,12 +170,27 @@ class _WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self.depth = (self.tokenizer.get_vocab_size() - 1).bit_length()
         self._forget()
 
     def _forget(self) -> None:
         self.known, self.pool, self.ends = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word, cut from the ids of runs of words where each word's first character begins."""
+        found = []
+        runs = [words[i : i + RUN_WORDS] for i in range(0, len(words), RUN_WORDS)]
+        for run, whole in zip(runs, self.tokenizer.encode_batch([" ".join(r) for r in runs], add_special_tokens=False), strict=True):
+            edges = [whole.char_to_token(at) for at in accumulate((len(w) + 1 for w in run[:-1]), initial=0)]
+            if edges[0] == 0 and None not in edges:
+                ids = whole.ids
+                found += [ids[a:b] for a, b in pairwise([*edges, len(ids)])]
+            else:  # the tokenizer drops the beginning of a word
+                found += [x.ids for x in self.tokenizer.encode_batch_fast(run, add_special_tokens=False)]
+        return found
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, ``end_id`` after each, and where each text starts."""
         codes, starts, words = split_words(texts)
@@ -180,7 +198,7 @@ class _WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
         if new := [w for w in words if w not in self.known]:
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            ids = self._encode_words(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in ids])])
             self.pool = np.concatenate([self.pool, np.fromiter((i for x in ids for i in x), np.uint32)])

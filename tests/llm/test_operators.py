@@ -62,6 +62,16 @@ def test_token_shards_hold_the_tokenizer_ids(spark, docs, empty, scratch):
     assert wavelet.document_digests(wavelet.read_shards(spark, f"{scratch}/e")).count() == 0
 
 
+def test_words_encoded_in_runs_have_the_ids_of_single_words():
+    """Made-up words with marks, control characters and blanks other than ASCII's at their ends."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = wavelet._WordEncoder(file.read())
+    odd = ["\u0301x", "\u00a0", "\u00a0a", "e\u0301", "'s", "x's", "</s>", "\x1f", "\u200b", "漢字", "İ", "12", "and,", "\x00", "🙂🙂"]
+    texts = [*odd, *(f"w{i}{x}" for i, x in enumerate(odd * 5)), *WORDS * 4]
+    assert encoder._encode_words(texts) == [encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in texts]
+    assert encoder._encode_words([]) == []
+
+
 def test_wavelet_matrix_answers_like_a_plain_array():
     ids = np.random.default_rng(0).integers(0, 300, 3000)
     shard = wavelet.TokenShard(wavelet.write_shard(ids, np.array([0, 3000]), 9))
