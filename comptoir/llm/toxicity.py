@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from comptoir.llm.folds import fold, sample_by
 from comptoir.llm.words import hash_words, join_hashes, owners, slices, split_words
+from comptoir.operators.joins import bounded_broadcast
 from comptoir.sources.tables import read_table, stored
 
 #: Labelled documents of each class that the counts are taken from, and that the scores are calibrated on.
@@ -146,10 +147,19 @@ def _pair_counts(labelled: DataFrame) -> DataFrame:
                 columns["toxic"] = rows["toxic"].to_numpy(zero_copy_only=False)[owners(words.starts)]
                 yield from pa.table(columns).group_by(list(columns)).aggregate([]).to_batches()
 
-    found = labelled.select("text", "toxic").mapInArrow(count, "earlier long, before long, word long, stem long, toxic long").distinct()
+    found = labelled.select("text", "toxic").mapInArrow(count, "earlier long, before long, word long, stem long, toxic long")
+    found = found.repartition("before", "word").distinct()  # one exchange serves both groupings
     return found.groupBy("before", "word", "stem").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
 
 
+def _sampled(labelled: DataFrame, size: int) -> DataFrame:
+    """About ``size`` documents of each class. Their ids are drawn first, so that joined labels exchange no other texts."""
+    drawn = stored(sample_by(labelled.select("doc_id", "toxic"), "toxic", size).distinct(), "drawn-documents")
+    drawn = bounded_broadcast(drawn.select(F.col("doc_id").alias("drawn_id"), F.col("toxic").alias("drawn_class")))
+    same_id = F.col("doc_id").eqNullSafe(F.col("drawn_id"))
+    return labelled.join(drawn, same_id, "left_semi").join(drawn, same_id & (F.col("toxic") == F.col("drawn_class")), "left_semi")
+
+
 def _table(rows: DataFrame, *keys: str, values: tuple[str, ...] = ("toxic", "ordinary")) -> tuple[np.ndarray, np.ndarray]:
     """Collect key hashes and values as arrays sorted by key."""
     found = rows.select(*keys, *values).toArrow()
@@ -167,7 +177,7 @@ def fit(labelled: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> Toxicity
     """
     labelled = labelled.where("toxic in (0, 1) and text is not null").select("doc_id", "text", F.col("toxic").cast("long").alias("toxic"))
     apart = F.pmod(F.xxhash64("doc_id", F.lit(29)), F.lit(5)) == 0
-    pairs = stored(_pair_counts(sample_by(labelled.where(~apart), "toxic", texts_per_class)), "toxicity-pairs")
+    pairs = stored(_pair_counts(_sampled(labelled.where(~apart), texts_per_class)), "toxicity-pairs")
     classes = ("toxic", "ordinary")
     followed = pairs.groupBy("word", "stem").agg(*(F.sum((F.col(c) > 0).cast("long")).alias(c) for c in classes))
     stems = followed.groupBy("stem").agg(*(F.sum(c).alias(c) for c in classes))
@@ -200,7 +210,7 @@ def fit(labelled: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> Toxicity
     unseen = labelled.where(apart)
     sizes = {r[0]: r[1] for r in unseen.groupBy("toxic").count().collect()}
     if len(sizes) == 2:
-        judged = _with_evidence(sample_by(unseen, "toxic", CALIBRATION_TEXTS_PER_CLASS), model).toArrow()
+        judged = _with_evidence(_sampled(unseen, CALIBRATION_TEXTS_PER_CLASS), model).toArrow()
         toxic = judged["toxic"].to_numpy()
         share = np.array([sizes[0], sizes[1]]) / np.maximum(np.bincount(toxic, minlength=2), 1)
         model.calibration = _fit_logistic(np.column_stack([judged[c].to_numpy() for c in ("whole", "peak", "size")]), toxic, share[toxic])

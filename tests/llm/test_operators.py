@@ -260,3 +260,13 @@ def test_components_match_union_find_over_several_tasks(spark, monkeypatch):
         monkeypatch.setattr(components, "TASK_LINKS", share)
         found = components.components(spark.createDataFrame(edges, "a long, b long").repartition(8)).collect()
         assert len(found) == len(linked) and dict(map(tuple, found)) == {node: smallest[node] for node in linked}
+
+
+def test_labels_join_only_the_texts_of_drawn_documents(spark):
+    docs = spark.range(400).select((F.col("id") % 300).alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = spark.range(300).select(F.col("id").alias("doc_id"), (F.col("id") % 3 == 0).cast("long").alias("toxic"))
+    labelled = toxicity.with_labels(docs, labels, "toxic")
+    found = toxicity._sampled(labelled, 60)
+    assert sorted(found.collect()) == sorted(sample_by(labelled, "toxic", 60).collect())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Join LeftSemi") > plan.index("Join Inner")  # the draw comes below the labels
