@@ -97,7 +97,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], kept_tokens: float = K
             now = cells.groupBy(margin).agg(F.sum(kept).alias("now")).join(aim, margin)
             change = now.select(margin, F.coalesce(F.try_divide("goal", "now"), F.lit(1.0)).alias("change"), F.abs(F.col("goal") - F.col("now")).alias("miss"))
             cells = cells.join(change, margin).withColumns({"odds": F.col("odds") * F.col("change"), "off": F.greatest("off", "miss")}).drop("change", "miss")
-        cells = stored(cells, "mixing-round")
+            # each margin's table is read twice by the next one, so unwritten plans would double with every margin
+            cells = stored(cells, "mixing-round")
         misses.append(cells.agg(F.max("off")).first()[0] or 0.0)
         if misses[-1] <= TOLERANCE * wanted:
             break

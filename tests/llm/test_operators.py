@@ -270,3 +270,10 @@ def test_labels_join_only_the_texts_of_drawn_documents(spark):
     assert sorted(found.collect()) == sorted(sample_by(labelled, "toxic", 60).collect())
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.rindex("Join LeftSemi") > plan.index("Join Inner")  # the draw comes below the labels
+
+
+def test_raking_plans_do_not_grow_with_the_margins(spark, docs, monkeypatch):
+    plans, stored = [], mixing.stored
+    monkeypatch.setattr(mixing, "stored", lambda df, name: plans.append((name, df._jdf.queryExecution().analyzed().toString())) or stored(df, name))
+    mixing.mix(docs).count()
+    assert {plan.count("Aggregate") for name, plan in plans if name == "mixing-round"} == {1}
