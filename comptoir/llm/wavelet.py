@@ -14,7 +14,8 @@ import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -178,18 +179,19 @@ class _WordEncoder:
     def _forget(self) -> None:
         self.known, self.pool, self.ends = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word, cut from the ids of runs of words where each word's first character begins."""
-        found = []
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has: a run's ids are cut where each word's first character begins."""
+        found, sizes = [np.zeros(0, np.uint32)], []
         runs = [words[i : i + RUN_WORDS] for i in range(0, len(words), RUN_WORDS)]
         for run, whole in zip(runs, self.tokenizer.encode_batch([" ".join(r) for r in runs], add_special_tokens=False), strict=True):
-            edges = [whole.char_to_token(at) for at in accumulate((len(w) + 1 for w in run[:-1]), initial=0)]
-            if edges[0] == 0 and None not in edges:
-                ids = whole.ids
-                found += [ids[a:b] for a, b in pairwise([*edges, len(ids)])]
-            else:  # the tokenizer drops the beginning of a word
-                found += [x.ids for x in self.tokenizer.encode_batch_fast(run, add_special_tokens=False)]
-        return found
+            ids = whole.ids
+            edges = [*map(whole.char_to_token, accumulate((len(w) + 1 for w in run[:-1]), initial=0)), len(ids)]
+            if edges[0] != 0 or None in edges:  # the tokenizer drops the beginning of a word
+                single = [x.ids for x in self.tokenizer.encode_batch_fast(run, add_special_tokens=False)]
+                ids, edges = list(chain.from_iterable(single)), [*accumulate(map(len, single), initial=0)]
+            found.append(np.array(ids, np.uint32))
+            sizes += map(sub, edges[1:], edges)
+        return np.concatenate(found), np.array(sizes, np.int64)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, ``end_id`` after each, and where each text starts."""
@@ -198,10 +200,10 @@ class _WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
         if new := [w for w in words if w not in self.known]:
-            ids = self._encode_words(new)
+            ids, sizes = self._encode_words(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in ids])])
-            self.pool = np.concatenate([self.pool, np.fromiter((i for x in ids for i in x), np.uint32)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            self.pool = np.concatenate([self.pool, ids])
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         first, sizes = self.ends[at][codes], np.diff(self.ends)[at][codes]
         stops = np.concatenate([[0], np.cumsum(sizes)])

@@ -68,8 +68,10 @@ def test_words_encoded_in_runs_have_the_ids_of_single_words():
         encoder = wavelet._WordEncoder(file.read())
     odd = ["\u0301x", "\u00a0", "\u00a0a", "e\u0301", "'s", "x's", "</s>", "\x1f", "\u200b", "漢字", "İ", "12", "and,", "\x00", "🙂🙂"]
     texts = [*odd, *(f"w{i}{x}" for i, x in enumerate(odd * 5)), *WORDS * 4]
-    assert encoder._encode_words(texts) == [encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in texts]
-    assert encoder._encode_words([]) == []
+    ids, sizes = encoder._encode_words(texts)
+    found = [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert found == [encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in texts]
+    assert [len(x) for x in encoder._encode_words([])] == [0, 0]
 
 
 def test_wavelet_matrix_answers_like_a_plain_array():
