sales_change_drivers: exchange the sales once instead of twice

Symptom: on 2.4 million invoice lines (0.02 GB) the job wrote and read 168 MB of shuffle.
Evidence: the sums of a month and those handed to the next month were two halves of a union, and each half scanned the lines and removed repeated rows by itself, with an exchange of 72 and of 76 MB.
Fix: the monthly sums are computed once, and each of their rows is then given to both months.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1250 -> 469 s, shuffle 1.81 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.32 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 338 -> 336 MB; at 6 GB of input CPU 7375 -> 2444 s, shuffle 11.43 -> 6.04 GB, spill 6.87 -> 3.68 GB, read 3.08 -> 1.89 GB, longest task 121 -> 58 s, peak JVM execution memory of a task 885 -> 973 MB; with hot keys, at 1 GB of input CPU 1318 -> 478 s, shuffle 1.76 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.31 GB, longest task 43 -> 17 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -21,17 +21,15 @@ def change_drivers(sales: DataFrame, key: str) -> DataFrame:
 
     Each month's sums are handed on to the next month and added up there, so no key's history meets in one task.
     """
-    none = F.lit(0).cast("decimal(18,2)")
     monthly = sales.groupBy(key, "month").agg(F.sum("units").cast("decimal(18,6)").alias("units"), F.sum("amount").cast("decimal(18,2)").alias("amount"))
     first, last = sales.agg(F.min("month"), F.max("month")).first()
-    now = monthly.select(key, "month", "units", "amount", none.alias("previous_units"), none.alias("previous_amount"))
-    then = monthly.select(
-        key, F.add_months("month", 1).alias("month"), none.alias("units"), none.alias("amount"),
-        F.col("units").alias("previous_units"), F.col("amount").alias("previous_amount"),
-    )
-    measures = {"units": "decimal(18,6)", "previous_units": "decimal(18,6)", "amount": "decimal(18,2)", "previous_amount": "decimal(18,2)"}
-    both = now.union(then).where((F.col("month") > F.lit(first)) & (F.col("month") <= F.lit(last)))
-    both = both.groupBy(key, "month").agg(*(F.sum(m).cast(kind).alias(m) for m, kind in measures.items()))
+    # one source for both months: a union of two selections would sum up and exchange all sales twice
+    handed = monthly.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("month", F.add_months("month", F.col("later")))
+    handed = handed.where((F.col("month") > F.lit(first)) & (F.col("month") <= F.lit(last)))
+    parts = {"units": ("units", 0), "previous_units": ("units", 1), "amount": ("amount", 0), "previous_amount": ("amount", 1)}
+    both = handed.groupBy(key, "month").agg(*(
+        F.sum(F.when(F.col("later") == later, F.col(m)).otherwise(0)).cast(monthly.schema[m].dataType).alias(name) for name, (m, later) in parts.items()
+    ))
     both = both.withColumn("_cents", (F.col("previous_amount") * 100).cast("decimal(18,0)"))
     by_units = F.when(F.col("previous_units") == 0, F.col("amount")).otherwise((F.expr(_VOLUME_CENTS).cast("decimal(20,0)") / 100).cast("decimal(20,2)"))
     both = both.withColumn("volume_effect", by_units).withColumn("price_effect", F.col("amount") - F.col("previous_amount") - F.col("volume_effect"))

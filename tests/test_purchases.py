@@ -216,3 +216,25 @@ def test_change_drivers_round_ties_away_from_zero(spark):
     sales = sales.withColumns({"units": F.col("units").cast("decimal(18,6)"), "amount": F.col("amount").cast("decimal(18,2)")})
     found = {(r.code, r.month.month): (r.volume_effect, r.price_effect) for r in change_drivers(sales, "code").collect()}
     assert found == {("a", 2): (-0.01, 0.01), ("b", 2): (0.01, 0.01), ("a", 3): (-0.01, 0.0), ("b", 3): (-0.03, 0.0), ("c", 4): (5.0, 0.0)}
+
+
+def test_change_drivers_exchange_the_sales_once(spark):
+    """Made-up sales, each row twice; the work of counting them once is not to be done for each of the two months they bear on."""
+    rows = [(i, "a", dt.date(2011, 1 + i % 3, 1), "2", "3") for i in range(99)] * 2
+    sales = spark.createDataFrame(rows, "i int, code string, month date, units string, amount string").distinct()
+    sales = sales.withColumns({"units": F.col("units").cast("decimal(18,6)"), "amount": F.col("amount").cast("decimal(18,2)")})
+    found = change_drivers(sales, "code")
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan") == 1 and "Union" not in plan
+    assert {r.month.month: (r.previous_units, r.units) for r in found.collect()} == {2: (66.0, 66.0), 3: (66.0, 66.0)}
+
+
+def test_change_drivers_keep_products_without_a_code(spark):
+    """Made-up sales: a null code is a product of its own, a null month counts nowhere, and no sales give no rows."""
+    jan, feb = dt.date(2011, 1, 1), dt.date(2011, 2, 1)
+    rows = [(None, jan, "2", "4"), (None, feb, "3", "6"), ("a", None, "1", "1"), ("a", jan, "1", "1")]
+    sales = spark.createDataFrame(rows, "code string, month date, units string, amount string")
+    sales = sales.withColumns({"units": F.col("units").cast("decimal(18,6)"), "amount": F.col("amount").cast("decimal(18,2)")})
+    found = {r.code: (r.previous_units, r.units, r.volume_effect, r.price_effect) for r in change_drivers(sales, "code").collect()}
+    assert found == {None: (2.0, 3.0, 2.0, 0.0), "a": (1.0, 0.0, -1.0, 0.0)}
+    assert change_drivers(sales.limit(0), "code").collect() == []
