cancellation_matching: search only sales of products that the customer took back

Symptom: on 2.4 million invoice lines (0.02 GB) the job wrote 304 and read 364 MB of shuffle.
Evidence: all 1.8 million sales with a customer passed through four exchanges of 60 to 87 MB, though only 117 thousand of them belong to a customer and product with a cancellation.
Fix: a semi join on customer and product leaves out the other sales first; each pair is looked up in eight parts, so that a very frequent one does not meet in one task.
Effect: at 1 GB of input CPU 582 -> 411 s, shuffle 3.49 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.68 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 470 -> 315 MB; at 6 GB of input CPU 1939 -> 1017 s, shuffle 21.12 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 4.04 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 537 -> 252 MB; with hot keys, at 1 GB of input CPU 591 -> 333 s, shuffle 3.23 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.66 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 403 -> 319 MB.

@@ -20,6 +20,9 @@ from ..operators.forecast import forecast_weeks
 from ..operators.latest import join_latest_before
 from ..sources.tables import read_table, stored
 
+# Parts in which the sales of one customer and product are looked up.
+PARTS = 8
+
 
 def is_cancellation(invoice: Column) -> Column:
     """Whether an invoice number marks a cancellation."""
@@ -28,11 +31,16 @@ def is_cancellation(invoice: Column) -> Column:
 
 def match_cancellations(lines: DataFrame) -> DataFrame:
     """Every cancelled line with the latest earlier sale of the same product to the same customer."""
-    kept = ["_c0", "InvoiceNo", "CustomerID", "StockCode"]
-    rows = lines.select(*kept, parse_any_timestamp(F.col("InvoiceDate")).alias("time"), "InvoiceDate").distinct().drop("InvoiceDate")
-    sales = rows.where(~is_cancellation(F.col("InvoiceNo"))).select("CustomerID", "StockCode", "time", F.col("_c0").alias("sale_row"), F.col("InvoiceNo").alias("sale_invoice"))
-    cancelled = rows.where(is_cancellation(F.col("InvoiceNo")))
-    found = join_latest_before(cancelled, sales, ["CustomerID", "StockCode"], "time", ["sale_row", "sale_invoice"])
+    pair = ["CustomerID", "StockCode"]
+    kept = ["_c0", "InvoiceNo", *pair]
+    rows = lines.select(*kept, parse_any_timestamp(F.col("InvoiceDate")).alias("time"), "InvoiceDate")
+    cancelled = rows.where(is_cancellation(F.col("InvoiceNo"))).distinct().drop("InvoiceDate")
+    sales = rows.where(~is_cancellation(F.col("InvoiceNo")) & F.col("CustomerID").isNotNull()).select(*pair, "time", F.col("_c0").alias("sale_row"), F.col("InvoiceNo").alias("sale_invoice"))
+    # Sales of what a customer never took back are left out before times are compared. Each customer and product
+    # is looked up in several parts, as a single one may hold a large share of all sales.
+    asked = lines.where(is_cancellation(F.col("InvoiceNo"))).select(*pair, F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    sales = sales.withColumn("part", F.spark_partition_id() % PARTS).join(asked, [*pair, "part"], "left_semi").drop("part")
+    found = join_latest_before(cancelled, sales, pair, "time", ["sale_row", "sale_invoice"])
     return found.select(*kept, F.col("time").alias("cancel_time"), F.col("found_at").alias("sale_time"), "sale_row", "sale_invoice")
 
 

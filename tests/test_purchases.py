@@ -61,6 +61,32 @@ def test_cancellations_find_the_latest_sale(spark, tables):
     assert matched.join(lines, "sale_row").where("invoice = sale_invoice and code = StockCode and time = sale_time").count() == matched.count() > 0
 
 
+def test_only_sales_with_a_cancellation_are_searched(spark, monkeypatch):
+    """Made-up lines in several input partitions, with repeated rows, ids on two rows, ties, and null customers and dates."""
+    rows = random.Random(5)
+    made = [
+        (str(i % 390), f"{'C' if rows.random() < 0.1 else ''}{i % 97}", rows.choice(["1"] * 4 + ["2", "3", None]), rows.choice("abcdef"), rows.choice([None, "2011-02-30 00:00:00", *(f"2011-02-{d} 10:00:00" for d in range(10, 25))]))
+        for i in range(400)
+    ]
+    lines = spark.createDataFrame(made * 2, "_c0 string, InvoiceNo string, CustomerID string, StockCode string, InvoiceDate string").repartition(11)
+    searched = []
+    monkeypatch.setattr(purchases, "join_latest_before", lambda events, history, *rest: searched.append(history) or join_latest_before(events, history, *rest))
+    found = purchases.match_cancellations(lines).collect()
+
+    def is_time(text):
+        return text is not None and "-30 " not in text
+
+    sales, cancelled = ([r for r in set(made) if r[1].startswith("C") == c] for c in (False, True))
+    expected = []
+    for row, invoice, customer, code, date in cancelled:
+        before = [(s[4], s[0], s[1]) for s in sales if None not in (customer, s[2]) and s[2:4] == (customer, code) and is_time(date) and is_time(s[4]) and s[4] <= date]
+        latest = max(before, default=(None,))[0]
+        expected.append((row, invoice, customer, code, latest, *min((s[1:] for s in before if s[0] == latest), default=(None, None))))
+    assert Counter((*r[:4], r.sale_time and f"{r.sale_time:%Y-%m-%d} 10:00:00", r.sale_row, r.sale_invoice) for r in found) == Counter(expected)
+    pairs = {r[2:4] for r in cancelled}
+    assert {(r.CustomerID, r.StockCode) for r in searched[0].collect()} == {s[2:4] for s in sales if s[2] is not None and s[2:4] in pairs} < {s[2:4] for s in sales}
+
+
 def sold_lines(spark, tables):
     """Purchases with their parsed day and amount, as plain rows."""
     lines = purchases.purchases(read_table(spark, tables_dir(tables), "invoice_lines"))
