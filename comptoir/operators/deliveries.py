address_delivery_update: compare only the communes that two deliveries do not hold alike

Symptom: on 1 million addresses (0.02 GB) the job wrote and read 320 MB of shuffle.
Evidence: the comparison sorted and exchanged every address of both deliveries, 133 MB, though differences stood in few communes.
Fix: both deliveries are first added up to checksums per commune, an exchange of 1 MB; only addresses of communes whose sums differ are then compared in full. The list of these communes is broadcast up to 200,000 entries; beyond that all addresses are compared as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 643 -> 498 s, shuffle 3.23 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.56 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2106 -> 1920 s, shuffle 18.74 -> 11.06 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 9.35 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 542 -> 563 s, shuffle 3.23 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.56 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,17 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import stored
+from .joins import BROADCAST_MAX_ROWS
 
-def compare_deliveries(old: DataFrame, new: DataFrame, key: str, keep: str) -> DataFrame:
+
+def unlike_groups(old: DataFrame, new: DataFrame, group: Column) -> DataFrame:
+    """The values of ``group`` whose rows two deliveries do not hold alike, as a stored column ``_group``.
+
+    Rows are added up as two 64-bit checksums each, negative ones for the old delivery, so that only sums
+    are exchanged. Groups with a row that comes more often in one delivery are listed as well, and so is
+    the null group, as a null key has no counterpart.
+    """
+    def sums(delivery: DataFrame, sign: int) -> DataFrame:
+        # checksums pass over nulls, so the row also says which columns are null
+        row = [part for c in new.columns for part in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+        checks = (F.xxhash64(*row), F.xxhash64(F.lit("second"), *row))
+        return delivery.select(group.alias("_group"), *((c.cast("decimal(20,0)") * sign).alias(f"_{i}") for i, c in enumerate(checks)))
+
+    both = sums(old, -1).unionByName(sums(new, 1)).groupBy("_group").agg(F.sum("_0").alias("_0"), F.sum("_1").alias("_1"))
+    return stored(both.where("_0 <> 0 or _1 <> 0 or _group is null").select("_group"), "unlike-groups")
+
+
+def compare_deliveries(old: DataFrame, new: DataFrame, key: str, keep: str, group: Column, max_groups: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """One row per ``key`` that two deliveries do not hold alike; equal deliveries give none.
 
     ``change`` is 'added', 'removed' or 'changed'; ``changed_columns`` names, in table order, the columns
     that differ (null equals null) and is null unless the row changed. ``old_<keep>`` and ``new_<keep>``
     carry the column ``keep`` of each side. Rows of equal key are copies and count once.
+
+    ``group`` is a coarser key, made from ``key`` alone. Only rows of groups that differ are exchanged and
+    compared; with more than ``max_groups`` of these, all rows are.
     """
+    groups = unlike_groups(old, new, group)
+    if groups.count() <= max_groups:
+        old, new = (d.join(F.broadcast(groups), group.eqNullSafe(F.col("_group")), "left_semi") for d in (old, new))
     others = [c for c in new.columns if c != key]
     before = old.dropDuplicates([key]).select(key, F.struct(*others).alias("old"))
     after = new.dropDuplicates([key]).select(key, F.struct(*others).alias("new"))

@@ -65,7 +65,8 @@ def update_exports(old: DataFrame, new: DataFrame, paths: Sequence[str], sep: st
     Only departments that an added, removed or changed address is in, or was in, are exported again.
     One that has no address left becomes a file with nothing but the header.
     """
-    compared = compare_deliveries(old, new, "id_bano", "code_postal")
+    commune = F.substring("id_bano", 1, 5)  # an id begins with the code of its commune
+    compared = compare_deliveries(old, new, "id_bano", "code_postal", commune)
     changes = stored(compared.select(
         "id_bano", "change", "changed_columns",
         department_code(F.col("old_code_postal")).alias("old_department"), department_code(F.col("new_code_postal")).alias("new_department"),
