address_delivery_update: exchange the department of exported addresses once

Symptom: after the comparison was narrowed, the job still wrote and read 200 MB of shuffle on 1 million addresses (0.02 GB).
Evidence: 94 MB of that deal out the addresses by department before their files are written, and each row carried its department twice, as a column of the file and as the name of its folder.
Fix: the folder's name is added after the exchange.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 643 -> 498 s, shuffle 3.23 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.56 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2106 -> 1920 s, shuffle 18.74 -> 11.06 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 9.35 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 542 -> 563 s, shuffle 3.23 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.56 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -28,9 +28,10 @@ def csv_sink_partitioned(df: DataFrame, path: str, key: str, folder_column: str
     execution splits a key with more data than ``spark.sql.adaptive.advisoryPartitionSizeInBytes``
     among several tasks, each of which writes a file, even when its rows are copies of one row.
     """
-    keyed = df.where(F.col(key).isNotNull()).withColumn(folder_column, F.col(key))
+    # the folder's name is added after the exchange, which then carries the key once
+    dealt = df.where(F.col(key).isNotNull()).hint("rebalance", F.col(key))
     (
-        keyed.hint("rebalance", F.col(folder_column))
+        dealt.withColumn(folder_column, F.col(key))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**EXACT_TEXT)

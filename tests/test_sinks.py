@@ -61,6 +61,15 @@ def test_large_key_is_written_by_several_tasks(spark, scratch, copies):
     assert as_bag(back.collect()) == as_bag(df.collect())
 
 
+def test_export_exchanges_the_key_once(spark, scratch, monkeypatch):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id long, key string")
+    exchanged, hint = [], type(df).hint
+    monkeypatch.setattr(type(df), "hint", lambda self, *args: exchanged.append(self.columns) or hint(self, *args))
+    sinks.csv_sink_partitioned(df, scratch, "key", folder_column="part")
+    assert exchanged == [["id", "key"]]
+    assert [os.path.basename(os.path.dirname(p)) for p in data_files(scratch)] == ["part=a"]
+
+
 def test_state_sales_folder_reads_back_and_is_replaced(spark, scratch):
     target = f"{scratch}/report"
     for name in ("sf0.01", "sf0.001"):
